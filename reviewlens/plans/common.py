@@ -30,3 +30,10 @@ def materialize(spark: SparkSession, df: DataFrame, data_dir: str, name: str, pa
     path = work_path(spark, data_dir, name)
     write_table(df, path, partition_by)
     return spark.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -67,3 +67,9 @@ def source_tag(path: str) -> str:
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """Path of a job output derived from the tables in ``data_dir``."""
     return "/".join([shared_root(spark), _PACKAGE_DIR, source_tag(data_dir), *parts])
+
+
+def ensure_utc(spark: SparkSession) -> None:
+    """Jobs read and write naive UTC times; make the session render them in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone", "UTC") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
