@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -73,21 +70,30 @@ def round_confidence(conf: Column | str, digits: int = 3) -> Column:
     return F.round(col_of(conf), digits)
 
 
-@F.pandas_udf("string")
-def percent_text(conf: pd.Series) -> pd.Series:
+def _percent_formatter():
+    def format_percent(conf):
+        from decimal import ROUND_HALF_UP, Decimal
+
+        import pandas as pd
+
+        def one(v):
+            if v is None or pd.isna(v):
+                return None
+            return str(Decimal(float(v) * 100).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)) + "%"
+
+        return conf.map(one)
+
+    return format_percent
+
+
+def percent_text(conf: Column | str) -> Column:
     """``confidence * 100`` to one decimal with exact halves rounded up, then ``%``.
 
     Rounding looks at the exact binary value of the product, as a browser's
     ``toFixed`` does; Spark's decimal casts would round its shortest decimal
-    form instead.  Only used on the handful of rows a dashboard panel shows.
+    form instead.  Used only on the handful of rows a dashboard panel shows.
     """
-
-    def one(v):
-        if v is None or pd.isna(v):
-            return None
-        return str(Decimal(float(v) * 100).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP)) + "%"
-
-    return conf.map(one)
+    return F.pandas_udf(_percent_formatter(), "string")(col_of(conf))
 
 
 def prediction_event_json(label: Column, conf: Column, latency_ms: Column) -> Column:

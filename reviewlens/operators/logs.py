@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions.scoring import (
@@ -36,7 +37,7 @@ def ranked_in_order(df: DataFrame, order, n_rows: int | None = None, partitions:
     """
     parts = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    schema = ordered.schema.add("_part", "int").add("_local", "long")
+    schema = T.StructType(list(ordered.schema.fields)).add("_part", T.IntegerType()).add("_local", T.LongType())
 
     def number(batches):
         pid = TaskContext.get().partitionId()
