@@ -14,12 +14,15 @@ CSV_COLUMNS = ("overall", "sentiment", "aspect", "text", "review_id")
 CSV_SCHEMA = "overall INT, sentiment STRING, aspect STRING, text STRING, review_id BIGINT"
 
 # Options that make free text survive a CSV round trip: RFC 4180 quoting with
-# doubled quotes, no white-space trimming, records that may span lines.
+# doubled quotes, no white-space trimming, records that may span lines, and a
+# NUL null marker so that empty strings stay empty strings (the review tables
+# hold no nulls; a null would read back empty).
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
+    "nullValue": "\u0000",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -32,6 +35,7 @@ CSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "nullValue": "\u0000",
     "encoding": "UTF-8",
 }
 
