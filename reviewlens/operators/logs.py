@@ -21,7 +21,9 @@ from ..functions.scoring import (
 from ..functions.text import DASHBOARD_ASPECTS, SENTIMENTS
 from .cleaning import aspect_sentiment_counts
 
-NEWEST_FIRST = (F.desc("timestamp"), F.desc("id"))
+def newest_first():
+    """Log order for the dashboard: newest timestamp first, ties by higher id."""
+    return (F.desc("timestamp"), F.desc("id"))
 # rows above which a full ranking switches from a single window to a range-partitioned rank
 _SMALL_RANK = 1_000_000
 
@@ -62,9 +64,9 @@ def ranked_in_order(df: DataFrame, order, n_rows: int | None = None, partitions:
 def newest(log: DataFrame, limit: int = 100) -> DataFrame:
     """The first ``limit`` rows newest first (ties by higher id) with ``rank``; a negative limit keeps all."""
     if limit is not None and 0 <= limit <= _SMALL_RANK:
-        top = log.orderBy(*NEWEST_FIRST).limit(limit)
-        return top.withColumn("rank", F.row_number().over(Window.orderBy(*NEWEST_FIRST)).cast("int"))
-    return ranked_in_order(log, NEWEST_FIRST)
+        top = log.orderBy(*newest_first()).limit(limit)
+        return top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
+    return ranked_in_order(log, newest_first())
 
 
 def recent_predictions(log: DataFrame, limit: int = 100) -> DataFrame:
@@ -93,7 +95,7 @@ def recent_preview(log: DataFrame, n: int = 20, chars: int = 60) -> DataFrame:
 
 def sentiment_counts(log: DataFrame, last_n: int = 200, labels: Sequence[str] = SENTIMENTS) -> DataFrame:
     """Exact-label counts over the newest ``last_n`` rows, one row per label, zero-filled."""
-    recent = log.orderBy(*NEWEST_FIRST).limit(last_n)
+    recent = log.orderBy(*newest_first()).limit(last_n)
     counts = recent.agg(*[F.count_if(F.col("predicted") == lab).alias(lab) for lab in labels])
     return counts.select(
         F.inline(
@@ -103,7 +105,7 @@ def sentiment_counts(log: DataFrame, last_n: int = 200, labels: Sequence[str] =
 
 
 def aspect_sentiment_matrix(log: DataFrame, last_n: int = 200) -> DataFrame:
-    recent = log.orderBy(*NEWEST_FIRST).limit(last_n)
+    recent = log.orderBy(*newest_first()).limit(last_n)
     return aspect_sentiment_counts(recent, "aspect", "predicted", DASHBOARD_ASPECTS, SENTIMENTS)
 
 

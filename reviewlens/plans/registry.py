@@ -56,3 +56,12 @@ def best_epoch_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss per run and step, from the latest entry of each step."""
     return reg.training_loss_curve(read_table(spark, data_dir, "run_metrics"))
+
+
+# Reference SQL (DuckDB dialect) for the registry reports whose answer is unique.
+
+LATEST_MODEL_VERSIONS_SQL = """
+SELECT name, stage, version, run_id, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY name, stage ORDER BY version DESC) AS rn FROM model_versions)
+WHERE rn = 1
+"""

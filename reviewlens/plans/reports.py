@@ -188,3 +188,109 @@ def request_length_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Length and drift of each accepted request against the stored corpus profile."""
     checked = req.validate_requests(read_table(spark, data_dir, "score_requests"))
     return req.request_length_drift(checked.where(F.col("accepted")), stored_profile(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, one view per table) stating what each report returns.
+
+PREDICTION_COUNTS_SQL = """
+SELECT predicted, aspect, count(*) AS predictions
+FROM prediction_log GROUP BY predicted, aspect
+"""
+
+LOW_CONFIDENCE_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE confidence < 0.6) AS low_confidence, count(*) AS predictions
+FROM prediction_log
+"""
+
+CONFIDENCE_HISTOGRAM_SQL = """
+WITH b(le, bound, pos) AS (VALUES ('0.5', 0.5, 1), ('0.6', 0.6, 2), ('0.7', 0.7, 3), ('0.8', 0.8, 4),
+                                  ('0.9', 0.9, 5), ('1.0', 1.0, 6), ('+Inf', 'Infinity'::DOUBLE, 7))
+SELECT b.le,
+       (SELECT count(*) FROM prediction_log p WHERE p.confidence <= b.bound) AS cumulative_count,
+       (SELECT coalesce(sum(confidence), 0) FROM prediction_log) AS total_sum,
+       (SELECT count(*) FROM prediction_log) AS total_count
+FROM b ORDER BY pos
+"""
+
+LOG_CONFUSION_MATRIX_SQL = """
+SELECT ground_truth, predicted, count(*) AS rows
+FROM prediction_log WHERE ground_truth IS NOT NULL GROUP BY ground_truth, predicted
+"""
+
+LOG_CLASSIFICATION_REPORT_SQL = """
+WITH l AS (SELECT * FROM prediction_log WHERE ground_truth IS NOT NULL),
+labels AS (SELECT ground_truth AS label FROM l UNION SELECT predicted FROM l),
+s AS (
+  SELECT label,
+         (SELECT count(*) FROM l WHERE ground_truth = label AND predicted = label)::DOUBLE AS tp,
+         (SELECT count(*) FROM l WHERE predicted = label)::DOUBLE AS pred_rows,
+         (SELECT count(*) FROM l WHERE ground_truth = label) AS support
+  FROM labels),
+p AS (
+  SELECT label, support,
+         CASE WHEN pred_rows > 0 THEN tp / pred_rows ELSE 0 END AS precision,
+         CASE WHEN support > 0 THEN tp / support ELSE 0 END AS recall
+  FROM s)
+SELECT label, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1,
+       support
+FROM p
+"""
+
+LOG_MACRO_F1_SQL = (
+    "WITH r AS ("
+    + LOG_CLASSIFICATION_REPORT_SQL
+    + """)
+SELECT (SELECT count(*) FROM prediction_log WHERE ground_truth IS NOT NULL) AS labelled,
+       (SELECT count(*) FILTER (WHERE predicted = ground_truth)::DOUBLE / nullif(count(*), 0)
+          FROM prediction_log WHERE ground_truth IS NOT NULL) AS accuracy,
+       (SELECT avg(f1) FROM r) AS macro_f1,
+       (SELECT sum(f1 * support) / nullif(sum(support), 0) FROM r) AS weighted_f1
+"""
+)
+
+DAILY_PREDICTION_COUNTS_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS log_date, predicted,
+       count(*) AS predictions, count(*) FILTER (WHERE confidence < 0.6) AS low_confidence,
+       avg(confidence) AS mean_confidence
+FROM prediction_log GROUP BY 1, 2
+"""
+
+LOW_CONFIDENCE_QUEUE_SQL = """
+SELECT id, review_text, predicted, confidence, aspect, "timestamp"
+FROM prediction_log WHERE confidence < 0.6
+"""
+
+SENTIMENT_COUNTS_SQL = """
+WITH recent AS (SELECT * FROM prediction_log ORDER BY "timestamp" DESC, id DESC LIMIT 200),
+s(sentiment, pos) AS (VALUES ('positive', 1), ('neutral', 2), ('negative', 3))
+SELECT s.sentiment, (SELECT count(*) FROM recent r WHERE r.predicted = s.sentiment) AS predictions
+FROM s ORDER BY pos
+"""
+
+ASPECT_SENTIMENT_MATRIX_SQL = """
+WITH recent AS (SELECT * FROM prediction_log ORDER BY "timestamp" DESC, id DESC LIMIT 200),
+a(aspect, pos) AS (VALUES ('price', 1), ('quality', 2), ('delivery', 3), ('service', 4), ('general', 5))
+SELECT a.aspect,
+       (SELECT count(*) FROM recent r WHERE r.aspect = a.aspect AND r.predicted = 'positive') AS positive,
+       (SELECT count(*) FROM recent r WHERE r.aspect = a.aspect AND r.predicted = 'neutral') AS neutral,
+       (SELECT count(*) FROM recent r WHERE r.aspect = a.aspect AND r.predicted = 'negative') AS negative
+FROM a ORDER BY pos
+"""
+
+RECENT_PREDICTIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS INTEGER) AS rank,
+       id, review_text AS text, predicted, confidence, aspect,
+       regexp_replace(strftime(timezone('UTC', "timestamp"), '%Y-%m-%d %H:%M:%S.%f'), '\\.000000$', '') AS ts_text
+FROM prediction_log ORDER BY "timestamp" DESC, id DESC LIMIT 100
+"""
+
+REQUEST_METRICS_SQL = """
+SELECT CASE WHEN split_part(path, '?', 1) IN ('/predict', '/reviews', '/health', '/ready', '/pipeline-status', '/metrics')
+            THEN split_part(path, '?', 1) ELSE 'none' END AS handler,
+       method,
+       substr(CAST(status AS VARCHAR), 1, 1) || 'xx' AS status_class,
+       count(*) AS requests, sum(duration_s) AS duration_sum, max(duration_s) AS duration_max,
+       sum(response_bytes) AS response_bytes, coalesce(sum(request_bytes), 0) AS request_bytes
+FROM http_access GROUP BY 1, 2, 3
+"""
