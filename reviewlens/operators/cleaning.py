@@ -153,19 +153,20 @@ def aspect_sentiment_counts(
 ) -> DataFrame:
     """Aspects by labels, zero-filled: one row per listed aspect, one column per listed label.
 
-    Counting is a conditional sum per label, partially aggregated before a
-    shuffle of at most one row per aspect and partition; the fixed aspect list
-    then left-joins the counts so absent aspects appear with zeros.
+    One global aggregate of conditional counts (combined map-side, so only
+    one small row per partition is exchanged), then unpivoted into the fixed
+    aspect order; absent combinations are 0 and unlisted values are ignored.
     """
-    spark = df.sparkSession
-    counts = (
-        df.where(F.col(aspect_col).isin(list(aspects)) & F.col(label_col).isin(list(labels)))
-        .groupBy(F.col(aspect_col).alias("aspect"))
-        .agg(*[F.count_if(F.col(label_col) == lab).alias(lab) for lab in labels])
-    )
-    frame = spark.createDataFrame([(a, i) for i, a in enumerate(aspects)], "aspect string, _pos int")
-    # counts holds at most one row per listed aspect, so broadcasting it is bounded.
-    out = frame.join(F.broadcast(counts), "aspect", "left").orderBy("_pos")
-    return out.select(
-        "aspect", *[F.coalesce(F.col(lab), F.lit(0)).cast("bigint").alias(lab) for lab in labels]
+    a, lab = F.col(aspect_col), F.col(label_col)
+    counts = df.agg(
+        *[
+            F.count_if((a == asp) & (lab == lb)).alias(f"_{i}_{j}")
+            for i, asp in enumerate(aspects)
+            for j, lb in enumerate(labels)
+        ]
     )
+    rows = [
+        F.struct(F.lit(asp).alias("aspect"), *[F.col(f"_{i}_{j}").cast("bigint").alias(lb) for j, lb in enumerate(labels)])
+        for i, asp in enumerate(aspects)
+    ]
+    return counts.select(F.inline(F.array(*rows)))

@@ -8,12 +8,13 @@ from ..operators.cleaning import clean_reviews
 from ..session import work_path
 from ..sources.files import write_table
 from ..sources.review_json import parse_review_documents
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw review lines with JSON status and typed fields."""
-    return parse_review_documents(read_table(spark, data_dir, "review_lines").select("line_id", "line"))
+    lines = spread(read_table(spark, data_dir, "review_lines").select("line_id", "line"))
+    return parse_review_documents(lines)
 
 
 def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,3 +176,160 @@ def wordpiece_encode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         clean.select("review_id", "text", index[F.col("sentiment")].alias("label")), _vocabulary(spark, data_dir)
     )
     return encoded.select("review_id", "input_ids", "attention_mask", "label")
+
+
+SUBWORD_MODEL_NAME = "review-sentiment-subword"
+
+
+def train_embedding_head(spark: SparkSession, data_dir: str, seed: int = 42, max_iter: int = 200) -> DataFrame:
+    """Train a two-layer perceptron head on frozen encoder vectors; report per-class held-out quality.
+
+    Rows are split 80/20 per class with the seeded stratified split; the head
+    has one hidden layer as wide as the input and a softmax output.
+    """
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.functions import array_to_vector
+
+    from ..operators.sampling import stratified_split
+
+    vectors = read_table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull() & F.col("label").isNotNull())
+    dims = vectors.agg(F.max(F.size("embedding")).alias("d"), F.max("label").alias("k")).first()
+    d, k = int(dims["d"]), int(dims["k"]) + 1
+    data = vectors.where(F.size("embedding") == d).select(
+        "vec_id", array_to_vector("embedding").alias("features"), F.col("label").cast("double").alias("label")
+    )
+    split = stratified_split(data, "vec_id", "label", 0.2, seed).persist()
+    head = MultilayerPerceptronClassifier(layers=[d, d, k], maxIter=max_iter, seed=seed, blockSize=128)
+    model = head.fit(split.where(F.col("split") == "train"))
+    model.write().overwrite().save(work_path(spark, data_dir, "models", "embedding_head"))
+    scored = model.transform(split.where(F.col("split") == "test")).select(
+        F.col("label").cast("int").cast("string").alias("truth"),
+        F.col("prediction").cast("int").cast("string").alias("predicted"),
+    )
+    report = evaluation.classification_report(scored, "truth", "predicted").select(*REPORT_COLUMNS)
+    return report
+
+
+def _subword_features(spark: SparkSession, data_dir: str, df: DataFrame, vocab: dict) -> DataFrame:
+    index = F.create_map(*[x for i, lab in enumerate(SENTIMENT_INDEX_ORDER) for x in (F.lit(lab), F.lit(float(i)))])
+    return neural.encode_subwords(df.select("review_id", "text", index[F.col("sentiment")].alias("label")), vocab)
+
+
+def finetune_transformer_classifier(
+    spark: SparkSession,
+    data_dir: str,
+    epochs: int = 3,
+    iterations_per_epoch: int = 25,
+    hidden: int = 64,
+    seed: int = 42,
+) -> DataFrame:
+    """Train the subword classifier epoch by epoch, pick the best epoch on held-out rows, log test metrics.
+
+    The classifier reads WordPiece ids of the train split as a normalised bag
+    of subwords and trains a perceptron with one hidden layer; each epoch
+    continues from the previous weights.  The epoch is chosen on a seeded
+    tenth of the train rows held out for validation, and the test split only
+    scores the chosen epoch.  Training loss per step, validation macro-F1 per
+    epoch and test metrics go to the run metrics; the model is saved and
+    registered.  One row per epoch is returned.
+    """
+    import uuid as _uuid
+
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+
+    from ..operators.sampling import seeded_hash
+
+    vocab = _vocabulary(spark, data_dir)
+    size = max(vocab.values()) + 1
+    split = stored_training_split(spark, data_dir)
+    encoded = _subword_features(spark, data_dir, split, vocab)
+    feats = PipelineModel(stages=neural.subword_feature_stages(size)).transform(
+        encoded.join(split.select("review_id", "split"), "review_id")
+    ).withColumn("_h", seeded_hash("review_id", seed, "validation"))
+    feats = feats.select("review_id", "features", "label", "split", "input_ids", "attention_mask", "_h").persist()
+    train_all = feats.where(F.col("split") == "train")
+    cut = train_all.approxQuantile("_h", [0.1], 0.0)[0] if train_all.count() > 10 else None
+    validation = train_all.where(F.col("_h") <= cut) if cut is not None else train_all
+    train = train_all.where(F.col("_h") > cut) if cut is not None else train_all
+    test = feats.where(F.col("split") == "test")
+    layers = [size, hidden, len(SENTIMENT_INDEX_ORDER)]
+    run_id = _uuid.uuid4().hex
+    weights, best, rows, losses, step = None, None, [], [], 0
+    for epoch in range(1, epochs + 1):
+        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations_per_epoch, seed=seed, blockSize=128)
+        if weights is not None:
+            mlp.setInitialWeights(weights)
+        model = mlp.fit(train)
+        weights = model.weights
+        history = list(model.summary().objectiveHistory) if hasattr(model, "summary") else []
+        for loss in history:
+            step += 1
+            losses.append((step, float(loss)))
+        val = model.transform(validation).select(F.col("label").cast("string").alias("t"), F.col("prediction").cast("string").alias("p"))
+        f1 = evaluation.overall_scores(val, "t", "p").first()["macro_f1"] or 0.0
+        rows.append([epoch, history[-1] if history else None, f1])
+        if best is None or f1 > best[1]:
+            best = (epoch, f1, model)
+    best_epoch, _, best_model = best
+    scored = best_model.transform(test).select(
+        F.col("label").cast("int").alias("t"), F.col("prediction").cast("int").alias("p")
+    )
+    names = F.array(*[F.lit(x) for x in SENTIMENT_INDEX_ORDER])
+    named = scored.select(F.get(names, F.col("t")).alias("truth"), F.get(names, F.col("p")).alias("predicted"))
+    report = evaluation.classification_report(named, "truth", "predicted").collect()
+    test_f1 = sum(r["f1"] for r in report) / len(report) if report else None
+    metrics = [(run_id, "train_loss", loss, s) for s, loss in losses]
+    metrics += [(run_id, "eval_macro_f1", float(f1), e) for e, _, f1 in rows]
+    if test_f1 is not None:
+        metrics.append((run_id, "test_macro_f1", float(test_f1), best_epoch))
+        metrics += [(run_id, f"test_f1_{r['label']}", float(r["f1"]), best_epoch) for r in report]
+    spark.createDataFrame(metrics, "run_id STRING, key STRING, value DOUBLE, step BIGINT").withColumn(
+        "ts", F.current_timestamp()
+    ).write.mode("append").parquet(_registry_path(spark, data_dir, "run_metrics"))
+    full = PipelineModel(stages=[*neural.subword_feature_stages(size), best_model])
+    for target in (run_id, "current"):
+        full.write().overwrite().save(work_path(spark, data_dir, "models", "subword", target))
+    feats.unpersist()
+    out = [(e, loss, f1, e == best_epoch, test_f1 if e == best_epoch else None) for e, loss, f1 in rows]
+    return spark.createDataFrame(
+        out, "epoch BIGINT, train_loss DOUBLE, eval_macro_f1 DOUBLE, best BOOLEAN, test_macro_f1 DOUBLE"
+    )
+
+
+def saved_subword_model(spark: SparkSession, data_dir: str):
+    """The current subword classifier (its perceptron stage), trained first when none is stored."""
+    from pyspark.ml import PipelineModel
+
+    path = work_path(spark, data_dir, "models", "subword", "current")
+    if not path_exists(spark, path + "/metadata"):
+        finetune_transformer_classifier(spark, data_dir)
+    return PipelineModel.load(path).stages[-1]
+
+
+def score_neural(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
+    """Batched inference of the subword classifier over accepted requests: decoded label and score.
+
+    Requests are encoded to WordPiece ids and scored by ``predict_batch_udf``
+    in fixed-size Arrow batches; the model is loaded once per Python worker.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    from ..functions.scoring import decode_label, top_class
+
+    vocab = _vocabulary(spark, data_dir)
+    size = max(vocab.values()) + 1
+    mlp = saved_subword_model(spark, data_dir)
+    checked = req.validate_requests(read_table(spark, data_dir, "score_requests")).where(F.col("accepted"))
+    encoded = neural.encode_subwords(checked.select("request_id", F.col("review_text").alias("text")), vocab)
+    width = len(encoded.select("input_ids").first()[0]) if encoded.limit(1).count() else 1
+    predict = predict_batch_udf(
+        neural.subword_mlp_predictor(list(mlp.getLayers()), mlp.weights.toArray(), size),
+        return_type=T.ArrayType(T.DoubleType()),
+        batch_size=batch_size,
+        input_tensor_shapes=[[width], [width]],
+    )
+    probs = encoded.select("request_id", predict("input_ids", "attention_mask").alias("p"))
+    idx, best = top_class("p")
+    return probs.select("request_id", decode_label(idx, SENTIMENT_INDEX_ORDER).alias("predicted"), best.alias("score"))

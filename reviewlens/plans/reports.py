@@ -10,7 +10,7 @@ from ..operators import requests as req
 from ..session import ensure_utc, work_path
 from ..sources import service_log as svc
 from ..sources.files import write_table
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 from .ingest import stored_profile
 
 LOG_COLUMNS = ["id", "review_text", "predicted", "confidence", "aspect", "ground_truth", "timestamp", "text_length"]
@@ -128,7 +128,7 @@ def daily_labelled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed envelope and event fields of every service log line; malformed lines stay visible."""
     ensure_utc(spark)
-    return svc.service_log_events(read_table(spark, data_dir, "service_log"))
+    return svc.service_log_events(spread(read_table(spark, data_dir, "service_log")))
 
 
 def _predict_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,28 +41,33 @@ def _string_field(v: Column) -> Column:
     return F.when(_vtype(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def _json_status(as_array: Column, as_member: Column) -> Column:
-    first = F.variant_get(as_array, "$[0]", "variant")
+def _json_status(line: Column, as_array: Column, as_member: Column) -> Column:
     single = (
         as_array.isNotNull()
-        & first.isNotNull()
+        & F.variant_get(as_array, "$[0]", "variant").isNotNull()
         & F.variant_get(as_array, "$[1]", "variant").isNull()
         & as_member.isNotNull()
     )
+    # a single valid JSON value is an object exactly when it opens with a brace
     return (
         F.when(~single | single.isNull(), F.lit("not_json"))
-        .when(F.startswith(_vtype(first), F.lit("OBJECT")), F.lit("ok"))
+        .when(line.rlike(r"^[ \t\n\r]*\{"), F.lit("ok"))
         .otherwise(F.lit("not_object"))
     )
 
 
 def _wrapped_parses(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+    """Parse each line once, inside a one-row generator.
+
+    Filters on anything derived from the parse stop at the generator, so
+    Catalyst never copies the parse into a pushed-down predicate.
+    """
     line = F.col(line_col)
-    return df.select(
-        *keep,
+    parses = F.struct(
         F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).alias("_as_array"),
         F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}"))).alias("_as_member"),
     )
+    return df.select(*keep, line_col, F.inline(F.array(parses)))
 
 
 def typed_review_fields(doc: Column) -> dict[str, Column]:
@@ -98,19 +103,16 @@ def typed_review_fields(doc: Column) -> dict[str, Column]:
 
 
 def parse_review_documents(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Every raw line with its JSON status and typed review fields (null unless status is ok).
-
-    Each line is parsed once in a projection.  The typed fields are produced
-    by a one-row generator over that projection, so filters on them are not
-    pushed below it and never repeat the parse.
-    """
+    """Every raw line with its JSON status and typed review fields (null unless status is ok)."""
     parsed = _wrapped_parses(lines, line_col, ["line_id"])
-    as_array, as_member = F.col("_as_array"), F.col("_as_member")
-    status = _json_status(as_array, as_member)
-    doc = F.when(status == "ok", F.variant_get(as_array, "$[0]", "variant"))
-    fields = typed_review_fields(doc)
-    record = F.struct(status.alias("json_status"), *[c.alias(name) for name, c in fields.items()])
-    return parsed.select("line_id", F.inline(F.array(record)))
+    status = _json_status(F.col(line_col), F.col("_as_array"), F.col("_as_member"))
+    with_doc = parsed.select(
+        "line_id",
+        status.alias("json_status"),
+        F.when(status == "ok", F.variant_get(F.col("_as_array"), "$[0]", "variant")).alias("doc"),
+    )
+    fields = typed_review_fields(F.col("doc"))
+    return with_doc.select("line_id", "json_status", *[c.alias(name) for name, c in fields.items()])
 
 
 def parse_review_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
