@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from ..functions.scoring import decode_label, is_low_confidence, round_confidence, top_class
 from ..functions.text import SENTIMENT_INDEX_ORDER
+from ..sources.tables import spread
 from .features import TOKEN_PATTERN, balanced_class_weights, fit_vocabulary, term_counts
 
 
@@ -94,7 +95,8 @@ def fit_linear_classifier(
     # one weight per class: the table is as small as the label list
     prepared = train.join(F.broadcast(weights), label_col).withColumn("label", index[F.col(label_col)])
     features = Pipeline(stages=feature_stages(terms, idf, text_col)).fit(prepared)
-    featurised = features.transform(prepared).select("features", "label", "weight").persist()
+    # every optimiser iteration is a full pass: spread the rows over all cores and keep them in memory
+    featurised = spread(features.transform(prepared).select("features", "label", "weight")).persist()
     total_weight = featurised.agg(F.sum("weight")).first()[0] or 1.0
     lr = LogisticRegression(
         featuresCol="features",
