@@ -28,15 +28,15 @@ DASHBOARD_ASPECTS = ("price", "quality", "delivery", "service", "general")
 SENTIMENTS = ("positive", "neutral", "negative")
 SENTIMENT_INDEX_ORDER = ("negative", "neutral", "positive")
 
-# Code points Python's str.strip() removes: Unicode white space plus the
-# information separators U+001C..U+001F.
-STRIP_CHARS = (
-    "\u0009\u000a\u000b\u000c\u000d"
-    "\u001c\u001d\u001e\u001f\u0020"
-    "\u0085\u00a0\u1680"
+# Code points with the Unicode White_Space property.
+UNICODE_WHITESPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# Code points Python's str.strip() removes: Unicode white space plus the
+# information separators U+001C..U+001F.
+STRIP_CHARS = UNICODE_WHITESPACE + "\u001c\u001d\u001e\u001f"
 
 
 def col_of(c: Column | str) -> Column:
@@ -49,8 +49,8 @@ def strip_text(c: Column | str) -> Column:
 
 
 def is_blank(c: Column | str) -> Column:
-    """True for an empty or white-space-only string; null for null."""
-    return F.length(strip_text(c)) == 0
+    """True for an empty string or one of Unicode white space only; null for null."""
+    return F.length(F.btrim(col_of(c), F.lit(UNICODE_WHITESPACE))) == 0
 
 
 def code_points(c: Column | str) -> Column:

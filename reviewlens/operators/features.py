@@ -60,7 +60,7 @@ def fit_vocabulary(counts: DataFrame, size: int = 50000, min_df: int = 1) -> Dat
     )
     if min_df > 1:
         totals = totals.where(F.col("doc_freq") >= min_df)
-    kept = totals.orderBy(F.desc("total_count"), F.asc("term")).limit(size)
+    kept = top_terms(totals, size)
     w = Window.orderBy("term")
     return kept.select(
         "term",
@@ -70,6 +70,31 @@ def fit_vocabulary(counts: DataFrame, size: int = 50000, min_df: int = 1) -> Dat
     )
 
 
+def top_terms(totals: DataFrame, size: int) -> DataFrame:
+    """The ``size`` terms with the highest ``total_count``, ties by term.
+
+    One small aggregate counts terms per total; it gives the count at the cut
+    (the driver sees one row per distinct total).  Terms above it are kept
+    outright; only the terms tied at the cut are ordered, and only as many as
+    are needed, so no task ever merges a full top-``size`` from every
+    partition of a large term table.
+    """
+    levels = sorted(
+        ((r[0], r[1]) for r in totals.groupBy("total_count").count().collect()), key=lambda x: -x[0]
+    )
+    above, cut = 0, None
+    for value, n in levels:
+        if above + n >= size:
+            cut = value
+            break
+        above += n
+    if cut is None:
+        return totals
+    need = size - above
+    ties = totals.where(F.col("total_count") == cut).orderBy("term").limit(need)
+    return totals.where(F.col("total_count") > cut).unionByName(ties)
+
+
 def tfidf_long(counts: DataFrame, vocabulary: DataFrame, n_docs: int, key: str = "review_id") -> DataFrame:
     """L2-normalised ``count * (ln((1 + N) / (1 + df)) + 1)`` per review and vocabulary term.
 

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from ..functions.scoring import (
@@ -31,33 +29,31 @@ CONFIDENCE_BOUNDS = ("0.5", "0.6", "0.7", "0.8", "0.9", "1.0")
 LATENCY_BOUNDS = ("0.005", "0.01", "0.025", "0.05", "0.075", "0.1", "0.25", "0.5", "0.75", "1", "2.5", "5", "7.5", "10")
 
 
-def ranked_in_order(df: DataFrame, order, n_rows: int | None = None, partitions: int | None = None) -> DataFrame:
+def ranked_in_order(df: DataFrame, order, partitions: int | None = None) -> DataFrame:
     """All rows with ``rank`` (1, 2, ...) in the given order, without a single-task window.
 
-    Rows are range-partitioned on the order, numbered inside each partition
-    by a vectorised step, and offset by the sizes of earlier partitions.
+    Rows are range-partitioned on the order and sorted inside each
+    partition; ``monotonically_increasing_id`` then carries the partition
+    number in its upper bits and the position inside the partition in its
+    lower 33 bits.  The sizes of earlier partitions (one count per partition
+    reaches the driver) turn positions into global ranks.
     """
     parts = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
     ordered = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    schema = T.StructType(list(ordered.schema.fields)).add("_part", T.IntegerType()).add("_local", T.LongType())
-
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        seen = 0
-        for pdf in batches:
-            pdf = pdf.assign(_part=pid, _local=range(seen + 1, seen + 1 + len(pdf)))
-            seen += len(pdf)
-            yield pdf
-
-    numbered = ordered.mapInPandas(number, schema)
-    numbered = numbered.persist()
-    sizes = sorted((r[0], r[1]) for r in numbered.groupBy("_part").agg(F.max("_local")).collect())
+    numbered = ordered.withColumn("_mid", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright("_mid", 33).cast("int").alias("_part"),
+        F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)).alias("_local"),
+    ).drop("_mid").persist()
+    sizes = sorted((r[0], r[1]) for r in numbered.groupBy("_part").count().collect())
     offsets, acc = [], 0
     for part, size in sizes:
         offsets.append((part, acc))
         acc += size
-    offset_map = F.create_map(*[x for p, o in offsets for x in (F.lit(p), F.lit(o))]) if offsets else None
-    rank = F.col("_local") + (offset_map[F.col("_part")] if offset_map is not None else F.lit(0))
+    if not offsets:
+        return numbered.withColumn("rank", F.lit(None).cast("int")).drop("_part", "_local")
+    offset_map = F.create_map(*[x for p, o in offsets for x in (F.lit(p), F.lit(o))])
+    rank = F.col("_local") + 1 + offset_map[F.col("_part")]
     return numbered.withColumn("rank", rank.cast("int")).drop("_part", "_local")
 
 

@@ -33,7 +33,7 @@ def seeded_hash(key: str, seed: int, purpose: str):
 def _level_bucket(h, level: int):
     shift = 64 - _BITS * (level + 1)
     top = F.shiftright(h, shift)
-    return top if level == 0 else F.bitwise_and(top, F.lit((1 << _BITS) - 1))
+    return top if level == 0 else top.bitwiseAND(F.lit((1 << _BITS) - 1))
 
 
 def cutoffs(df: DataFrame, group: str, key: str, h: str, quotas: Mapping) -> dict:

@@ -24,7 +24,7 @@ from ..sources.files import (
 )
 from ..sources.review_json import RECORD_COLUMNS
 from ..sources.tables import read_table
-from .common import clean_corpus, materialize, review_documents
+from .common import clean_corpus, materialize, path_exists, review_documents
 
 CLEAN_COLUMNS = ["review_id", "overall", "sentiment", "aspect", "text"]
 
@@ -90,17 +90,9 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored corpus profile, built first when it has not been stored yet."""
     path = work_path(spark, data_dir, "corpus_profile")
-    try:
-        return read_profile(spark, path).cache() if _exists(spark, path) else corpus_profile(spark, data_dir)
-    except Exception:
-        return corpus_profile(spark, data_dir)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if path_exists(spark, path + "/_SUCCESS"):
+        return read_profile(spark, path)
+    return corpus_profile(spark, data_dir)
 
 
 def approx_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +142,7 @@ def training_split(
 def stored_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training split, built first when missing."""
     path = work_path(spark, data_dir, "training_split")
-    if _exists(spark, path):
+    if path_exists(spark, path + "/_SUCCESS"):
         return spark.read.parquet(path).select("review_id", "text", "sentiment", "split")
     return training_split(spark, data_dir)
 

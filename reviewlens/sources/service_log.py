@@ -52,7 +52,7 @@ def service_log_events(log: DataFrame) -> DataFrame:
         "log_file",
         "line_no",
         "well_formed",
-        F.when(F.col("well_formed"), F.to_timestamp("_time", "yyyy-MM-dd HH:mm:ss,SSS")).alias("time"),
+        F.when(F.col("well_formed"), F.try_to_timestamp("_time", F.lit("yyyy-MM-dd HH:mm:ss,SSS"))).alias("time"),
         F.when(F.col("well_formed"), F.col("_level")).alias("level"),
         F.when(F.col("well_formed"), F.col("_msg")).alias("message"),
     )
