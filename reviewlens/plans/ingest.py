@@ -170,3 +170,66 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         ("test", split_counts.get("test", 0)),
     ]
     return spark.createDataFrame(counts, "stage STRING, rows BIGINT")
+
+
+# Reference SQL (DuckDB dialect, one view per table) for the ingest rules.
+
+CLEAN_REVIEWS_SQL = r"""
+WITH raw AS (
+  SELECT line_id, line FROM review_lines
+),
+typed AS (
+  SELECT line_id, line,
+         json_valid(line) AND json_type(line::JSON) = 'OBJECT' AS is_obj,
+         json_type(line::JSON, '$.reviewText') AS text_type,
+         json_extract_string(line::JSON, '$.reviewText') AS review_text,
+         json_type(line::JSON, '$.overall') AS rating_type,
+         json_extract_string(line::JSON, '$.overall') AS rating_text
+  FROM raw WHERE json_valid(line)
+),
+cand AS (
+  SELECT line_id, review_text,
+         CASE WHEN rating_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(rating_text AS DOUBLE)
+              WHEN rating_type = 'VARCHAR' AND regexp_full_match(rating_text, '^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$')
+                THEN TRY_CAST(trim(rating_text) AS DOUBLE) END AS overall
+  FROM typed
+  WHERE is_obj AND text_type = 'VARCHAR' AND rating_type IS NOT NULL AND rating_type <> 'NULL'
+    AND length(review_text) > 20
+),
+winners AS (
+  SELECT review_text, min(line_id) AS review_id, arg_min(overall, line_id) AS overall FROM cand GROUP BY review_text
+)
+SELECT review_id, CAST(trunc(overall) AS INTEGER) AS overall,
+       CASE WHEN trunc(overall) >= 4 THEN 'positive' WHEN trunc(overall) = 3 THEN 'neutral' ELSE 'negative' END AS sentiment,
+       CASE WHEN regexp_matches(lower(review_text), 'price|cost|expensive|cheap|affordable|worth|value') THEN 'price'
+            WHEN regexp_matches(lower(review_text), 'quality|material|build|durable|broke|excellent|poor') THEN 'quality'
+            WHEN regexp_matches(lower(review_text), 'shipping|delivery|arrived|dispatch|late|fast|slow') THEN 'delivery'
+            WHEN regexp_matches(lower(review_text), 'service|support|return|refund|customer|helpful|rude') THEN 'service'
+            ELSE 'general' END AS aspect,
+       trim(review_text, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31) || chr(32)
+            || chr(133) || chr(160) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197)
+            || chr(8198) || chr(8199) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8239) || chr(8287)
+            || chr(12288)) AS text
+FROM winners WHERE overall IS NOT NULL AND NOT isnan(overall) AND abs(overall) < 2147483648
+"""
+
+CORPUS_ASPECT_SENTIMENT_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + """),
+a(aspect, pos) AS (VALUES ('price', 1), ('quality', 2), ('delivery', 3), ('service', 4), ('general', 5))
+SELECT a.aspect,
+       (SELECT count(*) FROM clean c WHERE c.aspect = a.aspect AND c.sentiment = 'positive') AS positive,
+       (SELECT count(*) FROM clean c WHERE c.aspect = a.aspect AND c.sentiment = 'neutral') AS neutral,
+       (SELECT count(*) FROM clean c WHERE c.aspect = a.aspect AND c.sentiment = 'negative') AS negative
+FROM a ORDER BY pos
+"""
+)
+
+CLEAN_RATING_COUNTS_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + """)
+SELECT overall, count(*) AS reviews, min(sentiment) AS sentiment FROM clean GROUP BY overall
+"""
+)

@@ -1,8 +1,13 @@
 """Index of the reference SQL that states what a query returns, by query name."""
 
-from . import registry, reports
+from . import ingest, registry, reports
 
 ORACLES = {
+    "review_ingest": ingest.CLEAN_REVIEWS_SQL,
+    "stream_review_ingest": ingest.CLEAN_REVIEWS_SQL,
+    "export_clean_csv": ingest.CLEAN_REVIEWS_SQL,
+    "corpus_aspect_sentiment": ingest.CORPUS_ASPECT_SENTIMENT_SQL,
+    "clean_rating_counts": ingest.CLEAN_RATING_COUNTS_SQL,
     "prediction_counts": reports.PREDICTION_COUNTS_SQL,
     "low_confidence_count": reports.LOW_CONFIDENCE_COUNT_SQL,
     "confidence_histogram": reports.CONFIDENCE_HISTOGRAM_SQL,

@@ -5,12 +5,17 @@ import math
 import duckdb
 import pytest
 
-from reviewlens.plans import oracles, registry, reports
+from reviewlens.plans import ingest, oracles, registry, reports
 from reviewlens.streaming import jobs as streams
 
-TABLES = ("prediction_log", "http_access", "model_versions", "run_metrics", "score_requests", "service_log")
+TABLES = ("review_lines", "prediction_log", "http_access", "model_versions", "run_metrics", "score_requests", "service_log")
 
 QUERIES = {
+    "review_ingest": ingest.review_ingest,
+    "stream_review_ingest": streams.stream_review_ingest,
+    "export_clean_csv": ingest.export_clean_csv,
+    "corpus_aspect_sentiment": ingest.corpus_aspect_sentiment,
+    "clean_rating_counts": ingest.clean_rating_counts,
     "prediction_counts": reports.prediction_counts,
     "low_confidence_count": reports.low_confidence_count,
     "confidence_histogram": reports.confidence_histogram,
