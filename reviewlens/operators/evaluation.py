@@ -23,20 +23,32 @@ def _safe_ratio(num, den):
 
 
 def classification_report(df: DataFrame, truth: str, pred: str, by: Sequence[str] = ()) -> DataFrame:
-    """Per label (seen as truth or prediction) and group: precision, recall, f1, support, true positives."""
+    """Per label (seen as truth or prediction) and group: precision, recall, f1, support, true positives.
+
+    Each confusion cell contributes its count to its truth label (support and
+    true positives) and to its predicted label (predicted rows); one group-by
+    over those contributions gives every label's totals, without a join.
+    """
     conf = confusion_counts(df, truth, pred, by)
-    by_truth = conf.groupBy(*by, F.col(truth).alias("label")).agg(
-        F.sum("rows").alias("support"),
-        F.sum(F.when(F.col(truth) == F.col(pred), F.col("rows")).otherwise(0)).alias("tp"),
+    hit = F.when(F.col(truth) == F.col(pred), F.col("rows")).otherwise(F.lit(0))
+    zero = F.lit(0).cast("bigint")
+    contributions = conf.select(
+        *by,
+        F.inline(
+            F.array(
+                F.struct(F.col(truth).alias("label"), F.col("rows").alias("s"), hit.alias("t"), zero.alias("p")),
+                F.struct(F.col(pred).alias("label"), zero.alias("s"), zero.alias("t"), F.col("rows").alias("p")),
+            )
+        ),
+    )
+    totals = contributions.groupBy(*by, "label").agg(
+        F.sum("s").alias("support"), F.sum("t").alias("tp"), F.sum("p").alias("predicted_rows")
     )
-    by_pred = conf.groupBy(*by, F.col(pred).alias("label")).agg(F.sum("rows").alias("predicted_rows"))
-    joined = by_truth.join(by_pred, [*by, "label"], "full")
-    support = F.coalesce("support", F.lit(0)).cast("bigint")
-    tp = F.coalesce("tp", F.lit(0)).cast("double")
-    predicted = F.coalesce("predicted_rows", F.lit(0)).cast("double")
-    precision = _safe_ratio(tp, predicted)
+    support = F.col("support").cast("bigint")
+    tp = F.col("tp").cast("double")
+    precision = _safe_ratio(tp, F.col("predicted_rows").cast("double"))
     recall = _safe_ratio(tp, support.cast("double"))
-    return joined.select(
+    return totals.select(
         *by,
         "label",
         precision.alias("precision"),
