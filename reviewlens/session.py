@@ -42,13 +42,15 @@ def local_session(cores: int = 8, app: str = "reviewlens", **conf: str) -> Spark
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session.  Only when it is unset
-    does this pick ``<warehouse>/_checkpoints`` and register it.
+    Uses the folder named by ``spark.checkpoint.dir`` (stable across
+    sessions, unlike the per-context sub-folder Spark creates inside it).
+    Only when the setting is absent does this pick ``<warehouse>/_checkpoints``
+    and register it.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
@@ -65,8 +67,14 @@ def source_tag(path: str) -> str:
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
-    """Path of a job output derived from the tables in ``data_dir``."""
-    return "/".join([shared_root(spark), _PACKAGE_DIR, source_tag(data_dir), *parts])
+    """Path of a job output derived from the tables in ``data_dir``.
+
+    Outputs are kept per library version, so state written by one release
+    (stream checkpoints, sinks, models) is never read as another's.
+    """
+    from . import __version__
+
+    return "/".join([shared_root(spark), _PACKAGE_DIR, __version__, source_tag(data_dir), *parts])
 
 
 def ensure_utc(spark: SparkSession) -> None:
