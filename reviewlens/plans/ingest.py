@@ -233,3 +233,21 @@ CLEAN_RATING_COUNTS_SQL = (
 SELECT overall, count(*) AS reviews, min(sentiment) AS sentiment FROM clean GROUP BY overall
 """
 )
+
+STAGE_ROW_COUNTS_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + """),
+n AS (SELECT
+  (SELECT count(*) FROM review_lines) AS raw_lines,
+  (SELECT count(*) FROM review_lines WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT') AS records,
+  (SELECT count(*) FROM clean) AS clean,
+  (SELECT count(*) FROM clean WHERE length(text) > 10) AS eligible)
+SELECT * FROM (VALUES ('raw_lines', (SELECT raw_lines FROM n)), ('records', (SELECT records FROM n)),
+  ('clean', (SELECT clean FROM n)), ('eligible', (SELECT eligible FROM n)),
+  ('train', (SELECT least(50000, eligible) - CAST(ceil(0.2 * least(50000, eligible)) AS BIGINT) FROM n)),
+  ('test', (SELECT CAST(ceil(0.2 * least(50000, eligible)) AS BIGINT) FROM n))) AS t(stage, rows)
+"""
+)
+
+CLEAN_MEAN_LENGTH_SQL = "SELECT avg(length(text)) AS mean FROM (" + CLEAN_REVIEWS_SQL + ")"

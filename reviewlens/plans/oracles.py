@@ -22,4 +22,16 @@ ORACLES = {
     "recent_predictions": reports.RECENT_PREDICTIONS_SQL,
     "request_metrics": reports.REQUEST_METRICS_SQL,
     "latest_model_versions": registry.LATEST_MODEL_VERSIONS_SQL,
+    "run_metric_latest": registry.RUN_METRIC_LATEST_SQL,
+    "training_loss_curve": registry.TRAINING_LOSS_CURVE_SQL,
+    "best_epoch_per_run": registry.BEST_EPOCH_PER_RUN_SQL,
+    "score_model_versions": registry.SCORE_MODEL_VERSIONS_SQL,
+    "promote_best_model": registry.PROMOTE_BEST_MODEL_SQL,
+    "validate_requests": reports.VALIDATE_REQUESTS_SQL,
+    "service_log_events": reports.SERVICE_LOG_EVENTS_SQL,
+    "predict_error_summary": reports.PREDICT_ERROR_SUMMARY_SQL,
+    "latency_histogram": reports.LATENCY_HISTOGRAM_SQL,
+    "stage_row_counts": ingest.STAGE_ROW_COUNTS_SQL,
+    "request_length_drift": reports.REQUEST_LENGTH_DRIFT_SQL,
+    "daily_length_drift": reports.DAILY_LENGTH_DRIFT_SQL,
 }

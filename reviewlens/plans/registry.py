@@ -65,3 +65,58 @@ SELECT name, stage, version, run_id, created_at
 FROM (SELECT *, row_number() OVER (PARTITION BY name, stage ORDER BY version DESC) AS rn FROM model_versions)
 WHERE rn = 1
 """
+
+RUN_METRIC_LATEST_SQL = """
+SELECT run_id, key, value, step, ts
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id, key ORDER BY step DESC, ts DESC) AS rn FROM run_metrics)
+WHERE rn = 1
+"""
+
+TRAINING_LOSS_CURVE_SQL = """
+SELECT run_id, step, value AS loss
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id, step ORDER BY ts DESC) AS rn
+      FROM run_metrics WHERE key = 'train_loss')
+WHERE rn = 1
+"""
+
+BEST_EPOCH_PER_RUN_SQL = """
+WITH e AS (
+  SELECT run_id, step AS epoch, value
+  FROM (SELECT *, row_number() OVER (PARTITION BY run_id, step ORDER BY ts DESC) AS rn
+        FROM run_metrics WHERE key = 'eval_macro_f1')
+  WHERE rn = 1 AND NOT isnan(value)),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY value DESC, epoch ASC) AS rk,
+             count(*) OVER (PARTITION BY run_id) AS epochs FROM e)
+SELECT run_id, epochs, epoch AS best_epoch, value AS best_macro_f1 FROM r WHERE rk = 1
+"""
+
+SCORE_MODEL_VERSIONS_SQL = (
+    "WITH cur AS ("
+    + RUN_METRIC_LATEST_SQL
+    + """),
+s AS (
+  SELECT run_id, value AS score, key AS score_key,
+         row_number() OVER (PARTITION BY run_id ORDER BY
+           CASE key WHEN 'test_macro_f1' THEN 0 WHEN 'macro_f1' THEN 1 ELSE 2 END) AS rn
+  FROM cur WHERE key IN ('test_macro_f1', 'macro_f1', 'macro_f1_score') AND NOT isnan(value))
+SELECT v.name, v.version, v.run_id, v.stage, coalesce(s.score, 0.0) AS score, s.score_key
+FROM model_versions v LEFT JOIN s ON v.run_id = s.run_id AND s.rn = 1
+"""
+)
+
+PROMOTE_BEST_MODEL_SQL = (
+    "WITH scored AS ("
+    + SCORE_MODEL_VERSIONS_SQL
+    + "), latest AS ("
+    + LATEST_MODEL_VERSIONS_SQL
+    + """),
+cand AS (SELECT s.name, s.version, s.score FROM scored s JOIN latest l ON s.name = l.name AND s.version = l.version),
+win AS (SELECT name, version FROM (
+          SELECT name, version, row_number() OVER (PARTITION BY name ORDER BY score DESC, version DESC) AS rn FROM cand)
+        WHERE rn = 1)
+SELECT v.name, v.version, v.run_id,
+       CASE WHEN w.version IS NOT NULL THEN 'Production' ELSE v.stage END AS stage,
+       v.created_at, v.flavor, w.version IS NOT NULL AS promoted
+FROM model_versions v LEFT JOIN win w ON v.name = w.name AND v.version = w.version
+"""
+)

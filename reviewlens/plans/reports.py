@@ -11,7 +11,7 @@ from ..session import ensure_utc, work_path
 from ..sources import service_log as svc
 from ..sources.files import write_table
 from ..sources.tables import read_table, spread
-from .ingest import stored_profile
+from .ingest import CLEAN_MEAN_LENGTH_SQL, stored_profile
 
 LOG_COLUMNS = ["id", "review_text", "predicted", "confidence", "aspect", "ground_truth", "timestamp", "text_length"]
 
@@ -294,3 +294,90 @@ SELECT CASE WHEN split_part(path, '?', 1) IN ('/predict', '/reviews', '/health',
        sum(response_bytes) AS response_bytes, coalesce(sum(request_bytes), 0) AS request_bytes
 FROM http_access GROUP BY 1, 2, 3
 """
+
+# Unicode white space as a regular-expression character class (code points listed in functions.text).
+_WS_CLASS = "[\t\n\x0b\x0c\r \x85\xa0  -     　]"
+
+VALIDATE_REQUESTS_SQL = f"""
+SELECT request_id, received_at, review_text, coalesce(aspect, 'general') AS aspect,
+       NOT (review_text IS NULL OR regexp_full_match(review_text, '{_WS_CLASS}*')) AS accepted,
+       CASE WHEN review_text IS NULL THEN 'missing_text'
+            WHEN regexp_full_match(review_text, '{_WS_CLASS}*') THEN 'blank_text' END AS reject_reason
+FROM (SELECT DISTINCT request_id, received_at, review_text, aspect FROM score_requests)
+"""
+
+_SERVICE_LINE = r'^\{"time":"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})","level":"([^"]*)","msg":"(.*)"\}$'
+
+SERVICE_LOG_EVENTS_SQL = f"""
+WITH env AS (
+  SELECT log_file, line_no, regexp_full_match(line, '(?s){_SERVICE_LINE}') AS well_formed,
+         regexp_extract(line, '(?s){_SERVICE_LINE}', 1) AS t, regexp_extract(line, '(?s){_SERVICE_LINE}', 2) AS lvl,
+         regexp_extract(line, '(?s){_SERVICE_LINE}', 3) AS msg
+  FROM service_log),
+p AS (
+  SELECT *, CASE WHEN well_formed THEN msg END AS message,
+         coalesce(CASE WHEN well_formed AND json_valid(msg) THEN json_type(msg) = 'OBJECT' END, false) AS is_obj
+  FROM env),
+j AS (
+  SELECT *, CASE WHEN is_obj THEN msg::JSON END AS doc FROM p),
+e AS (
+  SELECT *, CASE WHEN json_type(doc, '$.event') = 'VARCHAR'
+                  AND json_extract_string(doc, '$.event') IN ('predict', 'predict_error')
+                 THEN json_extract_string(doc, '$.event') END AS event FROM j)
+SELECT log_file, line_no, well_formed,
+       CASE WHEN well_formed THEN strptime(t, '%Y-%m-%d %H:%M:%S,%g')::TIMESTAMP END AS time,
+       CASE WHEN well_formed THEN lvl END AS level, message, event,
+       CASE WHEN event = 'predict' AND json_type(doc, '$.label') = 'VARCHAR'
+            THEN json_extract_string(doc, '$.label') END AS label,
+       CASE WHEN event = 'predict' AND json_type(doc, '$.confidence') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(doc, '$.confidence') AS DOUBLE) END AS confidence,
+       CASE WHEN event = 'predict' AND json_type(doc, '$.latency_ms') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+            THEN CAST(json_extract_string(doc, '$.latency_ms') AS DOUBLE) END AS latency_ms,
+       CASE WHEN event = 'predict_error' AND json_type(doc, '$.error') = 'VARCHAR'
+            THEN json_extract_string(doc, '$.error') END AS error
+FROM e
+"""
+
+PREDICT_ERROR_SUMMARY_SQL = (
+    "WITH ev AS ("
+    + SERVICE_LOG_EVENTS_SQL
+    + """)
+SELECT error, count(*) AS events, count(DISTINCT log_file) AS hosts, min(time) AS first_time, max(time) AS last_time
+FROM ev WHERE event = 'predict_error' GROUP BY error
+"""
+)
+
+LATENCY_HISTOGRAM_SQL = (
+    "WITH ev AS ("
+    + SERVICE_LOG_EVENTS_SQL
+    + """), lat AS (SELECT latency_ms / 1000.0 AS s FROM ev WHERE event = 'predict' AND latency_ms IS NOT NULL),
+b(le, bound, pos) AS (VALUES ('0.005', 0.005, 1), ('0.01', 0.01, 2), ('0.025', 0.025, 3), ('0.05', 0.05, 4),
+  ('0.075', 0.075, 5), ('0.1', 0.1, 6), ('0.25', 0.25, 7), ('0.5', 0.5, 8), ('0.75', 0.75, 9), ('1', 1.0, 10),
+  ('2.5', 2.5, 11), ('5', 5.0, 12), ('7.5', 7.5, 13), ('10', 10.0, 14), ('+Inf', 'Infinity'::DOUBLE, 15))
+SELECT b.le, (SELECT count(*) FROM lat WHERE s <= b.bound) AS cumulative_count,
+       (SELECT coalesce(sum(s), 0) FROM lat) AS total_sum, (SELECT count(*) FROM lat) AS total_count
+FROM b ORDER BY pos
+"""
+)
+
+REQUEST_LENGTH_DRIFT_SQL = (
+    "WITH m AS ("
+    + CLEAN_MEAN_LENGTH_SQL
+    + "), r AS ("
+    + VALIDATE_REQUESTS_SQL
+    + """)
+SELECT request_id, CAST(length(review_text) AS INTEGER) AS text_length,
+       round(abs(length(review_text) - m.mean) / m.mean, 4) AS drift
+FROM r, m WHERE accepted
+"""
+)
+
+DAILY_LENGTH_DRIFT_SQL = (
+    "WITH m AS ("
+    + CLEAN_MEAN_LENGTH_SQL
+    + """)
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS log_date, count(*) AS rows,
+       avg(abs(text_length - m.mean) / m.mean) AS mean_drift, max(abs(text_length - m.mean) / m.mean) AS max_drift
+FROM prediction_log, m GROUP BY 1
+"""
+)
