@@ -8,6 +8,7 @@ expression, so tokenising stays in generated code.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,15 +22,17 @@ def word_tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0)
 
 
-def word_ngrams(text: Column | str) -> Column:
+def ngrams_of(tokens: Column | str) -> Column:
     """Unigrams followed by space-joined bigrams of adjacent tokens."""
-    tokens = word_tokens(text)
-    bigrams = F.zip_with(
-        F.slice(tokens, 1, F.greatest(F.size(tokens) - 1, F.lit(0))),
-        F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
-        lambda a, b: F.concat(a, F.lit(" "), b),
-    )
-    return F.when(F.size(tokens) > 1, F.concat(tokens, bigrams)).otherwise(tokens)
+    t = F.col(tokens) if isinstance(tokens, str) else tokens
+    pairs = F.greatest(F.size(t) - 1, F.lit(0))
+    bigrams = F.zip_with(F.slice(t, 1, pairs), F.slice(t, 2, pairs), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.when(F.size(t) > 1, F.concat(t, bigrams)).otherwise(t)
+
+
+def word_ngrams(text: Column | str) -> Column:
+    """Unigrams followed by space-joined bigrams of the text's word tokens."""
+    return ngrams_of(word_tokens(text))
 
 
 def term_counts(reviews: DataFrame, key: str = "review_id", text: str = "text") -> DataFrame:
@@ -37,12 +40,14 @@ def term_counts(reviews: DataFrame, key: str = "review_id", text: str = "text")
 
     Rows are hash-partitioned by review once; the per-review count and any
     later per-review window then reuse that partitioning instead of
-    shuffling exploded terms.
+    shuffling exploded terms.  Tokens are computed once per row in a
+    projection, before the generator that explodes the terms.
     """
     return (
         reviews.select(key, text)
         .repartition(key)
-        .select(key, F.explode(word_ngrams(text)).alias("term"))
+        .select(key, word_tokens(text).alias("_tokens"))
+        .select(key, F.explode(ngrams_of("_tokens")).alias("term"))
         .groupBy(key, "term")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -60,7 +65,8 @@ def fit_vocabulary(counts: DataFrame, size: int = 50000, min_df: int = 1) -> Dat
     )
     if min_df > 1:
         totals = totals.where(F.col("doc_freq") >= min_df)
-    kept = top_terms(totals, size)
+    # the totals feed a small histogram and then the selection: keep them rather than recount
+    kept = top_terms(totals.persist(StorageLevel.MEMORY_AND_DISK), size)
     w = Window.orderBy("term")
     return kept.select(
         "term",

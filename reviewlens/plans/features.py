@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features as feat
@@ -21,9 +22,10 @@ def ngram_vocabulary(spark: SparkSession, data_dir: str, size: int = 50000) -> D
 def review_tfidf(spark: SparkSession, data_dir: str, size: int = 50000) -> DataFrame:
     """Long-form TF-IDF weights of every clean review over the fitted vocabulary.
 
-    Term counts are materialised once and feed both the vocabulary and the weights.
+    The clean corpus is written once; its term counts are kept in memory
+    (spilling to disk) and feed both the vocabulary and the weights.
     """
     clean = materialize(spark, clean_corpus(spark, data_dir), data_dir, "clean_for_features")
-    counts = materialize(spark, feat.term_counts(clean), data_dir, "term_counts")
+    counts = feat.term_counts(clean).persist(StorageLevel.MEMORY_AND_DISK)
     vocabulary = feat.fit_vocabulary(counts, size)
     return feat.tfidf_long(counts, vocabulary, clean.count())
