@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+from pyspark.sql import functions as F
 import pytest
 
 from reviewlens.plans import ingest, oracles, registry, reports
@@ -79,3 +80,45 @@ def test_truth_example_scores(spark):
     assert overall_scores(df, "t", "p").first()["macro_f1"] == pytest.approx(0.357143, abs=1e-6)
     empty = overall_scores(df.limit(0), "t", "p").first()
     assert empty["labelled"] == 0 and empty["macro_f1"] is None and empty["accuracy"] is None
+
+
+def test_product_summary_matches_single_process_rules(spark, data_root):
+    import json
+
+    import brute
+    from reviewlens.plans import products
+
+    path = f"{data_root}/sf0.01"
+    lines = duckdb.connect().execute(f"SELECT line_id, line FROM '{path}/review_lines.parquet'").fetchall()
+    clean, _ = brute.classify([(a, b) for a, b in lines if b is not None])
+    by_line = dict(lines)
+    want = {}
+    for rid, (_, rating, sentiment, _, _) in clean.items():
+        doc = json.loads(by_line[rid])
+        asin = doc.get("asin") if isinstance(doc.get("asin"), str) else None
+        w = want.setdefault(asin, {"n": 0, "sum": 0, "positive": 0, "neutral": 0, "negative": 0})
+        w["n"] += 1
+        w["sum"] += rating
+        w[sentiment] += 1
+    got = {r.asin: r for r in products.product_sentiment_summary(spark, path).collect()}
+    assert got.keys() == want.keys()
+    for asin, w in want.items():
+        r = got[asin]
+        assert (r.reviews, r.positive, r.neutral, r.negative) == (w["n"], w["positive"], w["neutral"], w["negative"])
+        assert r.mean_rating == pytest.approx(w["sum"] / w["n"])
+
+
+def test_aspect_sentiment_daily_totals(spark, data_root):
+    from reviewlens.plans import products
+
+    path = f"{data_root}/sf0.01"
+    daily = products.aspect_sentiment_daily(spark, path)
+    total = daily.agg(*[F.sum(c) for c in ("positive", "neutral", "negative")]).first()
+    want = _duck(
+        path,
+        "SELECT count(*) FILTER (WHERE predicted='positive'), count(*) FILTER (WHERE predicted='neutral'), "
+        "count(*) FILTER (WHERE predicted='negative') FROM prediction_log "
+        "WHERE aspect IN ('price','quality','delivery','service','general')",
+    )[0]
+    assert tuple(total) == want
+    assert daily.count() == 5 * daily.select("log_date").distinct().count()
