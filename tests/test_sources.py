@@ -69,3 +69,16 @@ def test_subword_predictor_matches_mllib(spark):
     predict = neural.subword_mlp_predictor(list(mlp.getLayers()), mlp.weights.toArray(), len(vocab))()
     got = predict(np.array([r.input_ids for r in rows]), np.array([r.attention_mask for r in rows]))
     assert np.allclose(got, np.array(want), atol=1e-9)
+
+
+def test_prediction_event_round_trip(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.functions.scoring import prediction_event_json
+
+    df = spark.createDataFrame([("positive", 0.95123, 18.64)], "label STRING, conf DOUBLE, ms DOUBLE")
+    event = df.select(prediction_event_json(F.col("label"), F.col("conf"), F.col("ms")).alias("m")).first()["m"]
+    line = '{"time":"2026-10-01 00:00:00,000","level":"INFO","msg":"' + event + '"}'
+    logs = spark.createDataFrame([("h/app.log", 1, line)], "log_file STRING, line_no BIGINT, line STRING")
+    parsed = service_log_events(logs).first()
+    assert (parsed.event, parsed.label, parsed.confidence, parsed.latency_ms) == ("predict", "positive", 0.951, 18.6)
