@@ -1,6 +1,6 @@
 """Index of the reference SQL that states what a query returns, by query name."""
 
-from . import ingest, registry, reports
+from . import ingest, products, registry, reports
 
 ORACLES = {
     "review_ingest": ingest.CLEAN_REVIEWS_SQL,
@@ -34,4 +34,6 @@ ORACLES = {
     "stage_row_counts": ingest.STAGE_ROW_COUNTS_SQL,
     "request_length_drift": reports.REQUEST_LENGTH_DRIFT_SQL,
     "daily_length_drift": reports.DAILY_LENGTH_DRIFT_SQL,
+    "aspect_sentiment_daily": products.ASPECT_SENTIMENT_DAILY_SQL,
+    "product_sentiment_summary": products.PRODUCT_SENTIMENT_SUMMARY_SQL,
 }

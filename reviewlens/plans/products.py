@@ -11,6 +11,7 @@ from ..operators.cleaning import clean_reviews
 from ..session import ensure_utc
 from ..sources.tables import read_table
 from .common import materialize, review_documents
+from .ingest import CLEAN_REVIEWS_SQL
 
 
 def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +51,38 @@ def aspect_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
         for a in DASHBOARD_ASPECTS
     ]
     return counts.select("log_date", F.inline(F.array(*rows)))
+
+
+# Reference SQL (DuckDB dialect, one view per table).
+
+ASPECT_SENTIMENT_DAILY_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS log_date, aspect, predicted FROM prediction_log),
+days AS (SELECT DISTINCT log_date FROM d),
+a(aspect) AS (VALUES ('price'), ('quality'), ('delivery'), ('service'), ('general'))
+SELECT days.log_date, a.aspect,
+       count(d.predicted) FILTER (WHERE d.predicted = 'positive') AS positive,
+       count(d.predicted) FILTER (WHERE d.predicted = 'neutral') AS neutral,
+       count(d.predicted) FILTER (WHERE d.predicted = 'negative') AS negative
+FROM days CROSS JOIN a LEFT JOIN d ON d.log_date = days.log_date AND d.aspect = a.aspect
+GROUP BY days.log_date, a.aspect
+"""
+
+PRODUCT_SENTIMENT_SUMMARY_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + """),
+meta AS (
+  SELECT line_id,
+         CASE WHEN json_type(line::JSON, '$.asin') = 'VARCHAR' THEN json_extract_string(line::JSON, '$.asin') END AS asin,
+         CASE WHEN json_type(line::JSON, '$.verified') = 'BOOLEAN' THEN json_extract(line::JSON, '$.verified')::BOOLEAN END
+           AS verified
+  FROM review_lines WHERE line_id IN (SELECT review_id FROM clean))
+SELECT m.asin, count(*) AS reviews, avg(c.overall) AS mean_rating,
+       count(*) FILTER (WHERE c.sentiment = 'positive') AS positive,
+       count(*) FILTER (WHERE c.sentiment = 'neutral') AS neutral,
+       count(*) FILTER (WHERE c.sentiment = 'negative') AS negative,
+       count(*) FILTER (WHERE m.verified)::DOUBLE / nullif(count(m.verified), 0) AS verified_share
+FROM clean c JOIN meta m ON m.line_id = c.review_id
+GROUP BY m.asin
+"""
+)

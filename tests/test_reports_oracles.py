@@ -6,7 +6,7 @@ import duckdb
 from pyspark.sql import functions as F
 import pytest
 
-from reviewlens.plans import ingest, oracles, registry, reports
+from reviewlens.plans import ingest, oracles, products, registry, reports
 from reviewlens.streaming import jobs as streams
 
 TABLES = ("review_lines", "prediction_log", "http_access", "model_versions", "run_metrics", "score_requests", "service_log")
@@ -43,6 +43,8 @@ QUERIES = {
     "stage_row_counts": ingest.stage_row_counts,
     "request_length_drift": reports.request_length_drift,
     "daily_length_drift": reports.daily_length_drift,
+    "aspect_sentiment_daily": products.aspect_sentiment_daily,
+    "product_sentiment_summary": products.product_sentiment_summary,
 }
 
 
