@@ -6,7 +6,8 @@ an object.  Spark's JSON parsers stop after the first complete value and
 ignore what follows, so a line is parsed twice, wrapped as ``[line]`` and as
 ``{"k": line}``: trailing content after the first value can close at most one
 of those wrappers, so both parse to a single value only when nothing follows.
-Everything stays in native variant expressions; no Python runs per row.
+Lines without a "]" need only the first parse.  Everything stays in native
+variant expressions; no Python runs per row.
 """
 
 from __future__ import annotations
@@ -42,11 +43,14 @@ def _string_field(v: Column) -> Column:
 
 
 def _json_status(line: Column, as_array: Column, as_member: Column) -> Column:
+    # Without a "]" in the line nothing after the first value can close "[line]",
+    # so the second parse is only consulted (and only made) for lines holding one.
+    closed = as_member.isNotNull() | ~line.contains("]")
     single = (
         as_array.isNotNull()
         & F.variant_get(as_array, "$[0]", "variant").isNotNull()
         & F.variant_get(as_array, "$[1]", "variant").isNull()
-        & as_member.isNotNull()
+        & closed
     )
     # a single valid JSON value is an object exactly when it opens with a brace
     return (
@@ -57,7 +61,7 @@ def _json_status(line: Column, as_array: Column, as_member: Column) -> Column:
 
 
 def _wrapped_parses(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
-    """Parse each line once, inside a one-row generator.
+    """Parse each line once (twice when it holds a "]"), inside a one-row generator.
 
     Filters on anything derived from the parse stop at the generator, so
     Catalyst never copies the parse into a pushed-down predicate.
@@ -65,7 +69,9 @@ def _wrapped_parses(df: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     line = F.col(line_col)
     parses = F.struct(
         F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).alias("_as_array"),
-        F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}"))).alias("_as_member"),
+        F.when(line.contains("]"), F.try_parse_json(F.concat(F.lit('{"k":'), line, F.lit("}")))).alias(
+            "_as_member"
+        ),
     )
     return df.select(*keep, line_col, F.inline(F.array(parses)))
 

@@ -17,15 +17,19 @@ KNOWN_HANDLERS = ("/predict", "/reviews", "/health", "/ready", "/pipeline-status
 
 
 def _json_object(text):
-    """The text as a variant when it is exactly one JSON object, else null."""
+    """The text as a variant when it is exactly one JSON object, else null.
+
+    Parsed wrapped as ``[text]``, and also as ``{"k": text}`` when it holds a
+    "]": trailing content after the first value can close at most one of them.
+    """
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    as_member = F.when(text.contains("]"), F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))))
     first = F.variant_get(as_array, "$[0]", "variant")
     ok = (
         first.isNotNull()
         & F.variant_get(as_array, "$[1]", "variant").isNull()
-        & as_member.isNotNull()
-        & F.startswith(F.schema_of_variant(first), F.lit("OBJECT"))
+        & (as_member.isNotNull() | ~text.contains("]"))
+        & text.rlike(r"^[ \t\n\r]*\{")
     )
     return F.when(ok, first)
 
