@@ -54,3 +54,17 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture
+def isolated_dir(tmp_path):
+    """A private input folder (links to the tables of ``source``), so the job outputs it keys are fresh."""
+
+    def make(source: str) -> str:
+        target = tmp_path / "tables"
+        target.mkdir(exist_ok=True)
+        for entry in Path(source).iterdir():
+            (target / entry.name).symlink_to(entry)
+        return str(target)
+
+    return make

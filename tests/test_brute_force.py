@@ -114,9 +114,10 @@ def test_log_by_date_round_trip_is_idempotent(spark, sf0001):
     ).count()
 
 
-def test_saved_model_scores_as_trained(spark, sf0001):
-    trained = sorted(map(tuple, models.train_linear_classifier(spark, sf0001, vocab_size=500).collect()))
-    evaluated = sorted(map(tuple, models.evaluate_saved_model(spark, sf0001).collect()))
+def test_saved_model_scores_as_trained(spark, sf0001, isolated_dir):
+    data = isolated_dir(sf0001)
+    trained = sorted(map(tuple, models.train_linear_classifier(spark, data, vocab_size=500).collect()))
+    evaluated = sorted(map(tuple, models.evaluate_saved_model(spark, data).collect()))
     assert trained == evaluated
 
 
