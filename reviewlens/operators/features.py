@@ -65,8 +65,12 @@ def fit_vocabulary(counts: DataFrame, size: int = 50000, min_df: int = 1) -> Dat
     )
     if min_df > 1:
         totals = totals.where(F.col("doc_freq") >= min_df)
-    # the totals feed a small histogram and then the selection: keep them rather than recount
-    kept = top_terms(totals.persist(StorageLevel.MEMORY_AND_DISK), size)
+    # the totals feed a small histogram and then the selection: keep them rather than recount,
+    # and release them once the (at most ``size`` rows) vocabulary itself is kept
+    totals = totals.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = top_terms(totals, size).persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    totals.unpersist()
     w = Window.orderBy("term")
     return kept.select(
         "term",

@@ -124,3 +124,15 @@ def test_aspect_sentiment_daily_totals(spark, data_root):
     )[0]
     assert tuple(total) == want
     assert daily.count() == 5 * daily.select("log_date").distinct().count()
+
+
+def test_full_ranking_matches_window(spark, sf001):
+    from pyspark.sql.window import Window
+
+    from reviewlens.operators import logs
+
+    log = spark.read.parquet(f"{sf001}/prediction_log.parquet")
+    got = {r.id: r["rank"] for r in logs.ranked_in_order(log, logs.newest_first(), partitions=5).collect()}
+    want = {r.id: r.rk for r in log.select("id", F.row_number().over(Window.orderBy(*logs.newest_first())).alias("rk")).collect()}
+    assert got == want
+    assert reports.recent_predictions(spark, sf001, limit=-1).count() == log.count()
