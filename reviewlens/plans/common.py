@@ -8,7 +8,7 @@ from ..operators.cleaning import clean_reviews
 from ..session import work_path
 from ..sources.files import write_table
 from ..sources.review_json import parse_review_documents
-from ..sources.tables import read_table, spread
+from ..sources.tables import read_table, spread, table_path
 
 
 def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,11 +17,20 @@ def review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_review_documents(lines)
 
 
-def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean review table derived from the raw lines (lazy; nothing is written)."""
     return clean_reviews(review_documents(spark, data_dir))
 
 
+def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean review table: the one stored by the ingest job when it is newer than the raw lines,
+    else derived from the raw lines.  Both give the same rows; the stored one skips parsing."""
+    stored = work_path(spark, data_dir, "clean_reviews")
+    if is_fresh(spark, stored, [table_path(data_dir, "review_lines")]):
+        return spark.read.parquet(stored).select("review_id", "overall", "sentiment", "aspect", "text")
+    return derive_clean_corpus(spark, data_dir)
+
+
 def materialize(spark: SparkSession, df: DataFrame, data_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back, cutting its lineage.
 
@@ -38,3 +47,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _latest_change(spark: SparkSession, path: str) -> int | None:
+    """Latest modification time (ms) of a file, or of any file under a folder; None when absent."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    status = fs.getFileStatus(hpath)
+    if not status.isDirectory():
+        return status.getModificationTime()
+    latest = status.getModificationTime()
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        latest = max(latest, files.next().getModificationTime())
+    return latest
+
+
+def is_fresh(spark: SparkSession, output: str, inputs: list[str]) -> bool:
+    """Whether ``output`` was completely written after every input last changed."""
+    done = _latest_change(spark, output + "/_SUCCESS")
+    if done is None:
+        return False
+    changes = [_latest_change(spark, p) for p in inputs]
+    return all(c is not None and c <= done for c in changes)

@@ -23,8 +23,8 @@ from ..sources.files import (
     write_table,
 )
 from ..sources.review_json import RECORD_COLUMNS
-from ..sources.tables import read_table
-from .common import clean_corpus, materialize, path_exists, review_documents
+from ..sources.tables import read_table, table_path
+from .common import clean_corpus, derive_clean_corpus, is_fresh, materialize, review_documents
 
 CLEAN_COLUMNS = ["review_id", "overall", "sentiment", "aspect", "text"]
 
@@ -36,8 +36,8 @@ def parse_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the clean review table, replace the stored one, log row counts and store the profile."""
-    clean = clean_corpus(spark, data_dir)
+    """Build the clean review table from the raw lines, replace the stored one, log row counts and store the profile."""
+    clean = derive_clean_corpus(spark, data_dir)
     path = work_path(spark, data_dir, "clean_reviews")
     write_table(clean.select(*CLEAN_COLUMNS), path)
     stored = spark.read.parquet(path)
@@ -90,7 +90,7 @@ def corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored corpus profile, built first when it has not been stored yet."""
     path = work_path(spark, data_dir, "corpus_profile")
-    if path_exists(spark, path + "/_SUCCESS"):
+    if is_fresh(spark, path, [table_path(data_dir, "review_lines")]):
         return read_profile(spark, path)
     return corpus_profile(spark, data_dir)
 
@@ -142,7 +142,7 @@ def training_split(
 def stored_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training split, built first when missing."""
     path = work_path(spark, data_dir, "training_split")
-    if path_exists(spark, path + "/_SUCCESS"):
+    if is_fresh(spark, path, [table_path(data_dir, "review_lines")]):
         return spark.read.parquet(path).select("review_id", "text", "sentiment", "split")
     return training_split(spark, data_dir)
 

@@ -159,3 +159,22 @@ def test_csv_round_trip_of_awkward_text(spark, scratch):
     write_reviews_csv(df, scratch + "/csv")
     back = read_reviews_csv(spark, scratch + "/csv").select(*df.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_stored_clean_table_is_reused_only_while_fresh(spark, sf0001, tmp_path):
+    import os
+    import shutil
+    import time
+
+    from reviewlens.plans.common import clean_corpus
+
+    data = tmp_path / "tables"
+    data.mkdir()
+    shutil.copy(f"{sf0001}/review_lines.parquet", data / "review_lines.parquet")
+    ingest.review_ingest(spark, str(data))
+    plan = clean_corpus(spark, str(data))._jdf.queryExecution().analyzed().toString()
+    assert "clean_reviews" in plan
+    later = time.time() + 60
+    os.utime(data / "review_lines.parquet", (later, later))
+    plan = clean_corpus(spark, str(data))._jdf.queryExecution().analyzed().toString()
+    assert "clean_reviews" not in plan and "review_lines" in plan
