@@ -172,9 +172,9 @@ def test_stored_clean_table_is_reused_only_while_fresh(spark, sf0001, tmp_path):
     data.mkdir()
     shutil.copy(f"{sf0001}/review_lines.parquet", data / "review_lines.parquet")
     ingest.review_ingest(spark, str(data))
-    plan = clean_corpus(spark, str(data))._jdf.queryExecution().analyzed().toString()
-    assert "clean_reviews" in plan
+    files = clean_corpus(spark, str(data)).inputFiles()
+    assert files and all("clean_reviews" in f for f in files)
     later = time.time() + 60
     os.utime(data / "review_lines.parquet", (later, later))
-    plan = clean_corpus(spark, str(data))._jdf.queryExecution().analyzed().toString()
-    assert "clean_reviews" not in plan and "review_lines" in plan
+    files = clean_corpus(spark, str(data)).inputFiles()
+    assert files and all("review_lines" in f for f in files)
