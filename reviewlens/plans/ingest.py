@@ -251,3 +251,79 @@ SELECT * FROM (VALUES ('raw_lines', (SELECT raw_lines FROM n)), ('records', (SEL
 )
 
 CLEAN_MEAN_LENGTH_SQL = "SELECT avg(length(text)) AS mean FROM (" + CLEAN_REVIEWS_SQL + ")"
+
+# Lines with their ingest status, the building block of the reject and duplicate reports.
+_LINE_STATUS_SQL = """
+SELECT line_id, line, true AS valid, json_type(line) = 'OBJECT' AS is_obj,
+       json_type(line, '$.reviewText') AS text_type, json_extract_string(line, '$.reviewText') AS review_text,
+       json_type(line, '$.overall') AS rating_type, json_extract_string(line, '$.overall') AS rating_text
+FROM review_lines WHERE json_valid(line)
+UNION ALL
+SELECT line_id, line, false, NULL, NULL, NULL, NULL, NULL FROM review_lines WHERE NOT json_valid(line)
+"""
+
+_CANDIDATES_SQL = (
+    "WITH s AS ("
+    + _LINE_STATUS_SQL
+    + r""")
+SELECT line_id, review_text,
+       CASE WHEN rating_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(rating_text AS DOUBLE)
+            WHEN rating_type = 'VARCHAR' AND regexp_full_match(rating_text, '^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$')
+              THEN TRY_CAST(trim(rating_text) AS DOUBLE) END AS overall
+FROM s
+WHERE is_obj AND text_type = 'VARCHAR' AND rating_type IS NOT NULL AND rating_type <> 'NULL' AND length(review_text) > 20
+"""
+)
+
+CONFLICTING_DUPLICATES_SQL = (
+    "WITH c AS ("
+    + _CANDIDATES_SQL
+    + """)
+SELECT review_text, count(*) AS copies, min(line_id) AS first_line_id, arg_min(overall, line_id) AS winning_overall,
+       count(DISTINCT overall) AS distinct_ratings, count(DISTINCT overall) > 1 AS conflicting
+FROM c GROUP BY review_text HAVING count(*) > 1
+"""
+)
+
+REJECT_REVIEW_LINES_SQL = (
+    "WITH s AS ("
+    + _LINE_STATUS_SQL
+    + "), c AS ("
+    + _CANDIDATES_SQL
+    + """),
+w AS (SELECT review_text, min(line_id) AS line_id, arg_min(overall, line_id) AS overall FROM c GROUP BY review_text)
+SELECT line_id, CASE WHEN NOT valid THEN 'not_json'
+                     WHEN NOT is_obj THEN 'not_object'
+                     WHEN text_type IS DISTINCT FROM 'VARCHAR' THEN 'no_text'
+                     WHEN rating_type IS NULL OR rating_type = 'NULL' THEN 'no_rating'
+                     ELSE 'too_short' END AS reason
+FROM s WHERE line_id NOT IN (SELECT line_id FROM c)
+UNION ALL
+SELECT line_id, 'duplicate' FROM c WHERE line_id NOT IN (SELECT line_id FROM w)
+UNION ALL
+SELECT line_id, 'bad_rating' FROM w WHERE overall IS NULL OR isnan(overall) OR abs(overall) >= 2147483648
+"""
+)
+
+_TERMS_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + r"""),
+t AS (SELECT review_id, regexp_extract_all(lower(text), '[\pL\pN_]{2,}') AS tok FROM clean),
+g AS (SELECT review_id, list_concat(tok, list_transform(range(1, len(tok)), lambda i: tok[i] || ' ' || tok[i + 1])) AS terms
+      FROM t)
+SELECT review_id, unnest(terms) AS term FROM g
+"""
+)
+
+REVIEW_TERM_COUNTS_SQL = "SELECT review_id, term, count(*) AS count FROM (" + _TERMS_SQL + ") GROUP BY review_id, term"
+
+NGRAM_VOCABULARY_SQL = (
+    "WITH c AS ("
+    + REVIEW_TERM_COUNTS_SQL
+    + """),
+tot AS (SELECT term, sum(count) AS total_count, count(*) AS doc_freq FROM c GROUP BY term),
+kept AS (SELECT * FROM tot ORDER BY total_count DESC, term ASC LIMIT 50000)
+SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index, total_count, doc_freq FROM kept
+"""
+)

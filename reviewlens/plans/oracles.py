@@ -36,4 +36,14 @@ ORACLES = {
     "daily_length_drift": reports.DAILY_LENGTH_DRIFT_SQL,
     "aspect_sentiment_daily": products.ASPECT_SENTIMENT_DAILY_SQL,
     "product_sentiment_summary": products.PRODUCT_SENTIMENT_SUMMARY_SQL,
+    "conflicting_duplicates": ingest.CONFLICTING_DUPLICATES_SQL,
+    "reject_review_lines": ingest.REJECT_REVIEW_LINES_SQL,
+    "review_term_counts": ingest.REVIEW_TERM_COUNTS_SQL,
+    "ngram_vocabulary": ingest.NGRAM_VOCABULARY_SQL,
+    "daily_labelled_accuracy": reports.DAILY_LABELLED_ACCURACY_SQL,
+    "monitor_series": reports.MONITOR_SERIES_SQL,
+    "stream_monitor_totals": reports.STREAM_MONITOR_TOTALS_SQL,
+    "stream_http_status_counts": reports.STREAM_HTTP_STATUS_COUNTS_SQL,
+    "stream_drift_gauge": reports.STREAM_DRIFT_GAUGE_SQL,
+    "write_prediction_log_by_date": reports.WRITE_PREDICTION_LOG_BY_DATE_SQL,
 }

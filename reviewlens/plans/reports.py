@@ -381,3 +381,61 @@ SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS log_date, count(*) AS rows,
 FROM prediction_log, m GROUP BY 1
 """
 )
+
+DAILY_LABELLED_ACCURACY_SQL = """
+WITH l AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS log_date, ground_truth AS t, predicted AS p
+           FROM prediction_log WHERE ground_truth IS NOT NULL),
+labels AS (SELECT log_date, t AS label FROM l UNION SELECT log_date, p FROM l),
+s AS (
+  SELECT b.log_date, b.label,
+         count(*) FILTER (WHERE l.t = b.label AND l.p = b.label)::DOUBLE AS tp,
+         count(*) FILTER (WHERE l.p = b.label)::DOUBLE AS pred_rows,
+         count(*) FILTER (WHERE l.t = b.label)::DOUBLE AS support
+  FROM labels b JOIN l ON l.log_date = b.log_date GROUP BY b.log_date, b.label),
+f AS (
+  SELECT log_date,
+         CASE WHEN pred_rows > 0 THEN tp / pred_rows ELSE 0 END AS pr,
+         CASE WHEN support > 0 THEN tp / support ELSE 0 END AS rc
+  FROM s)
+SELECT a.log_date, a.labelled, a.accuracy, m.macro_f1
+FROM (SELECT log_date, count(*) AS labelled, count(*) FILTER (WHERE t = p)::DOUBLE / count(*) AS accuracy
+      FROM l GROUP BY log_date) a
+JOIN (SELECT log_date, avg(CASE WHEN pr + rc > 0 THEN 2 * pr * rc / (pr + rc) ELSE 0 END) AS macro_f1
+      FROM f GROUP BY log_date) m ON a.log_date = m.log_date
+"""
+
+MONITOR_SERIES_SQL = """
+SELECT time_bucket(INTERVAL 15 SECOND, timezone('UTC', "timestamp")) AS window_start,
+       time_bucket(INTERVAL 15 SECOND, timezone('UTC', "timestamp")) + INTERVAL 15 SECOND AS window_end,
+       count(*) AS predictions, count(*) FILTER (WHERE confidence < 0.6) AS low_confidence,
+       sum(confidence) AS confidence_sum
+FROM prediction_log GROUP BY 1, 2
+"""
+
+STREAM_MONITOR_TOTALS_SQL = """
+SELECT predicted, aspect, count(*) AS predictions, count(*) FILTER (WHERE confidence < 0.6) AS low_confidence,
+       sum(confidence) AS confidence_sum
+FROM prediction_log GROUP BY predicted, aspect
+"""
+
+STREAM_HTTP_STATUS_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 MINUTE, timezone('UTC', ts)) AS window_start,
+       substr(CAST(status AS VARCHAR), 1, 1) || 'xx' AS status_class,
+       count(*) AS requests, sum(duration_s) AS duration_sum
+FROM http_access GROUP BY 1, 2
+"""
+
+STREAM_DRIFT_GAUGE_SQL = (
+    "WITH m AS ("
+    + CLEAN_MEAN_LENGTH_SQL
+    + """)
+SELECT id, "timestamp", round(abs(text_length - m.mean) / m.mean, 4) AS drift
+FROM (SELECT * FROM prediction_log ORDER BY "timestamp" DESC, id DESC LIMIT 1), m
+"""
+)
+
+WRITE_PREDICTION_LOG_BY_DATE_SQL = """
+SELECT id, review_text, predicted, confidence, aspect, ground_truth, "timestamp", text_length,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS log_date
+FROM prediction_log
+"""

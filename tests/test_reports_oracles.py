@@ -6,7 +6,7 @@ import duckdb
 from pyspark.sql import functions as F
 import pytest
 
-from reviewlens.plans import ingest, oracles, products, registry, reports
+from reviewlens.plans import features, ingest, oracles, products, registry, reports
 from reviewlens.streaming import jobs as streams
 
 TABLES = ("review_lines", "prediction_log", "http_access", "model_versions", "run_metrics", "score_requests", "service_log")
@@ -45,6 +45,16 @@ QUERIES = {
     "daily_length_drift": reports.daily_length_drift,
     "aspect_sentiment_daily": products.aspect_sentiment_daily,
     "product_sentiment_summary": products.product_sentiment_summary,
+    "conflicting_duplicates": ingest.conflicting_duplicates,
+    "reject_review_lines": ingest.reject_review_lines,
+    "review_term_counts": features.review_term_counts,
+    "ngram_vocabulary": features.ngram_vocabulary,
+    "daily_labelled_accuracy": reports.daily_labelled_accuracy,
+    "monitor_series": streams.monitor_series,
+    "stream_monitor_totals": streams.stream_monitor_totals,
+    "stream_http_status_counts": streams.stream_http_status_counts,
+    "stream_drift_gauge": streams.stream_drift_gauge,
+    "write_prediction_log_by_date": reports.write_prediction_log_by_date,
 }
 
 
