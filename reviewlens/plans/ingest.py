@@ -327,3 +327,44 @@ kept AS (SELECT * FROM tot ORDER BY total_count DESC, term ASC LIMIT 50000)
 SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index, total_count, doc_freq FROM kept
 """
 )
+
+PARSE_REVIEW_LINES_SQL = r"""
+WITH v AS (SELECT line_id, line FROM review_lines WHERE json_valid(line)),
+o AS (SELECT line_id, line FROM v WHERE json_type(line) = 'OBJECT'),
+f AS (
+  SELECT line_id,
+         CASE WHEN json_type(line, '$.reviewText') = 'VARCHAR' THEN json_extract_string(line, '$.reviewText') END AS review_text,
+         json_type(line, '$.overall') AS rating_type, json_extract_string(line, '$.overall') AS rating_text,
+         CASE WHEN json_type(line, '$.summary') = 'VARCHAR' THEN json_extract_string(line, '$.summary') END AS summary,
+         CASE WHEN json_type(line, '$.reviewerID') = 'VARCHAR' THEN json_extract_string(line, '$.reviewerID') END AS reviewer_id,
+         CASE WHEN json_type(line, '$.reviewerName') = 'VARCHAR' THEN json_extract_string(line, '$.reviewerName') END AS reviewer_name,
+         CASE WHEN json_type(line, '$.asin') = 'VARCHAR' THEN json_extract_string(line, '$.asin') END AS asin,
+         CASE WHEN json_type(line, '$.verified') = 'BOOLEAN' THEN json_extract_string(line, '$.verified') = 'true' END AS verified,
+         CASE WHEN json_type(line, '$.vote') = 'VARCHAR' THEN json_extract_string(line, '$.vote') END AS vote_text,
+         CASE WHEN json_type(line, '$.unixReviewTime') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(json_extract_string(line, '$.unixReviewTime') AS DOUBLE) END AS review_seconds
+  FROM o)
+SELECT line_id, review_text,
+       CASE WHEN rating_type IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN TRY_CAST(rating_text AS DOUBLE)
+            WHEN rating_type = 'VARCHAR' AND regexp_full_match(rating_text, '^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$')
+              THEN TRY_CAST(trim(rating_text) AS DOUBLE) END AS overall,
+       summary, reviewer_id, reviewer_name, asin, verified,
+       CASE WHEN regexp_full_match(vote_text, '[0-9]+|[0-9]{1,3}(,[0-9]{3})+') THEN CAST(replace(vote_text, ',', '') AS BIGINT) END
+         AS vote,
+       CAST(to_timestamp(review_seconds) AS TIMESTAMP) AS review_time
+FROM f
+"""
+
+REVIEW_TFIDF_SQL = (
+    "WITH c AS ("
+    + REVIEW_TERM_COUNTS_SQL
+    + "), v AS ("
+    + NGRAM_VOCABULARY_SQL
+    + "), n AS (SELECT count(*) AS n FROM ("
+    + CLEAN_REVIEWS_SQL
+    + """)),
+r AS (SELECT c.review_id, c.term, c.count * (ln((1 + n.n) / (1 + v.doc_freq)) + 1) AS raw
+      FROM c JOIN v ON c.term = v.term CROSS JOIN n)
+SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS weight FROM r
+"""
+)

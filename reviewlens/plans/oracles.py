@@ -46,4 +46,6 @@ ORACLES = {
     "stream_http_status_counts": reports.STREAM_HTTP_STATUS_COUNTS_SQL,
     "stream_drift_gauge": reports.STREAM_DRIFT_GAUGE_SQL,
     "write_prediction_log_by_date": reports.WRITE_PREDICTION_LOG_BY_DATE_SQL,
+    "parse_review_lines": ingest.PARSE_REVIEW_LINES_SQL,
+    "review_tfidf": ingest.REVIEW_TFIDF_SQL,
 }
