@@ -48,4 +48,5 @@ ORACLES = {
     "write_prediction_log_by_date": reports.WRITE_PREDICTION_LOG_BY_DATE_SQL,
     "parse_review_lines": ingest.PARSE_REVIEW_LINES_SQL,
     "review_tfidf": ingest.REVIEW_TFIDF_SQL,
+    "recent_preview": reports.RECENT_PREVIEW_SQL,
 }

@@ -439,3 +439,11 @@ SELECT id, review_text, predicted, confidence, aspect, ground_truth, "timestamp"
        CAST(timezone('UTC', "timestamp") AS DATE) AS log_date
 FROM prediction_log
 """
+
+RECENT_PREVIEW_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY "timestamp" DESC, id DESC) AS INTEGER) AS rank,
+       id, substr(review_text, 1, 60) || '...' AS preview, predicted AS label,
+       printf('%.1f%%', confidence * 100) AS percent, aspect,
+       strftime(timezone('UTC', "timestamp"), '%H:%M:%S') AS time_of_day
+FROM prediction_log ORDER BY "timestamp" DESC, id DESC LIMIT 20
+"""
