@@ -368,3 +368,19 @@ r AS (SELECT c.review_id, c.term, c.count * (ln((1 + n.n) / (1 + v.doc_freq)) +
 SELECT review_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY review_id)) AS weight FROM r
 """
 )
+
+CORPUS_PROFILE_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + """),
+n AS (SELECT count(*) AS n FROM clean),
+s AS (SELECT sentiment AS k, count(*) / (SELECT n FROM n) AS v FROM clean GROUP BY sentiment),
+a AS (SELECT aspect AS k, count(*) / (SELECT n FROM n) AS v FROM clean GROUP BY aspect)
+SELECT avg(length(text)) AS text_length_mean, stddev_samp(length(text)) AS text_length_std,
+       quantile_cont(length(text), 0.95) AS text_length_p95,
+       (SELECT map_from_entries(list({'k': k, 'v': v} ORDER BY k)) FROM s) AS sentiment_dist,
+       (SELECT map_from_entries(list({'k': k, 'v': v} ORDER BY k)) FROM a) AS aspect_dist,
+       count(*) AS n_samples
+FROM clean
+"""
+)

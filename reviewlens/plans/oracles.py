@@ -49,4 +49,5 @@ ORACLES = {
     "parse_review_lines": ingest.PARSE_REVIEW_LINES_SQL,
     "review_tfidf": ingest.REVIEW_TFIDF_SQL,
     "recent_preview": reports.RECENT_PREVIEW_SQL,
+    "corpus_profile": ingest.CORPUS_PROFILE_SQL,
 }

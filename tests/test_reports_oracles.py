@@ -58,10 +58,13 @@ QUERIES = {
     "parse_review_lines": ingest.parse_review_lines,
     "review_tfidf": features.review_tfidf,
     "recent_preview": reports.recent_preview,
+    "corpus_profile": ingest.corpus_profile,
 }
 
 
 def _norm(v):
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
