@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.cleaning import clean_reviews
-from ..session import work_path
+from ..session import shared_root, work_path
 from ..sources.files import write_table
 from ..sources.review_json import parse_review_documents
 from ..sources.tables import read_table, spread, table_path
@@ -31,11 +31,22 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_clean_corpus(spark, data_dir)
 
 
+def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the cluster's checkpoint folder and continue from the written copy.
+
+    Later passes read the checkpoint instead of recomputing the plan, a lost
+    executor cannot force a recomputation from the raw input, and every call
+    gets its own folder, so a later call never invalidates an earlier result.
+    """
+    shared_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def materialize(spark: SparkSession, df: DataFrame, data_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back, cutting its lineage.
+    """Replace the named output ``name`` in the shared work folder with ``df`` and read it back.
 
-    Later passes scan the written Parquet instead of recomputing the plan,
-    and a lost executor only loses shuffle files, never the result.
+    Used for outputs a job must keep (and replace on its next run); the
+    returned frame reads the written Parquet.
     """
     path = work_path(spark, data_dir, name)
     write_table(df, path, partition_by)

@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import features as feat
-from .common import clean_corpus, materialize
+from .common import clean_corpus, cut_lineage
 
 
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def review_tfidf(spark: SparkSession, data_dir: str, size: int = 50000) -> DataF
     The clean corpus is written once; its term counts are kept in memory
     (spilling to disk) and feed both the vocabulary and the weights.
     """
-    clean = materialize(spark, clean_corpus(spark, data_dir), data_dir, "clean_for_features")
+    clean = cut_lineage(spark, clean_corpus(spark, data_dir))
     counts = feat.term_counts(clean).persist(StorageLevel.MEMORY_AND_DISK)
     vocabulary = feat.fit_vocabulary(counts, size)
     return feat.tfidf_long(counts, vocabulary, clean.count())

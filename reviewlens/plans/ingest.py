@@ -24,7 +24,7 @@ from ..sources.files import (
 )
 from ..sources.review_json import RECORD_COLUMNS
 from ..sources.tables import read_table, table_path
-from .common import clean_corpus, derive_clean_corpus, is_fresh, materialize, review_documents
+from .common import clean_corpus, cut_lineage, derive_clean_corpus, is_fresh, materialize, review_documents
 
 CLEAN_COLUMNS = ["review_id", "overall", "sentiment", "aspect", "text"]
 
@@ -51,7 +51,7 @@ def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw line that yields no clean review, with the first rule it fails."""
-    docs = materialize(spark, review_documents(spark, data_dir), data_dir, "review_documents")
+    docs = cut_lineage(spark, review_documents(spark, data_dir))
     rejects = cleaning.reject_reasons(docs)
     path = work_path(spark, data_dir, "quarantine", "review_lines")
     write_table(rejects, path)
@@ -102,7 +102,7 @@ def approx_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_clean_reviews(spark: SparkSession, data_dir: str, n: int = 50000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) clean reviews, seeded and uniform, the same under any partitioning."""
-    clean = materialize(spark, clean_corpus(spark, data_dir), data_dir, "clean_for_sample")
+    clean = cut_lineage(spark, clean_corpus(spark, data_dir))
     return sampling.sample_exact(clean, "review_id", n, seed).select(*CLEAN_COLUMNS)
 
 
@@ -120,11 +120,8 @@ def training_split(
     logs the train and test row counts.
     """
     clean = clean_corpus(spark, data_dir)
-    eligible = materialize(
-        spark,
-        clean.where(code_points("text") > min_length).select("review_id", "text", "sentiment"),
-        data_dir,
-        "eligible_reviews",
+    eligible = cut_lineage(
+        spark, clean.where(code_points("text") > min_length).select("review_id", "text", "sentiment")
     )
     sampled = sampling.sample_exact(eligible, "review_id", n, seed)
     split = sampling.stratified_split(sampled, "review_id", "sentiment", test_fraction, seed)
@@ -157,8 +154,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw lines to the train and test sets."""
-    docs = materialize(spark, review_documents(spark, data_dir), data_dir, "review_documents")
-    clean = materialize(spark, cleaning.clean_reviews(docs), data_dir, "clean_for_counts")
+    docs = cut_lineage(spark, review_documents(spark, data_dir))
+    clean = cut_lineage(spark, cleaning.clean_reviews(docs))
     split = training_split(spark, data_dir)
     split_counts = {r[0]: r[1] for r in split.groupBy("split").count().collect()}
     counts = [

@@ -10,7 +10,7 @@ from ..functions.text import DASHBOARD_ASPECTS, SENTIMENTS
 from ..operators.cleaning import clean_reviews
 from ..session import ensure_utc
 from ..sources.tables import read_table
-from .common import materialize, review_documents
+from .common import cut_lineage, review_documents
 from .ingest import CLEAN_REVIEWS_SQL
 
 
@@ -21,7 +21,7 @@ def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     join never skews; the per-product aggregate is combined map-side, so a
     product holding a large share of all reviews stays cheap.
     """
-    docs = materialize(spark, review_documents(spark, data_dir), data_dir, "review_documents")
+    docs = cut_lineage(spark, review_documents(spark, data_dir))
     clean = clean_reviews(docs)
     meta = docs.where(F.col("json_status") == "ok").select(
         F.col("line_id").alias("review_id"), "asin", "verified"

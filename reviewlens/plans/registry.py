@@ -9,7 +9,7 @@ from ..operators import registry as reg
 from ..session import work_path
 from ..sources.files import write_table
 from ..sources.tables import read_table
-from .common import materialize
+from .common import cut_lineage
 
 
 def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     promoted = reg.promote_best(
         read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "run_metrics")
     )
-    staged = materialize(spark, promoted, data_dir, "registry_staging")
+    staged = cut_lineage(spark, promoted)
     write_table(staged.drop("promoted"), work_path(spark, data_dir, "registry", "model_versions"))
     staged.where(F.col("promoted")).select("name", "version", F.current_timestamp().alias("promoted_at")).write.mode(
         "append"
