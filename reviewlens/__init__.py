@@ -14,6 +14,6 @@ Layout:
 * ``streaming``  Structured Streaming versions of the continuous jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.2.1"
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
