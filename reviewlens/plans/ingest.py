@@ -319,7 +319,7 @@ NGRAM_VOCABULARY_SQL = (
     "WITH c AS ("
     + REVIEW_TERM_COUNTS_SQL
     + """),
-tot AS (SELECT term, sum(count) AS total_count, count(*) AS doc_freq FROM c GROUP BY term),
+tot AS (SELECT term, CAST(sum(count) AS BIGINT) AS total_count, count(*) AS doc_freq FROM c GROUP BY term),
 kept AS (SELECT * FROM tot ORDER BY total_count DESC, term ASC LIMIT 50000)
 SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INTEGER) AS term_index, total_count, doc_freq FROM kept
 """
@@ -348,7 +348,7 @@ SELECT line_id, review_text,
        summary, reviewer_id, reviewer_name, asin, verified,
        CASE WHEN regexp_full_match(vote_text, '[0-9]+|[0-9]{1,3}(,[0-9]{3})+') THEN CAST(replace(vote_text, ',', '') AS BIGINT) END
          AS vote,
-       CAST(to_timestamp(review_seconds) AS TIMESTAMP) AS review_time
+       timezone('UTC', to_timestamp(review_seconds)) AS review_time
 FROM f
 """
 

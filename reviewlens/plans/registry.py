@@ -61,13 +61,13 @@ def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) for the registry reports whose answer is unique.
 
 LATEST_MODEL_VERSIONS_SQL = """
-SELECT name, stage, version, run_id, created_at
+SELECT name, stage, version, run_id, timezone('UTC', created_at) AS created_at
 FROM (SELECT *, row_number() OVER (PARTITION BY name, stage ORDER BY version DESC) AS rn FROM model_versions)
 WHERE rn = 1
 """
 
 RUN_METRIC_LATEST_SQL = """
-SELECT run_id, key, value, step, ts
+SELECT run_id, key, value, step, timezone('UTC', ts) AS ts
 FROM (SELECT *, row_number() OVER (PARTITION BY run_id, key ORDER BY step DESC, ts DESC) AS rn FROM run_metrics)
 WHERE rn = 1
 """
@@ -116,7 +116,7 @@ win AS (SELECT name, version FROM (
         WHERE rn = 1)
 SELECT v.name, v.version, v.run_id,
        CASE WHEN w.version IS NOT NULL THEN 'Production' ELSE v.stage END AS stage,
-       v.created_at, v.flavor, w.version IS NOT NULL AS promoted
+       timezone('UTC', v.created_at) AS created_at, v.flavor, w.version IS NOT NULL AS promoted
 FROM model_versions v LEFT JOIN win w ON v.name = w.name AND v.version = w.version
 """
 )

@@ -257,7 +257,7 @@ FROM prediction_log GROUP BY 1, 2
 """
 
 LOW_CONFIDENCE_QUEUE_SQL = """
-SELECT id, review_text, predicted, confidence, aspect, "timestamp"
+SELECT id, review_text, predicted, confidence, aspect, timezone('UTC', "timestamp") AS "timestamp"
 FROM prediction_log WHERE confidence < 0.6
 """
 
@@ -291,7 +291,8 @@ SELECT CASE WHEN split_part(path, '?', 1) IN ('/predict', '/reviews', '/health',
        method,
        substr(CAST(status AS VARCHAR), 1, 1) || 'xx' AS status_class,
        count(*) AS requests, sum(duration_s) AS duration_sum, max(duration_s) AS duration_max,
-       sum(response_bytes) AS response_bytes, coalesce(sum(request_bytes), 0) AS request_bytes
+       CAST(sum(response_bytes) AS BIGINT) AS response_bytes,
+       CAST(coalesce(sum(request_bytes), 0) AS BIGINT) AS request_bytes
 FROM http_access GROUP BY 1, 2, 3
 """
 
@@ -299,7 +300,7 @@ FROM http_access GROUP BY 1, 2, 3
 _WS_CLASS = "[\t\n\x0b\x0c\r \x85\xa0  -     　]"
 
 VALIDATE_REQUESTS_SQL = f"""
-SELECT request_id, received_at, review_text, coalesce(aspect, 'general') AS aspect,
+SELECT request_id, timezone('UTC', received_at) AS received_at, review_text, coalesce(aspect, 'general') AS aspect,
        NOT (review_text IS NULL OR regexp_full_match(review_text, '{_WS_CLASS}*')) AS accepted,
        CASE WHEN review_text IS NULL THEN 'missing_text'
             WHEN regexp_full_match(review_text, '{_WS_CLASS}*') THEN 'blank_text' END AS reject_reason
@@ -429,14 +430,14 @@ STREAM_DRIFT_GAUGE_SQL = (
     "WITH m AS ("
     + CLEAN_MEAN_LENGTH_SQL
     + """)
-SELECT id, "timestamp", round(abs(text_length - m.mean) / m.mean, 4) AS drift
+SELECT id, timezone('UTC', "timestamp") AS "timestamp", round(abs(text_length - m.mean) / m.mean, 4) AS drift
 FROM (SELECT * FROM prediction_log ORDER BY "timestamp" DESC, id DESC LIMIT 1), m
 """
 )
 
 WRITE_PREDICTION_LOG_BY_DATE_SQL = """
-SELECT id, review_text, predicted, confidence, aspect, ground_truth, "timestamp", text_length,
-       CAST(timezone('UTC', "timestamp") AS DATE) AS log_date
+SELECT id, review_text, predicted, confidence, aspect, ground_truth, timezone('UTC', "timestamp") AS "timestamp",
+       text_length, CAST(timezone('UTC', "timestamp") AS DATE) AS log_date
 FROM prediction_log
 """
 
