@@ -17,8 +17,8 @@ from pyspark.sql import SparkSession
 _PACKAGE_DIR = "reviewlens"
 
 
-def local_session(cores: int = 8, app: str = "reviewlens", **conf: str) -> SparkSession:
-    """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
+def local_session(cores: int = 8, app: str = "reviewlens", conf: dict[str, str] | None = None) -> SparkSession:
+    """A local session with the settings the jobs assume (UTC, AQE, no UI); ``conf`` adds or overrides settings."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
@@ -32,8 +32,8 @@ def local_session(cores: int = 8, app: str = "reviewlens", **conf: str) -> Spark
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
     )
-    for key, value in conf.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
