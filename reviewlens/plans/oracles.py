@@ -50,4 +50,5 @@ ORACLES = {
     "review_tfidf": ingest.REVIEW_TFIDF_SQL,
     "recent_preview": reports.RECENT_PREVIEW_SQL,
     "corpus_profile": ingest.CORPUS_PROFILE_SQL,
+    "late_review_report": products.LATE_REVIEW_REPORT_SQL,
 }

@@ -11,7 +11,7 @@ from ..operators.cleaning import clean_reviews
 from ..session import ensure_utc
 from ..sources.tables import read_table
 from .common import cut_lineage, review_documents
-from .ingest import CLEAN_REVIEWS_SQL
+from .ingest import CLEAN_REVIEWS_SQL, PARSE_REVIEW_LINES_SQL
 
 
 def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +86,44 @@ FROM clean c JOIN meta m ON m.line_id = c.review_id
 GROUP BY m.asin
 """
 )
+
+
+def late_review_report(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
+    """Per landed archive: clean reviews, how many were written more than ``days`` before they landed,
+    their share, reviews without a review time, and the earliest review time.
+
+    Clean reviews meet their records and raw lines on the unique line id; the
+    per-archive aggregate is combined map-side.
+    """
+    docs = cut_lineage(spark, review_documents(spark, data_dir))
+    clean = clean_reviews(docs).select("review_id")
+    times = docs.where(F.col("json_status") == "ok").select(F.col("line_id").alias("review_id"), "review_time")
+    landed = read_table(spark, data_dir, "review_lines").select(
+        F.col("line_id").alias("review_id"), "archive", "landed_at"
+    )
+    rows = clean.join(times, "review_id").join(landed, "review_id")
+    late = F.col("review_time") < F.col("landed_at") - F.expr(f"INTERVAL {int(days)} DAYS")
+    return rows.groupBy("archive").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count_if(late).alias("late_reviews"),
+        (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+        F.count_if(F.col("review_time").isNull()).alias("undated_reviews"),
+        F.min("review_time").alias("earliest_review_time"),
+    )
+
+LATE_REVIEW_REPORT_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + "), p AS ("
+    + PARSE_REVIEW_LINES_SQL
+    + """)
+SELECT r.archive, count(*) AS reviews,
+       count(*) FILTER (WHERE p.review_time < timezone('UTC', r.landed_at) - INTERVAL 365 DAYS) AS late_reviews,
+       count(*) FILTER (WHERE p.review_time < timezone('UTC', r.landed_at) - INTERVAL 365 DAYS)::DOUBLE / count(*)
+         AS late_share,
+       count(*) FILTER (WHERE p.review_time IS NULL) AS undated_reviews,
+       min(p.review_time) AS earliest_review_time
+FROM clean c JOIN p ON p.line_id = c.review_id JOIN review_lines r ON r.line_id = c.review_id
+GROUP BY r.archive
+"""
+)

@@ -59,6 +59,7 @@ QUERIES = {
     "review_tfidf": features.review_tfidf,
     "recent_preview": reports.recent_preview,
     "corpus_profile": ingest.corpus_profile,
+    "late_review_report": products.late_review_report,
 }
 
 
