@@ -112,11 +112,10 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_scorer(spark: SparkSession, data_dir: str):
-    """The model to score with and its name.
+    """The model to score with and the name recorded in ``model_used``.
 
-    The preferred model is a Production transformer with a stored artifact;
-    when none can be loaded, scoring falls back to the saved linear model,
-    and ``model_used`` makes the fallback visible.
+    Scoring uses the saved linear model, trained first when none is stored;
+    the registry's transformer entries carry no loadable artifacts here.
     """
     return saved_linear_model(spark, data_dir), "linear"
 
