@@ -82,3 +82,26 @@ def test_prediction_event_round_trip(spark):
     logs = spark.createDataFrame([("h/app.log", 1, line)], "log_file STRING, line_no BIGINT, line STRING")
     parsed = service_log_events(logs).first()
     assert (parsed.event, parsed.label, parsed.confidence, parsed.latency_ms) == ("predict", "positive", 0.951, 18.6)
+
+
+def test_prediction_log_append_and_scan(spark, scratch):
+    from datetime import datetime
+
+    from reviewlens.sources.prediction_log import append_predictions, prediction_log_rows, scan_predictions
+
+    # made-up scored requests; one arrives without a time and is stamped on write
+    scored = spark.createDataFrame(
+        [
+            (7, datetime(2026, 10, 1, 23, 59, 59), "x" * 600, "positive", 0.91234, "general"),
+            (8, None, "short text", "neutral", 0.5, "price"),
+        ],
+        "request_id BIGINT, received_at TIMESTAMP, text STRING, predicted STRING, score DOUBLE, aspect STRING",
+    )
+    append_predictions(prediction_log_rows(scored), scratch + "/log")
+    append_predictions(prediction_log_rows(scored.limit(0)), scratch + "/log")
+    rows = {r.id: r for r in spark.read.parquet(scratch + "/log").collect()}
+    assert len(rows[7].review_text) == 500 and rows[7].text_length == 600 and rows[7].confidence == 0.91234
+    assert str(rows[7].log_date) == "2026-10-01" and rows[7].ground_truth is None
+    assert rows[8].timestamp is not None
+    listed = scan_predictions(spark, scratch + "/log")
+    assert listed.columns == ["id", "text", "predicted", "confidence", "aspect", "timestamp"] and listed.count() == 2
