@@ -5,12 +5,13 @@ identifier; pages with equal payloads get revisit records that consist of their
 Payloads are matched by SHA-256 and carry their SHA-1 in the header, which reading verifies.  Reading gives the headers
 of all records apart from the payloads, and a join on the digest makes the original records whole again.
 
-The files are plain WARC 1.1: a record ends with two line ends, which Spark's text writer puts after each row.
+The files are WARC 1.1, compressed as a whole: a record ends with two line ends, which Spark's text writer puts after each row.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -45,10 +46,11 @@ def _header(date: str) -> Column:
     )
 
 
-def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", payload: str = "html", smallest: int = 0, date: str = "1970-01-01T00:00:00Z", per_file: int = 5000) -> None:
+def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", payload: str = "html", smallest: int = 0, date: str = "1970-01-01T00:00:00Z", per_file: int = 5000, compression: str = "gzip") -> None:
     """Write a record for every row of ``pages`` to new WARC files under ``path``.
 
-    A null payload is empty.  Payloads of fewer than ``smallest`` bytes are stored with each of their pages.  Of
+    With ``compression`` "gzip" each file is one compressed stream, with "none" it is plain WARC.  A null payload is
+    empty.  Payloads of fewer than ``smallest`` bytes are stored with each of their pages.  Of
     repeated rows, one holds the payload and the others revisit it.  Other columns are not read.
     """
     body = F.coalesce(F.col(payload).cast("string"), F.lit(""))
@@ -61,10 +63,10 @@ def write_archive(pages: DataFrame, path: str, page_id: str = "page_id", url: st
     each = slim.join(owners, "sha256").select("*", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
     owned = F.col("page_id").eqNullSafe(F.col("first.page_id")) & F.col("url").eqNullSafe(F.col("first.at")) & (F.col("copy") == 1)
     each = each.select("page_id", "url", "sha256", "payload_digest", F.col("first.page_id").alias("owner"), F.when(owned | F.col("small"), "response").otherwise("revisit").alias("record_type"))
-    bodies = rows.groupBy("sha256").agg(F.first("body").alias("body"))
-    whole = each.where("record_type = 'response'").join(bodies, "sha256").unionByName(each.where("record_type = 'revisit'").withColumn("body", F.lit(None).cast("string")))
+    bodies = rows.groupBy(F.col("sha256").alias("of")).agg(F.first("body").alias("body"))
+    whole = each.join(bodies, (F.col("sha256") == F.col("of")) & (F.col("record_type") == "response"), "left")
     record = F.concat(_header(date), F.lit(_END), F.coalesce("body", F.lit("")))
-    whole.select(record.alias("value")).write.option("lineSep", _END).option("maxRecordsPerFile", per_file).text(path)
+    whole.select(record.alias("value")).write.option("lineSep", _END).option("maxRecordsPerFile", per_file).text(path, compression=compression)
 
 
 def parse_records(data: bytes) -> Iterator[tuple[str, bytes]]:
@@ -104,7 +106,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         for b in batches:
             for content in b.column("content"):
                 rows, held = [], 0
-                for header, payload in parse_records(content.as_buffer().to_pybytes()):
+                data = content.as_buffer().to_pybytes()
+                for header, payload in parse_records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
                     rows.append(_row(header, payload))
                     held += len(payload)
                     if held > 8 << 20:
