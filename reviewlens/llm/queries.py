@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import shared_root
 from ..sources.tables import read_table
-from . import byte_bpe, decontaminate, exact_dedup, personal_data, quality, secrets, warc
+from . import byte_bpe, decontaminate, exact_dedup, language_model, personal_data, quality, secrets, warc
 
 
 def joined_digest(strings: Column, by: str = ",") -> Column:
@@ -56,6 +56,13 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"), joined_digest(span_text(fixed)).alias("base_sha256"), F.array_join(span_text(F.col("spans")), ",").alias("spans"))
 
 
+def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of each document under a model of nine tenths of them, with and without contexts."""
+    held_out = quality.held_out(F.col("doc_id"), 10)
+    scored = language_model.score_texts(read_table(spark, sf_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of the text they decode to."""
     ranks = byte_bpe.default_ranks()
