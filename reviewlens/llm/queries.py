@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import shared_root
 from ..sources.tables import read_table
-from . import byte_bpe, decontaminate, exact_dedup, language_model, personal_data, quality, secrets, warc
+from . import byte_bpe, decontaminate, exact_dedup, language_model, personal_data, quality, repeated_passages, secrets, warc
 
 
 def joined_digest(strings: Column, by: str = ",") -> Column:
@@ -48,6 +48,12 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_dedup.find_duplicates(read_table(spark, sf_dir, "documents"))
 
 
+def repeated_passages_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the passages of 35 words or more that occur more than once."""
+    left = repeated_passages.remove_repeated(read_table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in each document, counted by fixed pattern, with the places of all."""
     found = secrets.find_secrets(read_table(spark, sf_dir, "documents"))
