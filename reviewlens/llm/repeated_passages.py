@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from .blocks import ask, bucket_count, bucket_of, expand, finish, pack, squash, unpack
-from .words import Words, as_bytes, find_words, gram_hashes, word_hashes
+from .words import Words, as_bytes, find_words, gram_hashes, mix, word_hashes
 
 _GRAM = 4
 
@@ -62,7 +62,7 @@ class _SuperKmers:
         alone = np.isin(least, common)
         begins = np.flatnonzero(np.r_[True, (np.diff(starts) != 1) | (least[1:] != least[:-1]) | alone[1:]])[: len(starts)]
         self.begins, self.ends = begins, np.r_[begins[1:], len(starts)][: len(begins)]
-        key = least[begins]
+        key = mix(least[begins])  # minimisers are small numbers; their buckets should not be
         if alone.any():
             key = np.where(alone[begins], gram_hashes(self.windows.hashes, window)[starts[begins]], key)
         self.messages: dict[int, dict[bytes, list[int]]] = {}
