@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import shared_root
 from ..sources.tables import read_table
-from . import byte_bpe, decontaminate, exact_dedup, language_model, personal_data, quality, repeated_passages, secrets, warc
+from . import byte_bpe, decontaminate, exact_dedup, language_model, near_dedup, personal_data, quality, repeated_passages, secrets, warc
 
 
 def joined_digest(strings: Column, by: str = ",") -> Column:
@@ -62,6 +62,11 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"), joined_digest(span_text(fixed)).alias("base_sha256"), F.array_join(span_text(F.col("spans")), ",").alias("spans"))
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document the smallest one that it is linked with by shared shingles of four words."""
+    return near_dedup.find_near_duplicates(read_table(spark, sf_dir, "documents"), shingle=4)
+
+
 def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of each document under a model of nine tenths of them, with and without contexts."""
     held_out = quality.held_out(F.col("doc_id"), 10)
