@@ -6,8 +6,8 @@ low bits of each minimum are packed into a signature, and the bits that differ b
 chance agreement, estimate the similarity.  Only candidates whose estimate leaves a link possible are confirmed.
 
 Many classes may share a band.  To link them without comparing all with all, each is first compared with one centre,
-chosen anew in every round, and connected classes count as one.  What is then still apart within a band is compared in
-full, the smaller components with the rest.
+chosen anew in every round, and connected classes count as one.  What is then still apart within a band is compared by
+signatures of 1,024 minima, the smaller components with the rest.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from .words import as_bytes, find_words, gram_hashes, mix, pieces, word_hashes
 
 _BANDS, _ROWS = 32, 5
 _MINIMA = _BANDS * _ROWS
-_LONGS = -(-_MINIMA // 64)
-_SEEDS = mix(np.arange(1, 2 * _MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
+_LONG = 1024
+_SEEDS = mix(np.arange(1, 2 * _LONG + 1, dtype=np.uint64)) | np.uint64(1)
 
 
 def shingle_sets(texts: list[bytes], shingle: int) -> list[np.ndarray]:
@@ -48,10 +48,10 @@ def set_digest(values: np.ndarray) -> bytes | None:
     return hashlib.blake2b(values.tobytes(), digest_size=16).digest() if len(values) else None
 
 
-def minima(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of minima for each set; the sets are not empty."""
+def minima(sets: list[np.ndarray], count: int = _MINIMA) -> np.ndarray:
+    """A row of ``count`` minima for each set; the sets are not empty."""
     values, starts = np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets])[:-1]
-    return np.stack([np.minimum.reduceat((values ^ a) * b, starts) for a, b in zip(_SEEDS[::2], _SEEDS[1::2], strict=True)], axis=1)
+    return np.stack([np.minimum.reduceat((values ^ a) * b, starts) for a, b in _SEEDS[: 2 * count].reshape(-1, 2)], axis=1)
 
 
 def band_keys(least: np.ndarray) -> np.ndarray:
@@ -64,25 +64,34 @@ def band_keys(least: np.ndarray) -> np.ndarray:
 
 def signatures(least: np.ndarray) -> np.ndarray:
     """Two bits of each minimum: all first bits, then all second bits, as 64-bit numbers."""
-    bits = np.zeros((len(least), 2, _LONGS * 64), np.uint8)
+    rows, count = least.shape
+    bits = np.zeros((rows, 2, -(-count // 64) * 64), np.uint8)
     for plane in (0, 1):
-        bits[:, plane, :_MINIMA] = (least >> np.uint64(20 + plane)) & np.uint64(1)
-    return np.packbits(bits, axis=2).reshape(len(least), -1).view(np.int64)
+        bits[:, plane, :count] = (least >> np.uint64(20 + plane)) & np.uint64(1)
+    return np.packbits(bits, axis=2).reshape(rows, -1).view(np.int64)
 
 
-def differing(a: Column, b: Column) -> Column:
-    """How many minima differ in their kept bits."""
-    parts = [F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + _LONGS].bitwiseXOR(b[i + _LONGS]))) for i in range(_LONGS)]
+def differing(a: Column, b: Column, count: int = _MINIMA) -> Column:
+    """How many of ``count`` minima differ in their kept bits."""
+    longs = -(-count // 64)
+    parts = [F.bit_count(a[i].bitwiseXOR(b[i]).bitwiseOR(a[i + longs].bitwiseXOR(b[i + longs]))) for i in range(longs)]
     return reduce(lambda x, y: x + y, parts)
 
 
-def most_differing(similarity: float) -> int:
+def most_differing(similarity: float, count: int = _MINIMA) -> int:
     """More differing minima than this rule the similarity out: five standard deviations above what it leads to.
 
     Minima that differ agree in two bits in a quarter of all cases.
     """
     apart = (1 - similarity) * 3 / 4
-    return math.ceil(_MINIMA * apart + 5 * math.sqrt(_MINIMA * apart * (1 - apart)))
+    return math.ceil(count * apart + 5 * math.sqrt(count * apart * (1 - apart)))
+
+
+def _possible(a: str, b: str, percent: int, count: int = _MINIMA) -> Column:
+    """Whether the sizes (n) and signatures of two structs allow a link."""
+    n = F.col(f"{a}.n"), F.col(f"{b}.n")
+    sizes = F.least(*n) * 100 >= F.greatest(*n) * percent
+    return sizes & (differing(F.col(f"{a}.signature"), F.col(f"{b}.signature"), count) <= most_differing(percent / 100, count))
 
 
 def _sketch(docs: DataFrame, doc_id: str, text: str, shingle: int) -> DataFrame:
@@ -153,41 +162,51 @@ def connect(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels
 
 
+def _long_signatures(texts: DataFrame, shingle: int) -> DataFrame:
+    """set_id and sketch (n and a signature of many minima) of every packed text."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]):
+        for b in batches:
+            for i in range(0, b.num_rows, 500):
+                part = b.slice(i, 500)
+                sets = shingle_sets([expand(x) for x in part.column("packed").to_pylist()], shingle)
+                yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(signatures(minima(sets, _LONG)).tolist(), pa.list_(pa.int64()))], ["set_id", "n", "signature"])
+
+    return texts.mapInArrow(sketch, "set_id binary, n long, signature array<long>").select("set_id", F.struct("n", "signature").alias("sketch"))
+
+
 def _components(docs: DataFrame, sketches: DataFrame, text: str, shingle: int, percent: int, rounds: int) -> DataFrame:
     """set_id and label of the classes that share a band with another."""
     spark = docs.sparkSession
     classes = sketches.where("set_id is not null").groupBy("set_id").agg(F.first("n").alias("n"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     banded = classes.select("set_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low != high").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("others")).where("others > 1")
     members = cut_lineage(spark, banded.join(shared, "band"))
-    sets = members.select("set_id").distinct()
-    known = cut_lineage(spark, classes.select("set_id", "n", "signature").join(sets, "set_id"))
-    texts = cut_lineage(spark, _set_texts(docs, text, shingle).join(sets, "set_id", "left_semi").groupBy("set_id").agg(F.first("packed").alias("packed")))
+    sets = members.groupBy("set_id").agg(F.sum("others").alias("others"))
+    known = cut_lineage(spark, classes.join(sets, "set_id").select("set_id", "others", F.struct("n", "signature").alias("sketch")))
+    texts = cut_lineage(spark, _set_texts(docs, text, shingle).join(known, "set_id", "left_semi").groupBy("set_id").agg(F.first("packed").alias("packed")))
     labels = known.select("set_id", F.col("set_id").alias("label"))
 
-    def possible(pairs: DataFrame) -> DataFrame:
-        """(a, b, apart) for distinct pairs whose sizes and signatures allow a link."""
-        side = lambda s: known.select(F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("signature").alias(f"signature_{s}"))
-        both = pairs.select("a", "b").distinct().join(side("a"), "a").join(side("b"), "b")
-        sizes = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-        return both.where(sizes).select("a", "b", differing(F.col("signature_a"), F.col("signature_b")).alias("apart")).where(F.col("apart") <= most_differing(percent / 100))
-
     for turn in range(rounds):
-        rows = members.join(labels, "set_id")
-        order = F.xxhash64("set_id", F.lit(turn))
-        centres = rows.groupBy("band").agg(F.min_by(F.struct("set_id", "label"), order).alias("centre"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-        pairs = rows.join(centres, "band").where("label != centre.label").select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b"))
-        nearest = possible(pairs).groupBy("b").agg(F.min_by("a", "apart").alias("a"))
+        rows = members.select("band", "set_id").join(known, "set_id").join(labels, "set_id")
+        # the first centre is the class that shares most bands, in later rounds each band has its own
+        order = F.xxhash64("set_id", "band", F.lit(turn)) if turn else F.col("others")
+        centre = F.max_by(F.struct("set_id", "label", "sketch"), F.struct(order, "set_id")).alias("centre")
+        centres = rows.groupBy(F.col("band").alias("at")).agg(centre, F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("at", "centre.label", F.col("centre.set_id").alias("a"), F.col("centre.sketch").alias("middle"))
+        pairs = rows.join(centres, (rows["band"] == F.col("at")) & (rows["label"] != centres["label"]) & _possible("sketch", "middle", percent))
+        nearest = pairs.groupBy(F.col("set_id").alias("b")).agg(F.min_by("a", differing(F.col("sketch.signature"), F.col("middle.signature"))).alias("a"))
         labels = connect(labels, _confirm(nearest, texts, shingle, percent))
 
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    rows = cut_lineage(spark, members.join(labels.join(sizes, "label"), "set_id"))
-    largest = rows.groupBy("band").agg(F.max(F.struct("size", "label")).alias("largest"), F.min("label").alias("low"), F.max("label").alias("high")).where("low != high")
-    apart = rows.join(largest.select("band", "largest.label"), ["band", "label"], "left_anti").join(largest.select("band"), "band", "left_semi")
-    rest = apart.select("band", F.col("set_id").alias("a"), F.col("label").alias("label_a"), F.col("size").alias("size_a")).join(rows.select("band", F.col("set_id").alias("b"), "label", "size"), "band")
+    rows = cut_lineage(spark, members.select("band", "set_id").join(labels.join(sizes, "label").select("set_id", F.struct("size", "label").alias("part")), "set_id"))
+    largest = rows.groupBy("band").agg(F.max("part").alias("largest"), F.min("part").alias("least")).where("least != largest").select("band", "largest")
+    rows = rows.join(largest, "band")
+    longer = _long_signatures(texts.join(rows, "set_id", "left_semi"), shingle)
+    rows = cut_lineage(spark, rows.join(longer, "set_id"))
+    apart = rows.where("part != largest").select(F.col("band").alias("at"), F.col("set_id").alias("a"), F.col("part").alias("own"), F.col("sketch").alias("middle"))
     # of two components that are both apart from the largest, one order is enough
-    rest = rest.where("label_a != label and (size_a, label_a) < (size, label)")
-    return connect(labels, _confirm(possible(rest), texts, shingle, percent))
+    rest = apart.join(rows, (F.col("at") == F.col("band")) & (F.col("own") < F.col("part")) & _possible("middle", "sketch", percent, _LONG))
+    return connect(labels, _confirm(rest.select("a", F.col("set_id").alias("b")).distinct(), texts, shingle, percent))
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, percent: int, rounds: int) -> DataFrame:
