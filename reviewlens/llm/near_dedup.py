@@ -183,12 +183,12 @@ def _components(docs: DataFrame, sketches: DataFrame, text: str, shingle: int, p
     shared = banded.groupBy("band").agg(F.count("*").alias("others")).where("others > 1")
     members = cut_lineage(spark, banded.join(shared, "band"))
     sets = members.groupBy("set_id").agg(F.sum("others").alias("others"))
-    known = cut_lineage(spark, classes.join(sets, "set_id").select("set_id", "others", F.struct("n", "signature").alias("sketch")))
+    known = cut_lineage(spark, classes.join(sets, "set_id").select("set_id", "others", "bands", F.struct("n", "signature").alias("sketch")))
     texts = cut_lineage(spark, _set_texts(docs, text, shingle).join(known, "set_id", "left_semi").groupBy("set_id").agg(F.first("packed").alias("packed")))
     labels = known.select("set_id", F.col("set_id").alias("label"))
 
     for turn in range(rounds):
-        rows = members.select("band", "set_id").join(known, "set_id").join(labels, "set_id")
+        rows = members.select("band", "set_id").join(known.drop("bands"), "set_id").join(labels, "set_id")
         # the first centre is the class that shares most bands, in later rounds each band has its own
         order = F.xxhash64("set_id", "band", F.lit(turn)) if turn else F.col("others")
         centre = F.max_by(F.struct("set_id", "label", "sketch"), F.struct(order, "set_id")).alias("centre")
@@ -202,11 +202,13 @@ def _components(docs: DataFrame, sketches: DataFrame, text: str, shingle: int, p
     largest = rows.groupBy("band").agg(F.max("part").alias("largest"), F.min("part").alias("least")).where("least != largest").select("band", "largest")
     rows = rows.join(largest, "band")
     longer = _long_signatures(texts.join(rows, "set_id", "left_semi"), shingle)
-    rows = cut_lineage(spark, rows.join(longer, "set_id"))
-    apart = rows.where("part != largest").select(F.col("band").alias("at"), F.col("set_id").alias("a"), F.col("part").alias("own"), F.col("sketch").alias("middle"))
+    rows = cut_lineage(spark, rows.join(longer.join(known.select("set_id", "bands"), "set_id"), "set_id"))
+    apart = rows.where("part != largest").select(F.col("band").alias("at"), F.col("set_id").alias("a"), F.col("part").alias("own"), F.col("sketch").alias("middle"), F.col("bands").alias("keys"))
+    # a pair that shares several bands is compared in the first of them only
+    first = F.coalesce(*[F.when(F.col("keys")[i] == F.col("bands")[i], F.col("keys")[i]) for i in range(_BANDS)]) == F.col("at")
     # of two components that are both apart from the largest, one order is enough
-    rest = apart.join(rows, (F.col("at") == F.col("band")) & (F.col("own") < F.col("part")) & _possible("middle", "sketch", percent, _LONG))
-    return connect(labels, _confirm(rest.select("a", F.col("set_id").alias("b")).distinct(), texts, shingle, percent))
+    rest = apart.join(rows, (F.col("at") == F.col("band")) & (F.col("own") < F.col("part")) & first & _possible("middle", "sketch", percent, _LONG))
+    return connect(labels, _confirm(rest.select("a", F.col("set_id").alias("b")), texts, shingle, percent))
 
 
 def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, percent: int, rounds: int) -> DataFrame:
