@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,20 +97,25 @@ class PrefixTable:
 
 
 class Encoder:
-    """Encodes texts; pieces seen before are looked up."""
+    """Encodes texts; pieces seen before are looked up, of which it keeps the last ``keep`` to twice as many."""
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, keep: int = 300_000):
+    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, keep: int = 200_000):
         self.vocabulary, self.split, self.keep = vocabulary, regex.compile(pattern).findall, keep
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def piece(self, piece: str) -> bytes:
+        packed = self.older.get(piece) or self._encode_piece(piece)
+        if len(self.known) >= self.keep:
+            self.older, self.known = self.known, {}
+        self.known[piece] = packed
+        return packed
+
+    def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
         ids = [whole] if whole is not None else PrefixTable(self.vocabulary, data).tokens()
-        if len(self.known) >= self.keep:
-            self.known.clear()
-        packed = self.known[piece] = np.array(ids, np.int32).tobytes()
-        return packed
+        return np.array(ids, np.int32).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as packed 32-bit integers."""
@@ -117,6 +123,12 @@ class Encoder:
         return b"".join([known.get(p) or self.piece(p) for p in self.split(text)])
 
 
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes, pattern: str) -> Encoder:
+    """One for all tasks of a worker process, so that they share what is known."""
+    return Encoder(Vocabulary.parse(ranks), pattern)
+
+
 def read_ranks(path: str, limit: int = 64 << 20) -> bytes:
     """A rank file of at most ``limit`` bytes."""
     if os.path.getsize(path) > limit:
@@ -130,7 +142,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: st
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches):
-        encoder = Encoder(Vocabulary.parse(shared.value), pattern)
+        encoder = _encoder(shared.value, pattern)
         for b in pieces(batches, "text"):
             packed = [encoder.encode(t or "") for t in b.column("text").to_pylist()]
             offsets = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int32)
@@ -146,7 +158,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches):
-        tokens = Vocabulary.parse(shared.value).tokens
+        tokens = _encoder(shared.value, SPLIT_PATTERN).vocabulary.tokens
         for b in batches:
             lists = b.column("ids")
             ids, ends = lists.flatten().to_pylist(), np.cumsum([0] + lists.value_lengths().fill_null(0).to_pylist()).tolist()
