@@ -87,7 +87,7 @@ def keyword_aspect(
 
 # A decimal number written as text: optional sign, digits with an optional
 # fraction (or a bare fraction) and an optional exponent, spaces around.
-DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def decimal_from_text(c: Column | str) -> Column:

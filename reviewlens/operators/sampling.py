@@ -128,10 +128,9 @@ def split_quotas(class_counts: Mapping[str, int], test_fraction: float = 0.2) ->
         raise ValueError(f"class {single[0]!r} has a single row; a stratified split needs at least two")
     t = math.ceil(test_fraction * m)
     train_total = m - t
-    exact = {c: train_total * k / m for c, k in class_counts.items()}
-    seats = {c: math.floor(v) for c, v in exact.items()}
+    seats = {c: train_total * k // m for c, k in class_counts.items()}
     left = train_total - sum(seats.values())
-    order = sorted(class_counts, key=lambda c: (-(exact[c] - seats[c]), c))
+    order = sorted(class_counts, key=lambda c: (-(train_total * class_counts[c] % m), c))
     for c in order[:left]:
         seats[c] += 1
     return {c: (seats[c], class_counts[c] - seats[c]) for c in class_counts}

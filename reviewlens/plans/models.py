@@ -47,12 +47,10 @@ def _register(spark: SparkSession, data_dir: str, run_id: str, params: dict, rep
         "ts", F.current_timestamp()
     ).write.mode("append").parquet(_registry_path(spark, data_dir, "run_metrics"))
     versions_path = _registry_path(spark, data_dir, "model_versions")
-    latest = 0
+    versions = read_table(spark, data_dir, "model_versions").select("name", "version")
     if path_exists(spark, versions_path):
-        latest = (
-            spark.read.parquet(versions_path).where(F.col("name") == LINEAR_MODEL_NAME).agg(F.max("version")).first()[0]
-            or 0
-        )
+        versions = versions.union(spark.read.parquet(versions_path).select("name", "version"))
+    latest = versions.where(F.col("name") == LINEAR_MODEL_NAME).agg(F.max("version")).first()[0] or 0
     spark.createDataFrame(
         [(LINEAR_MODEL_NAME, latest + 1, run_id, "None", "linear")],
         "name STRING, version INT, run_id STRING, stage STRING, flavor STRING",
@@ -194,7 +192,10 @@ def train_embedding_head(spark: SparkSession, data_dir: str, seed: int = 42, max
     vectors = read_table(spark, data_dir, "embeddings").where(F.col("embedding").isNotNull() & F.col("label").isNotNull())
     dims = vectors.agg(F.max(F.size("embedding")).alias("d"), F.max("label").alias("k")).first()
     d, k = int(dims["d"]), int(dims["k"]) + 1
-    data = vectors.where(F.size("embedding") == d).select(
+    other = vectors.where(F.size("embedding") != d).count()
+    if other:
+        raise ValueError(f"{other} vectors have fewer than {d} dimensions")
+    data = vectors.select(
         "vec_id", array_to_vector("embedding").alias("features"), F.col("label").cast("double").alias("label")
     )
     split = stratified_split(data, "vec_id", "label", 0.2, seed).persist()

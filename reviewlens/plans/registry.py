@@ -9,7 +9,7 @@ from ..operators import registry as reg
 from ..session import work_path
 from ..sources.files import write_table
 from ..sources.tables import read_table
-from .common import cut_lineage
+from .common import cut_lineage, path_exists
 
 
 def latest_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,16 +29,27 @@ def score_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_stored(spark: SparkSession, data_dir: str, table: str, keys: list[str]) -> DataFrame:
+    """A landed registry table and the rows that training jobs have added to the stored one."""
+    landed = read_table(spark, data_dir, table)
+    path = work_path(spark, data_dir, "registry", table)
+    if not path_exists(spark, path):
+        return landed
+    return landed.unionByName(spark.read.parquet(path).join(landed, keys, "left_anti").select(*landed.columns))
+
+
 def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote each model's best latest-per-stage version to Production and store the registry.
 
     The registry is rewritten whole, merged on (name, version): it is a
     small, fixed-size table, and the new state is staged first so the table
     is never read and overwritten in one step.  Promotions are appended to a
-    log, one row per name.
+    log, one row per name.  Versions that training jobs registered compete
+    with the landed ones and stay in the registry.
     """
     promoted = reg.promote_best(
-        read_table(spark, data_dir, "model_versions"), read_table(spark, data_dir, "run_metrics")
+        _with_stored(spark, data_dir, "model_versions", ["name", "version"]),
+        _with_stored(spark, data_dir, "run_metrics", ["run_id"]),
     )
     staged = cut_lineage(spark, promoted)
     write_table(staged.drop("promoted"), work_path(spark, data_dir, "registry", "model_versions"))

@@ -95,7 +95,7 @@ def typed_review_fields(doc: Column) -> dict[str, Column]:
         "asin": _string_field(F.variant_get(doc, "$.asin", "variant")),
         "verified": F.when(_vtype(verified) == "BOOLEAN", F.try_variant_get(verified, "$", "boolean")),
         "vote": F.when(
-            vote_text.rlike(r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)$"),
+            vote_text.rlike(r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)\z"),
             F.regexp_replace(vote_text, ",", "").try_cast("bigint"),
         ),
         "review_time": F.when(

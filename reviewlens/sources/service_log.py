@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.scoring import status_class
 
 # {"time":"YYYY-MM-DD HH:MM:SS,mmm","level":"LEVEL","msg":"MESSAGE"} with MESSAGE verbatim
-LINE_PATTERN = r'(?s)^\{"time":"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})","level":"([^"]*)","msg":"(.*)"\}$'
+LINE_PATTERN = r'(?s)^\{"time":"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})","level":"([^"]*)","msg":"(.*)"\}\z'
 
 _NUMBER = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 

@@ -16,7 +16,7 @@ ASPECTS = (
     ("delivery", ("shipping", "delivery", "arrived", "dispatch", "late", "fast", "slow")),
     ("service", ("service", "support", "return", "refund", "customer", "helpful", "rude")),
 )
-_DECIMAL = re.compile(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$")
+_DECIMAL = re.compile(r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\Z")
 
 
 def _strict_loads(line):

@@ -62,3 +62,16 @@ def test_sample_of_real_table(spark, sf0001):
     rows = a.collect()
     assert len(rows) == 50 and sorted(map(tuple, rows)) == sorted(map(tuple, b.collect()))
     assert a.exceptAll(clean_corpus(spark, sf0001)).count() == 0
+
+
+def test_promotion_keeps_registered_versions(spark, sf0001, isolated_dir):
+    from reviewlens.plans import models, registry
+    from reviewlens.session import work_path
+
+    data = isolated_dir(sf0001)
+    models._register(spark, data, "made-up-run", {}, [{"label": "positive", "f1": 1.0, "precision": 0.9, "recall": 0.9}])
+    landed = spark.read.parquet(f"{data}/model_versions.parquet").count()
+    for _ in range(2):
+        assert registry.promote_best_model(spark, data).count() == landed + 1
+        stored = spark.read.parquet(work_path(spark, data, "registry", "model_versions"))
+        assert [r.stage for r in stored.where("run_id = 'made-up-run'").collect()] == ["Production"]

@@ -39,6 +39,11 @@ def test_profile_from_length_counts_matches_exact(spark):
     assert got["text_length_p95"] in {21, 30, 45, 77, 100, 400}
 
 
+def test_split_quotas_of_equal_remainders():
+    q = sampling.split_quotas({"negative": 2, "neutral": 5, "positive": 29})
+    assert {c: train for c, (train, _) in q.items()} == {"negative": 2, "neutral": 4, "positive": 22}
+
+
 def test_split_quotas():
     q = sampling.split_quotas({"a": 60, "b": 25, "c": 15})
     assert {c: t for c, (_, t) in q.items()} == {"a": 12, "b": 5, "c": 3}

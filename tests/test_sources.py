@@ -105,3 +105,10 @@ def test_prediction_log_append_and_scan(spark, scratch):
     assert rows[8].timestamp is not None
     listed = scan_predictions(spark, scratch + "/log")
     assert listed.columns == ["id", "text", "predicted", "confidence", "aspect", "timestamp"] and listed.count() == 2
+
+
+def test_line_end_is_no_part_of_a_number(spark):
+    from reviewlens.functions.text import decimal_from_text
+
+    rows = spark.createDataFrame([("4",), (" 4.5 ",), ("4\n",)], "s STRING").select(decimal_from_text("s")).collect()
+    assert [r[0] for r in rows] == [4.0, 4.5, None]
