@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F
 
@@ -34,31 +36,67 @@ class Vocabulary:
         self.starts = {t[:i] for t in ranks for i in range(1, len(t) + 1)}
         self.longest = max(map(len, ranks), default=1)
         self._pairs: dict[tuple[int, int], bool] = {}
+        self._edges: dict[tuple[int, int], list[tuple[int, bytes]]] = {}
 
     @classmethod
     def parse(cls, lines: bytes) -> Vocabulary:
         """Lines of a base64 token and its rank."""
         return cls({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines()) if a})
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The encoding by merging neighbours, lowest rank first; slow, for short pieces."""
+    def merges(self, piece: bytes) -> Iterator[tuple[int, list[bytes]]]:
+        """The parts of ``piece`` at first and after each merge, lowest rank first, with that rank; slow, for short pieces."""
         parts = [piece[i : i + 1] for i in range(len(piece))]
+        yield -1, parts
         while len(parts) > 1:
             rank, i = min((self.ranks.get(parts[i] + parts[i + 1], len(self.tokens)), i) for i in range(len(parts) - 1))
             if rank == len(self.tokens):
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            yield rank, parts
+
+    def merge(self, piece: bytes) -> list[int]:
+        """The encoding by merging neighbours."""
+        *_, (_, parts) = self.merges(piece)
         return [self.ranks[p] for p in parts]
 
+    def edge(self, token: int, side: int) -> list[tuple[int, bytes]]:
+        """What stands at one end of the token (side 0 or -1) while it is merged, each with the rank that made it."""
+        if (token, side) not in self._edges:
+            found: list[tuple[int, bytes]] = []
+            for rank, parts in self.merges(self.tokens[token]):
+                if not found or len(parts[side]) > len(found[-1][1]):
+                    found.append((rank, parts[side]))
+            self._edges[token, side] = found
+        return self._edges[token, side]
+
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens are the encoding of their joined bytes."""
         known = self._pairs.get((left, right))
         if known is None:
             if len(self._pairs) > 1_000_000:
                 self._pairs.clear()
-            known = self._pairs[left, right] = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
+            known = self._pairs[left, right] = self._stay_apart(self.edge(left, -1), self.edge(right, 0))
         return known
 
+    def _stay_apart(self, left: list[tuple[int, bytes]], right: list[tuple[int, bytes]]) -> bool:
+        """Whether no merge joins what meets between two tokens before both are whole, or after.
+
+        Merges happen in the order of their ranks, as a token ranks behind its parts; of equal ranks the left one is first.
+        """
+        never, i, j = len(self.tokens), 0, 0
+        while True:
+            across = self.ranks.get(left[i][1] + right[j][1], never)
+            next_left = left[i + 1][0] if i + 1 < len(left) else never
+            next_right = right[j + 1][0] if j + 1 < len(right) else never
+            if across < next_left and across <= next_right:
+                return False
+            if next_left == next_right == never:
+                return True
+            if next_left <= next_right:
+                i += 1
+            else:
+                j += 1
+
 
 class PrefixTable:
     """The valid last token of every prefix of ``data``."""
@@ -158,12 +196,12 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches):
-        tokens = _encoder(shared.value, SPLIT_PATTERN).vocabulary.tokens
+        tokens = pa.array(_encoder(shared.value, SPLIT_PATTERN).vocabulary.tokens, pa.binary())
         for b in batches:
             lists = b.column("ids")
-            ids, ends = lists.flatten().to_pylist(), np.cumsum([0] + lists.value_lengths().fill_null(0).to_pylist()).tolist()
-            texts = [b"".join([tokens[x] for x in ids[i:j]]) for i, j in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), lists, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
+            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens.take(lists.flatten())), b"")
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), lists, texts], ["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, decoded binary")
