@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -35,7 +36,7 @@ class Vocabulary:
             self.tokens[rank] = token
         self.starts = {t[:i] for t in ranks for i in range(1, len(t) + 1)}
         self.longest = max(map(len, ranks), default=1)
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self.known_pairs: dict[tuple[int, int], bool] = {}
         self._edges: dict[tuple[int, int], list[tuple[int, bytes]]] = {}
 
     @classmethod
@@ -71,11 +72,11 @@ class Vocabulary:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens are the encoding of their joined bytes."""
-        known = self._pairs.get((left, right))
+        known = self.known_pairs.get((left, right))
         if known is None:
-            if len(self._pairs) > 1_000_000:
-                self._pairs.clear()
-            known = self._pairs[left, right] = self._stay_apart(self.edge(left, -1), self.edge(right, 0))
+            if len(self.known_pairs) > 1_000_000:
+                self.known_pairs.clear()
+            known = self.known_pairs[left, right] = self._stay_apart(self.edge(left, -1), self.edge(right, 0))
         return known
 
     def _stay_apart(self, left: list[tuple[int, bytes]], right: list[tuple[int, bytes]]) -> bool:
@@ -109,15 +110,19 @@ class PrefixTable:
         """Add bytes at the end; what is known of earlier prefixes stays."""
         v, old = self.vocabulary, len(self.data)
         self.data += more
-        data, last, ranks, starts, n = self.data, self.last, v.ranks, v.starts, len(self.data)
+        data, last, n = self.data, self.last, len(self.data)
+        rank_of, starts, fits_of, fits = v.ranks.get, v.starts, v.known_pairs.get, v.fits
         last.extend([-1] * len(more))
-        for i in range(max(0, old - self.vocabulary.longest + 1), n):
-            end = i + 1
+        for i in range(max(0, old - v.longest + 1), n):
             left = last[i]
-            while end <= n and (part := data[i:end]) in starts:
-                if end > old and last[end] < 0 and (rank := ranks.get(part)) is not None and (not i or v.fits(left, rank)):
-                    last[end] = rank
-                end += 1
+            for end in range(i + 1, n + 1):
+                part = data[i:end]
+                if part not in starts:
+                    break
+                if last[end] < 0 and (rank := rank_of(part)) is not None:
+                    known = fits_of((left, rank)) if i else True
+                    if known or known is None and fits(left, rank):
+                        last[end] = rank
 
     def replace(self, start: int, end: int, new: bytes) -> None:
         """Put ``new`` in the place of ``data[start:end]``; prefixes up to ``start`` keep their tokens."""
@@ -153,7 +158,7 @@ class Encoder:
         data = piece.encode()
         whole = self.vocabulary.ranks.get(data)
         ids = [whole] if whole is not None else PrefixTable(self.vocabulary, data).tokens()
-        return np.array(ids, np.int32).tobytes()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as packed 32-bit integers."""
