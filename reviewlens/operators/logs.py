@@ -51,10 +51,10 @@ def ranked_in_order(df: DataFrame, order, partitions: int | None = None) -> Data
         offsets.append((part, acc))
         acc += size
     if not offsets:
-        return numbered.withColumn("rank", F.lit(None).cast("int")).drop("_part", "_local")
+        return numbered.withColumn("rank", F.lit(None).cast("bigint")).drop("_part", "_local")
     offset_map = F.create_map(*[x for p, o in offsets for x in (F.lit(p), F.lit(o))])
     rank = F.col("_local") + 1 + offset_map[F.col("_part")]
-    return numbered.withColumn("rank", rank.cast("int")).drop("_part", "_local")
+    return numbered.withColumn("rank", rank.cast("bigint")).drop("_part", "_local")
 
 
 def newest(log: DataFrame, limit: int = 100) -> DataFrame:
@@ -62,7 +62,7 @@ def newest(log: DataFrame, limit: int = 100) -> DataFrame:
     if limit is not None and 0 <= limit <= _SMALL_RANK:
         top = log.orderBy(*newest_first()).limit(limit)
         return top.withColumn("rank", F.row_number().over(Window.orderBy(*newest_first())).cast("int"))
-    return ranked_in_order(log, newest_first())
+    return ranked_in_order(log, newest_first()).withColumn("rank", F.col("rank").cast("int"))
 
 
 def recent_predictions(log: DataFrame, limit: int = 100) -> DataFrame:

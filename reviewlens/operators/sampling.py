@@ -7,9 +7,9 @@ give inexact sizes that depend on partitioning, so they are not used.
 The cut-off row is found without sorting the table: rows are counted per
 group and per 12-bit hash prefix (at most 4,096 counts per group reach the
 driver), the prefix holding the cut-off is refined with the next 12 bits,
-and only once few rows remain are they ranked exactly.  The quotas, the
-counts and the cut-offs are all bounded by the number of groups, never by
-the number of rows.
+and the rows that share all 24 bits, one in 16 million, are ranked exactly.
+The quotas, the counts and the cut-offs are all bounded by the number of
+groups, never by the number of rows.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 _BITS = 12
-_RANK_DIRECTLY_BELOW = 200_000
+_LEVELS = 2
 
 
 def seeded_hash(key: str, seed: int, purpose: str):
@@ -42,54 +42,31 @@ def cutoffs(df: DataFrame, group: str, key: str, h: str, quotas: Mapping) -> dic
     Rows of a group with (hash, key) <= its cut-off number exactly its quota.
     """
     pending = {g: int(q) for g, q in quotas.items() if q and q > 0}
-    cuts: dict = {}
-    prefix = {g: [] for g in pending}  # chosen bucket per level
-    level = 0
-    while pending:
-        scope = df.where(F.col(group).isin(list(pending)))
-        for lv in range(level):
-            buckets = F.create_map(*[x for g in pending for x in (F.lit(g), F.lit(prefix[g][lv]))])
-            scope = scope.where(_level_bucket(F.col(h), lv) == buckets[F.col(group)])
-        sizes = {r[0]: r[1] for r in scope.groupBy(group).count().collect()}
-        small = [g for g in pending if sizes.get(g, 0) <= _RANK_DIRECTLY_BELOW or level >= 64 // _BITS - 1]
-        if small:
-            need = F.create_map(*[x for g in small for x in (F.lit(g), F.lit(pending[g]))])
-            w = Window.partitionBy(group).orderBy(F.col(h), F.col(key))
-            ranked = (
-                scope.where(F.col(group).isin(small))
-                .select(group, key, h, F.row_number().over(w).alias("_rn"))
-                .where(F.col("_rn") == need[F.col(group)])
-            )
-            for r in ranked.collect():
-                cuts[r[0]] = (r[2], r[1])
-            for g in small:
-                if g not in cuts:
-                    raise ValueError(f"group {g!r} has fewer rows than its quota {pending[g]}")
-                del pending[g]
-        if not pending:
-            break
-        counts = (
-            scope.where(F.col(group).isin(list(pending)))
-            .groupBy(group, _level_bucket(F.col(h), level).alias("_b"))
-            .count()
-            .collect()
-        )
+    if not pending:
+        return {}
+    pick = lambda values: F.create_map(*[x for g, v in values.items() for x in (F.lit(g), F.lit(v))])[F.col(group)]
+    scope = df.where(F.col(group).isin(list(pending)))
+    for level in range(_LEVELS):
+        bucket = _level_bucket(F.col(h), level)
         by_group: dict = {}
-        for g, b, n in counts:
+        for g, b, n in scope.groupBy(group, bucket.alias("_b")).count().collect():
             by_group.setdefault(g, []).append((b, n))
-        for g in list(pending):
+        chosen = {}
+        for g, quota in pending.items():
             before = 0
             for b, n in sorted(by_group.get(g, [])):
-                if before + n >= pending[g]:
-                    prefix[g].append(b)
-                    pending[g] -= before
+                if before + n >= quota:
+                    chosen[g] = b
                     break
                 before += n
             else:
                 raise ValueError(f"group {g!r} has fewer rows than its quota")
-        # rows in earlier buckets are all selected; only the chosen bucket is refined
-        level += 1
-    return cuts
+            # rows in earlier buckets are all selected; only the chosen bucket is refined
+            pending[g] = quota - before
+        scope = scope.where(bucket == pick(chosen))
+    w = Window.partitionBy(group).orderBy(F.col(h), F.col(key))
+    ranked = scope.select(group, key, h, F.row_number().over(w).alias("_rn")).where(F.col("_rn") == pick(pending))
+    return {r[0]: (r[2], r[1]) for r in ranked.collect()}
 
 
 def within_cutoffs(group: str, key: str, h: str, cuts: Mapping):

@@ -90,4 +90,4 @@ def number_lines(lines: DataFrame) -> DataFrame:
     from ..operators.logs import ranked_in_order
 
     order = (F.col("archive"), F.col("member_no"), F.col("line_no"))
-    return ranked_in_order(lines, order).withColumn("line_id", F.col("rank").cast("bigint")).drop("rank")
+    return ranked_in_order(lines, order).withColumnRenamed("rank", "line_id")

@@ -110,6 +110,8 @@ def typed_review_fields(doc: Column) -> dict[str, Column]:
 
 def parse_review_documents(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Every raw line with its JSON status and typed review fields (null unless status is ok)."""
+    # of a repeated key the last value counts; without this setting the parser refuses such a line
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = _wrapped_parses(lines, line_col, ["line_id"])
     status = _json_status(F.col(line_col), F.col("_as_array"), F.col("_as_member"))
     with_doc = parsed.select(

@@ -59,16 +59,14 @@ def test_sample_is_exact_and_partition_independent(spark):
     assert len(a) == 777 and a == b and a != c
 
 
-@pytest.mark.parametrize("threshold", [50, 0])
-def test_refined_cutoffs_equal_direct_ranking(spark, monkeypatch, threshold):
+def test_cutoffs_are_the_rows_that_a_full_ranking_gives(spark):
     df = spark.range(0, 20000).select(F.col("id").alias("k"), (F.col("id") % 3).alias("g"))
     hashed = df.withColumn("h", sampling.seeded_hash("k", 42, "t"))
     quotas = {0: 1234, 1: 10, 2: 6000}
-    direct = sampling.cutoffs(hashed, "g", "k", "h", quotas)
-    monkeypatch.setattr(sampling, "_RANK_DIRECTLY_BELOW", threshold)
-    refined = sampling.cutoffs(hashed, "g", "k", "h", quotas)
-    assert direct == refined
-    sel = hashed.where(sampling.within_cutoffs("g", "k", "h", refined)).groupBy("g").count().collect()
+    found = sampling.cutoffs(hashed, "g", "k", "h", quotas)
+    rows = sorted((r.g, r.h, r.k) for r in hashed.collect())
+    assert found == {g: [(h, k) for other, h, k in rows if other == g][n - 1] for g, n in quotas.items()}
+    sel = hashed.where(sampling.within_cutoffs("g", "k", "h", found)).groupBy("g").count().collect()
     assert {r[0]: r[1] for r in sel} == quotas
 
 

@@ -112,3 +112,12 @@ def test_line_end_is_no_part_of_a_number(spark):
 
     rows = spark.createDataFrame([("4",), (" 4.5 ",), ("4\n",)], "s STRING").select(decimal_from_text("s")).collect()
     assert [r[0] for r in rows] == [4.0, 4.5, None]
+
+
+def test_last_value_of_a_repeated_key_counts(spark):
+    from reviewlens.sources.review_json import parse_review_lines
+
+    # made up for this test
+    lines = [(1, '{"reviewText": "first", "overall": 2, "reviewText": "second"}'), (2, '{"overall": 1} {"overall": 2}')]
+    rows = parse_review_lines(spark.createDataFrame(lines, "line_id long, line string")).collect()
+    assert [(r.line_id, r.review_text, r.overall) for r in rows] == [(1, "second", 2.0)]
