@@ -17,6 +17,7 @@ from ..sources.files import write_table
 from ..sources.tables import read_table
 from .common import clean_corpus, path_exists
 from .ingest import stored_profile, stored_training_split, training_split
+from .registry import registry_table
 
 LINEAR_MODEL_NAME = "review-sentiment-linear"
 REPORT_COLUMNS = ["label", "precision", "recall", "f1", "support"]
@@ -112,9 +113,19 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def choose_scorer(spark: SparkSession, data_dir: str):
     """The model to score with and the name recorded in ``model_used``.
 
-    Scoring uses the saved linear model, trained first when none is stored;
-    the registry's transformer entries carry no loadable artifacts here.
+    The version of the linear model that was promoted last is used, recorded
+    as ``name/version``.  Without one, or when its files are missing, it is
+    the saved linear model, trained first when none is stored, recorded as
+    ``linear``.
     """
+    log = work_path(spark, data_dir, "registry", "promotions")
+    if path_exists(spark, log):
+        versions = registry_table(spark, data_dir, "model_versions", ["name", "version"]).select("name", "version", "run_id")
+        promoted = spark.read.parquet(log).where(F.col("name") == LINEAR_MODEL_NAME).join(versions, ["name", "version"])
+        champion = promoted.orderBy(F.desc("promoted_at")).first()
+        path = champion and champion["run_id"] and _linear_model_path(spark, data_dir, champion["run_id"])
+        if path and path_exists(spark, path + "/labels"):
+            return LinearTextModel.load(spark, path), f"{LINEAR_MODEL_NAME}/{champion['version']}"
     return saved_linear_model(spark, data_dir), "linear"
 
 
@@ -249,9 +260,9 @@ def finetune_transformer_classifier(
     ).withColumn("_h", seeded_hash("review_id", seed, "validation"))
     feats = feats.select("review_id", "features", "label", "split", "input_ids", "attention_mask", "_h").persist()
     train_all = feats.where(F.col("split") == "train")
-    cut = train_all.approxQuantile("_h", [0.1], 0.0)[0] if train_all.count() > 10 else None
-    validation = train_all.where(F.col("_h") <= cut) if cut is not None else train_all
-    train = train_all.where(F.col("_h") > cut) if cut is not None else train_all
+    cut = train_all.approxQuantile("_h", [0.1], 0.0)[0]
+    validation = train_all.where(F.col("_h") <= cut)
+    train = train_all.where(F.col("_h") > cut)
     test = feats.where(F.col("split") == "test")
     layers = [size, hidden, len(SENTIMENT_INDEX_ORDER)]
     run_id = _uuid.uuid4().hex

@@ -29,7 +29,7 @@ def score_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_stored(spark: SparkSession, data_dir: str, table: str, keys: list[str]) -> DataFrame:
+def registry_table(spark: SparkSession, data_dir: str, table: str, keys: list[str]) -> DataFrame:
     """A landed registry table and the rows that training jobs have added to the stored one."""
     landed = read_table(spark, data_dir, table)
     path = work_path(spark, data_dir, "registry", table)
@@ -48,8 +48,8 @@ def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     with the landed ones and stay in the registry.
     """
     promoted = reg.promote_best(
-        _with_stored(spark, data_dir, "model_versions", ["name", "version"]),
-        _with_stored(spark, data_dir, "run_metrics", ["run_id"]),
+        registry_table(spark, data_dir, "model_versions", ["name", "version"]),
+        registry_table(spark, data_dir, "run_metrics", ["run_id"]),
     )
     staged = cut_lineage(spark, promoted)
     write_table(staged.drop("promoted"), work_path(spark, data_dir, "registry", "model_versions"))

@@ -75,3 +75,18 @@ def test_promotion_keeps_registered_versions(spark, sf0001, isolated_dir):
         assert registry.promote_best_model(spark, data).count() == landed + 1
         stored = spark.read.parquet(work_path(spark, data, "registry", "model_versions"))
         assert [r.stage for r in stored.where("run_id = 'made-up-run'").collect()] == ["Production"]
+
+
+def test_scoring_uses_the_promoted_model_while_its_files_exist(spark, sf0001, isolated_dir):
+    from reviewlens.plans import registry
+    from reviewlens.session import work_path
+
+    data = isolated_dir(sf0001)
+    models.train_linear_classifier(spark, data, vocab_size=200, max_iter=5)
+    assert models.choose_scorer(spark, data)[1] == "linear"
+    trained = spark.read.parquet(work_path(spark, data, "registry", "model_versions")).first()
+    # made-up scores, the second for a run that saved no files
+    for run_id, used in ((trained.run_id, f"{trained.name}/{trained.version + 1}"), ("made-up-run", "linear")):
+        models._register(spark, data, run_id, {}, [{"label": "positive", "f1": 1.0, "precision": 0.9, "recall": 0.9}])
+        registry.promote_best_model(spark, data)
+        assert models.choose_scorer(spark, data)[1] == used
