@@ -4,8 +4,8 @@ Texts are compared after replacing every run of ASCII white space by one space.
 are combined first, so a text that fills a third of all rows leaves one row per stretch.  The rest is dealt by length
 and content hash, and every partition inserts the full byte strings into a compressed radix trie.  A terminal node
 holds the row with the smallest identifier and the number of rows.  When a trie outgrows its memory budget, its
-largest subtree moves to a file of the task, and later strings of that subtree follow it; such files are read back one
-by one at the end and removed.
+largest subtree moves to a file of the task, and later strings of that subtree follow it, as do files that parts of it
+moved to before; such files are read back at the end, one subtree after the other, and removed.
 """
 
 from __future__ import annotations
@@ -45,12 +45,13 @@ def _shared_prefix(a: bytes, b: bytes, at: int) -> int:
 
 
 class _Node:
-    __slots__ = ("children", "file", "label", "value")
+    __slots__ = ("children", "files", "label", "value")
 
     def __init__(self, label: bytes, value: Any = None):
         self.label, self.value = label, value
         self.children: dict[int, _Node] = {}
-        self.file: Any = None
+        #: Where the strings below went, each file with what its strings lack at the start; the first takes new ones.
+        self.files: list[tuple[bytes, Any]] = []
 
 
 class PatriciaTrie:
@@ -81,26 +82,28 @@ class PatriciaTrie:
                 self.size += self.overhead
             at += len(child.label)
             node = child
-            if node.file is not None:
-                pickle.dump((key[at:], value), node.file)
+            if node.files:
+                pickle.dump((key[at:], value), node.files[0][1])
                 return
         node.value = value if node.value is None else self.merge(node.value, value)
 
     def _spill(self) -> None:
         """Move the largest subtree below the first branch to a file."""
         top = self.root
-        while len(top.children) == 1 and next(iter(top.children.values())).file is None:
+        while len(top.children) == 1 and not next(iter(top.children.values())).files:
             top = next(iter(top.children.values()))
-        held = [(self._bytes(c), k) for k, c in top.children.items() if c.file is None]
+        held = [(self._bytes(c), k) for k, c in top.children.items() if not c.files]
         if not held or len(top.children) < 2:
             return
         _, key = max(held)
         node = top.children[key]
-        file = tempfile.TemporaryFile()
-        for rest, value in self._walk(node, b""):
-            pickle.dump((rest, value), file)
+        files = [(b"", tempfile.TemporaryFile())]
+        for rest, n in self._walk(node):
+            if n.value is not None:
+                pickle.dump((rest, n.value), files[0][1])
+            files += [(rest + lacking, file) for lacking, file in n.files]
         self.size -= self._bytes(node) - len(node.label)
-        node.children, node.value, node.file = {}, None, file
+        node.children, node.value, node.files = {}, None, files
 
     def _bytes(self, node: _Node) -> int:
         total, stack = 0, [node]
@@ -110,33 +113,38 @@ class PatriciaTrie:
             stack.extend(n.children.values())
         return total
 
-    def _walk(self, node: _Node, prefix: bytes) -> Iterator[tuple[bytes, Any]]:
-        stack = [(node, prefix)]
+    def _walk(self, node: _Node) -> Iterator[tuple[bytes, _Node]]:
+        """Every node from ``node`` down, with the labels on the way to it."""
+        stack = [(node, b"")]
         while stack:
             n, p = stack.pop()
-            if n.value is not None:
-                yield p, n.value
+            yield p, n
             stack.extend((c, p + c.label) for c in n.children.values())
 
     def values(self) -> Iterator[Any]:
         """The merged value of every distinct string; the trie is used up."""
-        stack = [self.root]
+        stack, spilled = [self.root], []
         while stack:
             node = stack.pop()
             if node.value is not None:
                 yield node.value
             stack.extend(node.children.values())
             node.children = {}
-            if node.file is not None:
-                part = PatriciaTrie(self.merge, self.budget, self.overhead)
-                node.file.seek(0)
+            if node.files:
+                spilled.append(node.files)
+        self.root = node = _Node(b"")  # parts may spill again, so only one trie is in memory at a time
+        for files in spilled:
+            part = PatriciaTrie(self.merge, self.budget, self.overhead)
+            for lacking, file in files:
+                file.seek(0)
                 while True:
                     try:
-                        part.insert(*pickle.load(node.file))
+                        rest, value = pickle.load(file)
                     except EOFError:
                         break
-                node.file.close()
-                yield from part.values()
+                    part.insert(lacking + rest, value)
+                file.close()
+            yield from part.values()
 
 
 def _smaller(a: tuple, b: tuple) -> tuple:
