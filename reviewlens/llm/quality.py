@@ -20,7 +20,7 @@ _BLOCK, _LEVEL = 1024, 3
 
 
 class QualityModel(NamedTuple):
-    """Dictionaries of bad and good text (empty without labels of both kinds) and the weights of the curve."""
+    """Dictionaries of bad and good text (empty without labelled texts of both kinds) and the weights of the curve."""
 
     dictionaries: tuple[bytes, bytes]
     weights: tuple[float, ...]
@@ -82,31 +82,42 @@ def held_out(doc_id: Column, part: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % part == 0, F.lit(False))
 
 
+def _excerpt(text: Column, longest: int) -> Column:
+    """A binary text of up to ``longest`` bytes as it is, a longer one as blocks spread evenly over the whole of it."""
+    n = max(2, longest // _BLOCK)
+    size = F.octet_length(text)
+    starts = [F.floor((size - _BLOCK) * F.lit(i / (n - 1))).cast("int") + 1 for i in range(n)]
+    return F.when(size <= n * _BLOCK, text).otherwise(F.concat(*[F.substring(text, start, F.lit(_BLOCK)) for start in starts]))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "quality", sample: int = 1500, longest: int = 32 << 10, dictionary: int = 110_000) -> QualityModel:
-    """Learn from up to ``sample`` labelled texts of each kind, of at most ``longest`` bytes, that are not held out.
+    """Learn from up to ``sample`` labelled texts of each kind that are not held out.
 
-    The sample is the rows with the smallest hashes.  One half of it makes the dictionaries, the other the curve, where
-    each kind weighs as much as it has labels.  Without labels of both kinds every score is the share of good ones, or
-    one half without any.
+    The sample is the rows with the smallest hashes; of a text over ``longest`` bytes, blocks from all its parts are
+    used.  One half of each kind makes the dictionaries, the other the curve, where each kind weighs as much as it has
+    labels.  Without two texts of each kind every score is the share of good labels, or one half without any.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).where("id is not null and label in (0, 1)").where(~held_out(F.col("id")))
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
+    constant = QualityModel((b"", b""), (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0, 0.0))
     if len(counts) < 2:
-        share = (counts.get(1, 0) + 0.5) / (sum(counts.values()) + 1)
-        return QualityModel((b"", b""), (float(np.log(share / (1 - share))), 0.0, 0.0, 0.0, 0.0))
-    sizes = docs.select(F.col(doc_id).alias("id"), F.octet_length(text).alias("bytes")).where(f"bytes between 1 and {longest}").distinct()
+        return constant
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")).where(F.octet_length("text") > 0)
     chosen = None
     for kind in (0, 1):
-        part = known.where(F.col("label") == kind).distinct().join(sizes.select("id").distinct(), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(sample)
+        part = known.where(F.col("label") == kind).distinct().join(texts.select("id").distinct(), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(sample)
         chosen = part if chosen is None else chosen.union(part)
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")).where(F.octet_length("text").between(1, longest))
-    rows = [(r.label, bytes(r.text)) for r in texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "text").limit(2 * sample).collect()]
-    dictionaries = tuple(_dictionary([t for k, t in rows[::2] if k == kind] or [b" "], dictionary) for kind in (0, 1))
+    drawn = texts.join(F.broadcast(chosen), "id").select("id", "label", _excerpt(F.col("text"), longest).alias("text"))
+    rows = [(r.label, bytes(r.text)) for r in drawn.orderBy(F.xxhash64("id"), "text").limit(2 * sample).collect()]
+    kinds = [[t for k, t in rows if k == kind] for kind in (0, 1)]
+    if min(map(len, kinds)) < 2:
+        return constant
+    dictionaries = tuple(_dictionary(own[::2], dictionary) for own in kinds)
     scorer = Scorer(QualityModel(dictionaries, (0.0,) * 5))
-    rest = rows[1::2] or rows
+    rest = [(k, t) for k, own in enumerate(kinds) for t in own[1::2]]
     x, y = np.array([scorer.features(t) for _, t in rest]), np.array([k for k, _ in rest])
-    drawn = {k: max(1, int((y == k).sum())) for k in (0, 1)}
-    weight = np.array([counts[k] / drawn[k] for k in y.tolist()]) * len(y) / sum(counts.values())
+    weight = np.array([counts[k] / len(kinds[k][1::2]) for k in y.tolist()]) * len(y) / sum(counts.values())
     return QualityModel(dictionaries, tuple(map(float, _fit_curve(x, y, weight))))
 
 
@@ -124,7 +135,9 @@ def score_quality(docs: DataFrame, model: QualityModel, doc_id: str = "doc_id",
 
 
 def keep_good(docs: DataFrame, model: QualityModel, text: str = "text", threshold: float = 0.3) -> DataFrame:
-    """The rows whose score reaches ``threshold``, all columns unchanged."""
+    """The rows whose score reaches ``threshold``, all columns unchanged; all rows if the model can't tell texts apart."""
+    if not all(model.dictionaries):
+        return docs
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
