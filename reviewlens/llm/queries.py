@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ..session import shared_root
 from ..sources.tables import read_table
-from . import byte_bpe, decontaminate, exact_dedup, language_model, near_dedup, personal_data, quality, repeated_passages, secrets, warc
+from . import byte_bpe, decontaminate, exact_dedup, language_model, near_dedup, personal_data, quality, ranked_search, repeated_passages, secrets, toxicity, warc
 
 
 def joined_digest(strings: Column, by: str = ",") -> Column:
@@ -90,3 +90,15 @@ def personal_data_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     fixed = F.concat(*[named[k] for k in personal_data.KINDS[:-1]])
     counts = [F.size(k).cast("long").alias(f"n_{k}") for k in personal_data.KINDS[:-1]]
     return found.select("doc_id", *counts, joined_digest(fixed).alias("base_sha256"), F.array_join(F.concat(fixed, named["other"]), ",").alias("spans"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of each document, learnt from four fifths of the labelled ones."""
+    docs = read_table(spark, sf_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    return scored.select("doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
