@@ -13,11 +13,12 @@ from __future__ import annotations
 import hashlib
 import pickle
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from .words import as_bytes, pieces
 
@@ -57,10 +58,11 @@ class _Node:
 class PatriciaTrie:
     """Byte strings with values; equal strings merge their values with ``merge``.
 
-    ``budget`` bounds the bytes of labels in memory, apart from a single string that is longer.
+    ``budget`` bounds the bytes in memory, apart from a single string that is longer: those of the labels, and
+    ``overhead`` for each node and its value.
     """
 
-    def __init__(self, merge: Callable[[Any, Any], Any], budget: int = 128 << 20, overhead: int = 300):
+    def __init__(self, merge: Callable[[Any, Any], Any], budget: int = 128 << 20, overhead: int = 700):
         self.root, self.merge, self.budget, self.overhead, self.size = _Node(b""), merge, budget, overhead, 0
 
     def insert(self, key: bytes, value: Any) -> None:
@@ -149,7 +151,7 @@ class PatriciaTrie:
 
 def _smaller(a: tuple, b: tuple) -> tuple:
     """Of two (identifier, row, count): the one with the smaller identifier, null last, with both counts."""
-    first = a if (a[0] is None, a[0] or 0) <= (b[0] is None, b[0] or 0) else b
+    first = a if b[0] is None or (a[0] is not None and a[0] <= b[0]) else b
     return first[0], first[1], a[2] + b[2]
 
 
@@ -168,54 +170,37 @@ def text_digests(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(digest, f"doc_id {kind}, text_sha256 string")
 
 
-def text_owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", carry: bool = False, budget: int = 128 << 20, stretch: int = 16 << 20) -> DataFrame:
+def text_owners(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", budget: int = 128 << 20, stretch: int = 4 << 20) -> DataFrame:
     """One row per distinct text: text_sha256, keep_id (smallest identifier, null only if all are), group_size.
 
-    With ``carry``, a struct column ``row`` has all columns of the row that stays; of rows with the same smallest
-    identifier, any one.  ``stretch`` is the text, in bytes, within which copies are combined before the shuffle.
+    ``stretch`` is the text, in bytes, within which copies are combined before the shuffle.
     """
     kind = docs.schema[doc_id].dataType
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]) if carry else F.lit(None).cast("struct<x:int>")
-    slim = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"), row.alias("row"))
-    dealt = T.StructType([T.StructField("length", T.LongType()), T.StructField("text_sha256", T.StringType()), T.StructField("id", kind), T.StructField("copies", T.LongType()), *slim.schema.fields[1:]])
+    slim = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"))
+    dealt = T.StructType([T.StructField("length", T.LongType()), T.StructField("text_sha256", T.StringType()), T.StructField("id", kind), T.StructField("copies", T.LongType()), T.StructField("text", T.BinaryType())])
 
     def combine(batches):
         for b in pieces(batches, "text", stretch):
-            texts, ids, seen = [squeeze(t) for t in as_bytes(b.column("text"))], b.column("id").to_pylist(), {}
-            for i, (t, k) in enumerate(zip(texts, ids, strict=True)):
-                seen[t] = _smaller(seen[t], (k, i, 1)) if t in seen else (k, i, 1)
-            rows = b.take(pa.array([v[1] for v in seen.values()], pa.int64()))
+            seen: dict[bytes, tuple] = {}
+            for t, k in zip(as_bytes(b.column("text")), b.column("id").to_pylist(), strict=True):
+                plain = squeeze(t)
+                seen[plain] = _smaller(seen[plain], (k, None, 1)) if plain in seen else (k, None, 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(len, seen), pa.int64()), pa.array(map(_digest, seen), pa.string()), rows.column("id"), pa.array([v[2] for v in seen.values()], pa.int64()), rows.column("text"), rows.column("row")],
+                [pa.array(map(len, seen), pa.int64()), pa.array(map(_digest, seen), pa.string()), pa.array([v[0] for v in seen.values()], b.schema.field("id").type), pa.array([v[2] for v in seen.values()], pa.int64()), pa.array(seen, pa.binary())],
                 [f.name for f in dealt],
             )
 
-    out = T.StructType([T.StructField("text_sha256", T.StringType()), T.StructField("keep_id", kind), T.StructField("group_size", T.LongType()), *([slim.schema["text"], slim.schema["row"]] if carry else [])])
+    out = T.StructType([T.StructField("text_sha256", T.StringType()), T.StructField("keep_id", kind), T.StructField("group_size", T.LongType())])
 
     def own(batches):
-        trie, types = PatriciaTrie(_smaller, budget), None
+        trie, id_type = PatriciaTrie(_smaller, budget), None
         for b in pieces(batches, "text", stretch):
-            types = b.schema
-            texts = as_bytes(b.column("text"))
-            rows = b.column("row").to_pylist() if carry else [None] * len(texts)
-            for t, digest, k, n, r in zip(texts, b.column("text_sha256").to_pylist(), b.column("id").to_pylist(), b.column("copies").to_pylist(), rows, strict=True):
-                plain = squeeze(t)
-                # the text as it was is kept only where it differs from the trie's own string
-                trie.insert(plain, (k, (digest, r, t) if carry else digest, n))
-        held: list[tuple] = []
-
-        def batch():
-            first = [pa.array([x[1][0] if carry else x[1] for x in held], pa.string()), pa.array([x[0] for x in held], types.field("id").type), pa.array([x[2] for x in held], pa.int64())]
-            more = [pa.array([x[1][2] for x in held], pa.binary()), pa.array([x[1][1] for x in held], types.field("row").type)] if carry else []
-            return pa.RecordBatch.from_arrays(first + more, [f.name for f in out])
-
-        for value in trie.values():
-            held.append(value)
-            if len(held) == 2000:
-                yield batch()
-                held = []
-        if held:
-            yield batch()
+            id_type = b.schema.field("id").type
+            for t, digest, k, n in zip(as_bytes(b.column("text")), *(b.column(c).to_pylist() for c in ("text_sha256", "id", "copies")), strict=True):
+                trie.insert(t, (k, digest, n))
+        values = trie.values()
+        while held := list(islice(values, 10_000)):
+            yield pa.RecordBatch.from_arrays([pa.array([x[1] for x in held], pa.string()), pa.array([x[0] for x in held], id_type), pa.array([x[2] for x in held], pa.int64())], [f.name for f in out])
 
     return slim.mapInArrow(combine, dealt).repartition("length", "text_sha256").mapInArrow(own, out)
 
@@ -234,6 +219,28 @@ def find_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def drop_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group of equal texts, with all its columns unchanged."""
-    owners = text_owners(docs, doc_id, text, carry=True)
-    return owners.select(*[F.col("text").cast(docs.schema[text].dataType).alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])
+    """One row of each group of equal texts, with all its columns unchanged.
+
+    That with the smallest identifier stays, null last, and any one of those that repeat it with the same text.  The
+    tries decide this from texts and identifiers alone; the rows are then found by digest and identifier.
+    """
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    id_name, text_name = (names[docs.columns.index(c)] for c in (doc_id, text))
+
+    def key(digest: Column | str, owner: Column | str) -> Column:
+        # one value for both, so that a text which many identifiers share is spread by them
+        return F.concat(digest, F.coalesce(F.concat(F.lit("="), F.col(owner).cast("string")), F.lit("")))
+
+    def mark(batches):
+        for b in pieces(batches, text_name):
+            digests, first = [_digest(squeeze(t)) for t in as_bytes(b.column(names.index(text_name)))], {}
+            for i, same in enumerate(zip(digests, b.column(names.index(id_name)).to_pylist(), strict=True)):
+                first.setdefault(same, i)
+            rows = pa.array(first.values(), pa.int64())
+            yield pa.RecordBatch.from_arrays([*b.take(rows).columns, pa.array(digests, pa.string()).take(rows)], [*names, "text_sha256"])
+
+    renamed = docs.toDF(*names)
+    marked = renamed.mapInArrow(mark, T.StructType([*renamed.schema.fields, T.StructField("text_sha256", T.StringType())]))
+    owners = text_owners(docs, doc_id, text).select(key("text_sha256", "keep_id").alias("owner"))
+    kept = marked.withColumn("owner", key("text_sha256", id_name)).join(owners, "owner", "left_semi").dropDuplicates(["owner"])
+    return kept.select(*[F.col(n).alias(c) for n, c in zip(names, docs.columns, strict=True)])
