@@ -26,23 +26,37 @@ from .words import pieces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def _parse(lines: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines()) if a}
+
+
+def _by_rank(ranks: dict[bytes, int]) -> list[bytes]:
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def read_tokens(lines: bytes) -> list[bytes]:
+    """The tokens of a rank file in the order of their ranks."""
+    return _by_rank(_parse(lines))
+
+
 class Vocabulary:
     """Tokens and their ranks; answers which tokens may stand side by side."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            self.tokens[rank] = token
+        self.tokens = _by_rank(ranks)
         self.starts = {t[:i] for t in ranks for i in range(1, len(t) + 1)}
         self.longest = max(map(len, ranks), default=1)
-        self.known_pairs: dict[tuple[int, int], bool] = {}
+        self.known_pairs: dict[int, bool] = {}  # by both tokens in one number
         self._edges: dict[tuple[int, int], list[tuple[int, bytes]]] = {}
 
     @classmethod
     def parse(cls, lines: bytes) -> Vocabulary:
         """Lines of a base64 token and its rank."""
-        return cls({base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines()) if a})
+        return cls(_parse(lines))
 
     def merges(self, piece: bytes) -> Iterator[tuple[int, list[bytes]]]:
         """The parts of ``piece`` at first and after each merge, lowest rank first, with that rank; slow, for short pieces."""
@@ -72,11 +86,11 @@ class Vocabulary:
 
     def fits(self, left: int, right: int) -> bool:
         """Whether the two tokens are the encoding of their joined bytes."""
-        known = self.known_pairs.get((left, right))
+        known = self.known_pairs.get(left << 32 | right)
         if known is None:
-            if len(self.known_pairs) > 1_000_000:
+            if len(self.known_pairs) > 600_000:
                 self.known_pairs.clear()
-            known = self.known_pairs[left, right] = self._stay_apart(self.edge(left, -1), self.edge(right, 0))
+            known = self.known_pairs[left << 32 | right] = self._stay_apart(self.edge(left, -1), self.edge(right, 0))
         return known
 
     def _stay_apart(self, left: list[tuple[int, bytes]], right: list[tuple[int, bytes]]) -> bool:
@@ -120,7 +134,7 @@ class PrefixTable:
                 if part not in starts:
                     break
                 if last[end] < 0 and (rank := rank_of(part)) is not None:
-                    known = fits_of((left, rank)) if i else True
+                    known = fits_of(left << 32 | rank) if i else True
                     if known or known is None and fits(left, rank):
                         last[end] = rank
 
@@ -140,18 +154,21 @@ class PrefixTable:
 
 
 class Encoder:
-    """Encodes texts; pieces seen before are looked up, of which it keeps the last ``keep`` to twice as many."""
+    """Encodes texts; pieces seen before are looked up, of which it keeps the last ``keep`` bytes to twice as many."""
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, keep: int = 200_000):
-        self.vocabulary, self.split, self.keep = vocabulary, regex.compile(pattern).findall, keep
+    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, keep: int = 48 << 20):
+        self.vocabulary, self.split, self.keep, self.held = vocabulary, regex.compile(pattern).findall, keep, 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def piece(self, piece: str) -> bytes:
         packed = self.older.get(piece) or self._encode_piece(piece)
-        if len(self.known) >= self.keep:
-            self.older, self.known = self.known, {}
-        self.known[piece] = packed
+        size = 4 * len(piece) + len(packed) + 200  # with what Python needs for both
+        if self.held + size > self.keep:
+            self.older, self.known, self.held = self.known, {}, 0
+        if size <= self.keep:
+            self.known[piece] = packed
+            self.held += size
         return packed
 
     def _encode_piece(self, piece: str) -> bytes:
@@ -201,7 +218,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def decode(batches):
-        tokens = pa.array(_encoder(shared.value, SPLIT_PATTERN).vocabulary.tokens, pa.binary())
+        tokens = pa.array(read_tokens(shared.value), pa.binary())
         for b in batches:
             lists = b.column("ids")
             ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
