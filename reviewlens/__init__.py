@@ -14,6 +14,6 @@ Layout:
 * ``streaming``  Structured Streaming versions of the continuous jobs.
 """
 
-__version__ = "0.2.1"
+__version__ = "0.3.0"
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.cleaning import clean_reviews
 from ..session import shared_root, work_path
 from ..sources.files import write_table
+from ..sources.prediction_log import LOG_COLUMNS
 from ..sources.review_json import parse_review_documents
 from ..sources.tables import read_table, spread, table_path
 
@@ -31,6 +32,21 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive_clean_corpus(spark, data_dir)
 
 
+def added_predictions_path(spark: SparkSession, data_dir: str) -> str:
+    """Where scoring jobs append their rows to the prediction log."""
+    return work_path(spark, data_dir, "prediction_log")
+
+
+def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole prediction log: the landed rows and those that scoring jobs have added."""
+    landed = read_table(spark, data_dir, "prediction_log").select(*LOG_COLUMNS)
+    path = added_predictions_path(spark, data_dir)
+    if not path_exists(spark, path):
+        return landed
+    added = spark.read.schema(landed.schema).parquet(path)
+    return landed.unionByName(added.select(*LOG_COLUMNS))
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write ``df`` once to the cluster's checkpoint folder and continue from the written copy.
 

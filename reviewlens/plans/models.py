@@ -14,8 +14,9 @@ from ..operators import requests as req
 from ..operators.classifier import LinearTextModel, fit_linear_classifier, score_texts
 from ..session import ensure_utc, work_path
 from ..sources.files import write_table
+from ..sources.prediction_log import append_new_predictions, prediction_log_rows
 from ..sources.tables import read_table
-from .common import clean_corpus, path_exists
+from .common import added_predictions_path, clean_corpus, path_exists, prediction_log
 from .ingest import stored_profile, stored_training_split, training_split
 from .registry import registry_table
 
@@ -144,6 +145,22 @@ def score_accepted(model: LinearTextModel, model_used: str, accepted: DataFrame,
     )
 
 
+def log_scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the accepted requests, append those not logged yet to the prediction log and return the whole log.
+
+    Logged rows hold the unrounded confidence and the time they are written.
+    An id that the log has is left alone, so running the job again adds nothing.
+    """
+    ensure_utc(spark)
+    checked = req.validate_requests(read_table(spark, data_dir, "score_requests")).where(F.col("accepted"))
+    model, _ = choose_scorer(spark, data_dir)
+    log = prediction_log(spark, data_dir)
+    new = checked.join(log.select(F.col("id").alias("request_id")), "request_id", "left_anti")
+    scored = score_texts(model, new.withColumnRenamed("review_text", "text").withColumn("received_at", F.current_timestamp()))
+    append_new_predictions(prediction_log_rows(scored), added_predictions_path(spark, data_dir), log)
+    return prediction_log(spark, data_dir)
+
+
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate scoring requests and score every accepted request id once."""
     ensure_utc(spark)

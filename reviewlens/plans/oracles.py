@@ -51,4 +51,6 @@ ORACLES = {
     "recent_preview": reports.RECENT_PREVIEW_SQL,
     "corpus_profile": ingest.CORPUS_PROFILE_SQL,
     "late_review_report": products.LATE_REVIEW_REPORT_SQL,
+    "product_aspect_trend": products.PRODUCT_ASPECT_TREND_SQL,
+    "daily_distribution_drift": products.DAILY_DISTRIBUTION_DRIFT_SQL,
 }

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.scoring import utc_date
+from ..functions.scoring import utc, utc_date
 from ..functions.text import DASHBOARD_ASPECTS, SENTIMENTS
 from ..operators.cleaning import clean_reviews
 from ..session import ensure_utc
 from ..sources.tables import read_table
-from .common import cut_lineage, review_documents
-from .ingest import CLEAN_REVIEWS_SQL, PARSE_REVIEW_LINES_SQL
+from .common import clean_corpus, cut_lineage, prediction_log, review_documents
+from .ingest import CLEAN_REVIEWS_SQL, PARSE_REVIEW_LINES_SQL, stored_profile
 
 
 def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def aspect_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trend of logged predictions per known aspect and sentiment (exact strings), zero-filled per day."""
     ensure_utc(spark)
-    log = read_table(spark, data_dir, "prediction_log")
+    log = prediction_log(spark, data_dir)
     counts = log.groupBy(utc_date("timestamp").alias("log_date")).agg(
         *[
             F.count_if((F.col("aspect") == a) & (F.col("predicted") == s)).alias(f"{a}|{s}")
@@ -53,8 +53,95 @@ def aspect_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("log_date", F.inline(F.array(*rows)))
 
 
+def product_aspect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, aspect and week: the share of negative reviews, and whether it is above that of all earlier weeks.
+
+    Reviews without a product or a time don't count.  The running totals are
+    kept per product and aspect over weekly counts, so their size is that of
+    the calendar, however many reviews a product has.
+    """
+    ensure_utc(spark)
+    meta = review_documents(spark, data_dir).where((F.col("json_status") == "ok") & F.col("asin").isNotNull() & F.col("review_time").isNotNull())
+    week = F.to_date(F.date_trunc("week", utc("review_time"))).alias("week")
+    rows = clean_corpus(spark, data_dir).select("review_id", "aspect", "sentiment").join(
+        meta.select(F.col("line_id").alias("review_id"), "asin", week), "review_id"
+    )
+    weekly = rows.groupBy("asin", "aspect", "week").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(F.col("sentiment") == "negative").alias("negative")
+    )
+    earlier = Window.partitionBy("asin", "aspect").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    share = weekly.withColumn("negative_share", F.col("negative") / F.col("reviews")).withColumn(
+        "earlier_share", F.sum("negative").over(earlier) / F.sum("reviews").over(earlier)
+    )
+    return share.withColumn("worse", F.col("negative_share") > F.col("earlier_share"))
+
+
+def daily_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kullback-Leibler divergence of each day's predicted sentiments and requested aspects from the corpus profile.
+
+    Values that the profile doesn't know are left out of the day's shares; a
+    day without any other value has no divergence.
+    """
+    ensure_utc(spark)
+    both = F.array(
+        F.struct(F.lit("sentiment").alias("kind"), F.col("predicted").alias("value")),
+        F.struct(F.lit("aspect").alias("kind"), F.col("aspect").alias("value")),
+    )
+    counts = prediction_log(spark, data_dir).select(utc_date("timestamp").alias("log_date"), F.inline(both))
+    counts = counts.groupBy("log_date", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    profile = stored_profile(spark, data_dir)
+    shares = [profile.select(F.lit(kind).alias("kind"), F.explode(f"{kind}_dist").alias("value", "share")) for kind in ("sentiment", "aspect")]
+    # one row per sentiment and per aspect of the lexicon
+    known = counts.join(F.broadcast(shares[0].unionByName(shares[1])), ["kind", "value"], "left")
+
+    def divergence(kind: str):
+        n = F.when((F.col("kind") == kind) & F.col("share").isNotNull(), F.col("n"))
+        total = F.sum(n)
+        return (F.sum(n * F.ln(n / F.col("share"))) / total - F.ln(total)).alias(f"{kind}_divergence")
+
+    rows = F.sum(F.when(F.col("kind") == "sentiment", F.col("n"))).alias("rows")
+    return known.groupBy("log_date").agg(rows, divergence("sentiment"), divergence("aspect"))
+
+
 # Reference SQL (DuckDB dialect, one view per table).
 
+PRODUCT_ASPECT_TREND_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + "), meta AS ("
+    + PARSE_REVIEW_LINES_SQL
+    + """),
+weekly AS (
+  SELECT m.asin, c.aspect, CAST(date_trunc('week', m.review_time) AS DATE) AS week, count(*) AS reviews,
+         count(*) FILTER (WHERE c.sentiment = 'negative') AS negative
+  FROM clean c JOIN meta m ON c.review_id = m.line_id WHERE m.asin IS NOT NULL AND m.review_time IS NOT NULL GROUP BY ALL),
+shares AS (
+  SELECT *, negative / reviews AS negative_share, sum(negative) OVER earlier / sum(reviews) OVER earlier AS earlier_share
+  FROM weekly WINDOW earlier AS (PARTITION BY asin, aspect ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT *, negative_share > earlier_share AS worse FROM shares
+"""
+)
+
+DAILY_DISTRIBUTION_DRIFT_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + """),
+share AS (
+  SELECT 'sentiment' AS kind, sentiment AS value, count(*) / (SELECT count(*) FROM clean) AS q FROM clean GROUP BY sentiment
+  UNION ALL SELECT 'aspect', aspect, count(*) / (SELECT count(*) FROM clean) FROM clean GROUP BY aspect),
+logged AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS log_date, 'sentiment' AS kind, predicted AS value FROM prediction_log
+  UNION ALL SELECT CAST(timezone('UTC', "timestamp") AS DATE), 'aspect', aspect FROM prediction_log),
+day AS (
+  SELECT log_date, kind, value, q, count(*) / sum(count(*)) OVER (PARTITION BY log_date, kind) AS p
+  FROM logged JOIN share USING (kind, value) GROUP BY log_date, kind, value, q)
+SELECT l.log_date, count(*) AS rows,
+       (SELECT sum(p * ln(p / q)) FROM day d WHERE d.log_date = l.log_date AND d.kind = 'sentiment') AS sentiment_divergence,
+       (SELECT sum(p * ln(p / q)) FROM day d WHERE d.log_date = l.log_date AND d.kind = 'aspect') AS aspect_divergence
+FROM logged l WHERE l.kind = 'sentiment' GROUP BY l.log_date
+"""
+)
+
 ASPECT_SENTIMENT_DAILY_SQL = """
 WITH d AS (SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS log_date, aspect, predicted FROM prediction_log),
 days AS (SELECT DISTINCT log_date FROM d),

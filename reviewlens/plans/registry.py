@@ -44,18 +44,26 @@ def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The registry is rewritten whole, merged on (name, version): it is a
     small, fixed-size table, and the new state is staged first so the table
     is never read and overwritten in one step.  Promotions are appended to a
-    log, one row per name.  Versions that training jobs registered compete
-    with the landed ones and stay in the registry.
+    log, one row per name; versions promoted earlier stay in Production.
+    Versions that training jobs registered compete with the landed ones and
+    stay in the registry.
     """
     promoted = reg.promote_best(
         registry_table(spark, data_dir, "model_versions", ["name", "version"]),
         registry_table(spark, data_dir, "run_metrics", ["run_id"]),
     )
+    log = work_path(spark, data_dir, "registry", "promotions")
+    if path_exists(spark, log):
+        earlier = spark.read.parquet(log).select("name", "version").distinct().withColumn("_earlier", F.lit(True))
+        stage = F.when(F.col("_earlier"), F.lit("Production")).otherwise(F.col("stage"))
+        promoted = promoted.join(earlier, ["name", "version"], "left").select(
+            *[stage.alias(c) if c == "stage" else F.col(c) for c in promoted.columns]
+        )
     staged = cut_lineage(spark, promoted)
     write_table(staged.drop("promoted"), work_path(spark, data_dir, "registry", "model_versions"))
     staged.where(F.col("promoted")).select("name", "version", F.current_timestamp().alias("promoted_at")).write.mode(
         "append"
-    ).parquet(work_path(spark, data_dir, "registry", "promotions"))
+    ).parquet(log)
     return staged
 
 

@@ -11,6 +11,7 @@ from ..session import ensure_utc, work_path
 from ..sources import service_log as svc
 from ..sources.files import write_table
 from ..sources.tables import read_table, spread
+from .common import prediction_log
 from .ingest import CLEAN_MEAN_LENGTH_SQL, stored_profile
 
 LOG_COLUMNS = ["id", "review_text", "predicted", "confidence", "aspect", "ground_truth", "timestamp", "text_length"]
@@ -18,7 +19,7 @@ LOG_COLUMNS = ["id", "review_text", "predicted", "confidence", "aspect", "ground
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, data_dir, "prediction_log")
+    return prediction_log(spark, data_dir)
 
 
 def recent_predictions(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

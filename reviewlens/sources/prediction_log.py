@@ -1,4 +1,7 @@
-"""The prediction log: append-only, partitioned by UTC date, readable as a batch or a stream."""
+"""The prediction log: append-only, partitioned by UTC date, readable as a batch or a stream.
+
+Rows that scoring jobs add are stored beside the landed log, and everything that reports on the log reads both.
+"""
 
 from __future__ import annotations
 
@@ -38,6 +41,14 @@ def append_predictions(rows: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
+def append_new_predictions(rows: DataFrame, path: str, logged: DataFrame) -> None:
+    """Append the rows whose id is not in ``logged`` yet, so a repeated or restarted job adds nothing twice.
+
+    Only ids are compared; a job that failed half-way leaves whole rows, and its next run adds the others.
+    """
+    append_predictions(rows.join(logged.select("id"), "id", "left_anti"), path)
+
+
 def scan_predictions(spark: SparkSession, path: str) -> DataFrame:
     """The log as the dashboard lists it: id, text, label, unrounded confidence, aspect, time."""
     return spark.read.parquet(path).select(

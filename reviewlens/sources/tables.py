@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "review_lines",
+    "review_archives",
     "score_requests",
     "prediction_log",
     "service_log",

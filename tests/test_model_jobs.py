@@ -90,3 +90,35 @@ def test_scoring_uses_the_promoted_model_while_its_files_exist(spark, sf0001, is
         models._register(spark, data, run_id, {}, [{"label": "positive", "f1": 1.0, "precision": 0.9, "recall": 0.9}])
         registry.promote_best_model(spark, data)
         assert models.choose_scorer(spark, data)[1] == used
+
+
+def test_earlier_promotions_stay(spark, sf0001, isolated_dir):
+    from reviewlens.plans import registry
+
+    data = isolated_dir(sf0001)
+    perfect = [{"label": "positive", "f1": 1.0, "precision": 1.0, "recall": 1.0}]
+    won = []
+    for run in ("made-up-run-1", "made-up-run-2"):
+        models._register(spark, data, run, {}, perfect)
+        rows = registry.promote_best_model(spark, data).where(F.col("name") == models.LINEAR_MODEL_NAME).collect()
+        won += [r.version for r in rows if r.promoted]
+        assert [r.run_id for r in rows if r.promoted] == [run]
+        assert set(won) <= {r.version for r in rows if r.stage == "Production"}
+    assert len(set(won)) == 2
+
+
+def test_scored_requests_join_the_log_once(spark, sf0001, isolated_dir):
+    from reviewlens.plans import reports
+
+    data = isolated_dir(sf0001)
+    landed = spark.read.parquet(f"{sf0001}/prediction_log.parquet")
+    low = reports.low_confidence_count(spark, data).first()[0]
+    log = models.log_scored_requests(spark, data)
+    want = {r.request_id: r for r in models.batch_score_requests(spark, data).collect()}
+    added = {r.id: r for r in log.join(landed, "id", "left_anti").collect()}
+    assert log.exceptAll(landed.select(log.columns)).count() == len(added) == len(want) and added.keys() == want.keys()
+    assert all(round(r.confidence, 3) == pytest.approx(want[i].confidence, abs=1.1e-3) and r.predicted == want[i].predicted for i, r in added.items())
+    assert all(len(r.review_text) == min(500, r.text_length) and r.ground_truth is None for r in added.values())
+    assert models.log_scored_requests(spark, data).count() == log.count()
+    # reports read the added rows, with their unrounded confidence
+    assert reports.low_confidence_count(spark, data).first()[0] == low + sum(r.confidence < 0.6 for r in added.values())

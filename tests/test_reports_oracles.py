@@ -60,6 +60,8 @@ QUERIES = {
     "recent_preview": reports.recent_preview,
     "corpus_profile": ingest.corpus_profile,
     "late_review_report": products.late_review_report,
+    "product_aspect_trend": products.product_aspect_trend,
+    "daily_distribution_drift": products.daily_distribution_drift,
 }
 
 

@@ -15,13 +15,17 @@ def test_zip_members_in_archive_order(spark, scratch):
         z.writestr("electronics/", "")
         z.writestr("electronics/a.json", '{"reviewText": "first"}\n{"reviewText": "second"}\n')
         z.writestr("electronics/b.txt", "not json\n\n{\"reviewText\": \"last\"}")
-    lines = number_lines(scan_zip_lines(spark, scratch + "/*.zip")).orderBy("line_id").collect()
+    with open(f"{scratch}/reviews_002.zip", "wb") as damaged:
+        damaged.write(b"PK made up, cut short")
+    read = scan_zip_lines(spark, scratch + "/*.zip")
+    assert [(r.archive, r.member_no) for r in read.where("error is not null").collect()] == [("reviews_002.zip", None)]
+    lines = number_lines(read.where("error is null")).orderBy("line_id").collect()
     assert [(r.member_no, r.line_no, r.line) for r in lines] == [
-        (1, 1, '{"reviewText": "first"}'),
-        (1, 2, '{"reviewText": "second"}'),
-        (2, 1, "not json"),
-        (2, 2, ""),
-        (2, 3, '{"reviewText": "last"}'),
+        (2, 1, '{"reviewText": "first"}'),
+        (2, 2, '{"reviewText": "second"}'),
+        (3, 1, "not json"),
+        (3, 2, ""),
+        (3, 3, '{"reviewText": "last"}'),
     ]
     assert [r.line_id for r in lines] == [1, 2, 3, 4, 5]
 
