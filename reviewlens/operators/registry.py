@@ -55,9 +55,13 @@ def score_model_versions(versions: DataFrame, metrics: DataFrame, keys: Sequence
     )
 
 
-def promote_best(versions: DataFrame, metrics: DataFrame, keys: Sequence[str] = SCORE_KEYS) -> DataFrame:
-    """The registry after promoting, per name, the best-scoring latest-per-stage version to Production."""
-    candidates = latest_model_versions(versions).select("name", "version")
+def promote_best(versions: DataFrame, metrics: DataFrame, keys: Sequence[str] = SCORE_KEYS, candidates: DataFrame | None = None) -> DataFrame:
+    """The registry after promoting, per name, the best-scoring candidate to Production.
+
+    ``candidates`` (name, version) are by default the latest version of each name and stage.
+    """
+    if candidates is None:
+        candidates = latest_model_versions(versions).select("name", "version")
     scored = score_model_versions(versions, metrics, keys).join(candidates, ["name", "version"], "left_semi")
     winners = scored.groupBy("name").agg(
         F.max_by("version", F.struct("score", "version")).alias("version")

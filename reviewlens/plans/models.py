@@ -37,41 +37,51 @@ def _report(scored: DataFrame) -> DataFrame:
     return report.select(*REPORT_COLUMNS)
 
 
-def _register(spark: SparkSession, data_dir: str, run_id: str, params: dict, report_rows: list) -> None:
-    """Append parameters and test metrics to run metrics and register a new model version."""
-    metrics = [(f"param_{k}", float(v)) for k, v in params.items()]
-    f1s = []
-    for r in report_rows:
-        metrics += [(f"f1_score_{r['label']}", r["f1"]), (f"precision_{r['label']}", r["precision"]), (f"recall_{r['label']}", r["recall"])]
-        f1s.append(r["f1"])
-    metrics.append(("macro_f1_score", sum(f1s) / len(f1s) if f1s else float("nan")))
-    spark.createDataFrame([(run_id, k, float(v), 0) for k, v in metrics], "run_id STRING, key STRING, value DOUBLE, step BIGINT").withColumn(
+def log_run(spark: SparkSession, data_dir: str, run_id: str, metrics: list[tuple[str, float, int]]) -> None:
+    """Append (key, value, step) entries of a run to the run metrics."""
+    rows = [(run_id, k, float(v), int(step)) for k, v, step in metrics]
+    spark.createDataFrame(rows, "run_id STRING, key STRING, value DOUBLE, step BIGINT").withColumn(
         "ts", F.current_timestamp()
     ).write.mode("append").parquet(_registry_path(spark, data_dir, "run_metrics"))
+
+
+def register_versions(spark: SparkSession, data_dir: str, name: str, runs: list[tuple[str, str]]) -> list[int]:
+    """Register the (run_id, flavor) pairs as the next versions of a model, in one write; returns their numbers."""
     versions_path = _registry_path(spark, data_dir, "model_versions")
-    versions = read_table(spark, data_dir, "model_versions").select("name", "version")
-    if path_exists(spark, versions_path):
-        versions = versions.union(spark.read.parquet(versions_path).select("name", "version"))
-    latest = versions.where(F.col("name") == LINEAR_MODEL_NAME).agg(F.max("version")).first()[0] or 0
-    spark.createDataFrame(
-        [(LINEAR_MODEL_NAME, latest + 1, run_id, "None", "linear")],
-        "name STRING, version INT, run_id STRING, stage STRING, flavor STRING",
-    ).withColumn("created_at", F.current_timestamp()).select(
-        "name", "version", "run_id", "stage", "created_at", "flavor"
-    ).write.mode("append").parquet(versions_path)
+    versions = registry_table(spark, data_dir, "model_versions", ["name", "version"])
+    latest = versions.where(F.col("name") == name).agg(F.max("version")).first()[0] or 0
+    rows = [(name, latest + i, run_id, "None", flavor) for i, (run_id, flavor) in enumerate(runs, start=1)]
+    spark.createDataFrame(rows, "name STRING, version INT, run_id STRING, stage STRING, flavor STRING").withColumn(
+        "created_at", F.current_timestamp()
+    ).select("name", "version", "run_id", "stage", "created_at", "flavor").coalesce(1).write.mode("append").parquet(versions_path)
+    return [r[1] for r in rows]
+
+
+def _register(spark: SparkSession, data_dir: str, run_id: str, params: dict, report_rows: list, name: str | None = LINEAR_MODEL_NAME) -> None:
+    """Log a linear model's parameters and test metrics, and register it as a new version of ``name``, if any."""
+    metrics = [(f"param_{k}", v, 0) for k, v in params.items()]
+    for r in report_rows:
+        metrics += [(f"{key}_{r['label']}", r[value], 0) for key, value in (("f1_score", "f1"), ("precision", "precision"), ("recall", "recall"))]
+    f1s = [r["f1"] for r in report_rows]
+    metrics.append(("macro_f1_score", sum(f1s) / len(f1s) if f1s else float("nan"), 0))
+    log_run(spark, data_dir, run_id, metrics)
+    if name:
+        register_versions(spark, data_dir, name, [(run_id, "linear")])
 
 
-def train_linear_classifier(
+def train_linear(
     spark: SparkSession,
     data_dir: str,
     vocab_size: int = 50000,
     C: float = 1.0,
     max_iter: int = 1000,
-) -> DataFrame:
-    """Fit the weighted TF-IDF logistic regression on the train split and report per-class test quality.
+    name: str | None = LINEAR_MODEL_NAME,
+) -> tuple[str, list[dict]]:
+    """Fit the weighted TF-IDF logistic regression on the train split; returns its run and per-class test quality.
 
     Saves the model with its label list, logs parameters and metrics to the
-    run metrics, registers a new version, and warns if the fit hit its cap.
+    run metrics, registers a new version of ``name``, if any, and warns if
+    the fit hit its cap.
     """
     split = training_split(spark, data_dir)
     train = split.where(F.col("split") == "train")
@@ -84,18 +94,32 @@ def train_linear_classifier(
     run_id = uuid.uuid4().hex
     model.save(_linear_model_path(spark, data_dir, run_id))
     model.save(_linear_model_path(spark, data_dir))
-    report = _report(score_texts(model, test)).orderBy("label")
-    rows = [r.asDict() for r in report.collect()]
+    rows = [r.asDict() for r in _report(score_texts(model, test)).orderBy("label").collect()]
     _register(
         spark,
         data_dir,
         run_id,
         {"C": C, "max_iter": max_iter, "vocab_size": vocab_size, "iterations": model.iterations},
         rows,
+        name,
     )
+    return run_id, rows
+
+
+def train_linear_classifier(
+    spark: SparkSession, data_dir: str, vocab_size: int = 50000, C: float = 1.0, max_iter: int = 1000
+) -> DataFrame:
+    """Train and register the linear classifier and report its quality per class on the test split."""
+    _, rows = train_linear(spark, data_dir, vocab_size, C, max_iter)
     return spark.createDataFrame(rows, "label STRING, precision DOUBLE, recall DOUBLE, f1 DOUBLE, support BIGINT")
 
 
+def saved_linear_run(spark: SparkSession, data_dir: str, run_id: str) -> DataFrame:
+    """The stored test rows scored by the linear model of a run."""
+    model = LinearTextModel.load(spark, _linear_model_path(spark, data_dir, run_id))
+    return score_texts(model, stored_training_split(spark, data_dir).where(F.col("split") == "test"))
+
+
 def saved_linear_model(spark: SparkSession, data_dir: str) -> LinearTextModel:
     """The current saved linear model, trained first when none is stored."""
     path = _linear_model_path(spark, data_dir)
@@ -188,7 +212,7 @@ def score_clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _vocabulary(spark: SparkSession, data_dir: str) -> dict:
+def subword_vocabulary(spark: SparkSession, data_dir: str) -> dict:
     # the subword vocabulary is a bounded lookup table (tens of thousands of tokens at most)
     return {r[0]: int(r[1]) for r in read_table(spark, data_dir, "wordpiece_vocab").select("token", "token_id").collect()}
 
@@ -203,9 +227,6 @@ def wordpiece_encode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("review_id", "input_ids", "attention_mask", "label")
 
 
-SUBWORD_MODEL_NAME = "review-sentiment-subword"
-
-
 def train_embedding_head(spark: SparkSession, data_dir: str, seed: int = 42, max_iter: int = 200) -> DataFrame:
     """Train a two-layer perceptron head on frozen encoder vectors; report per-class held-out quality.
 
@@ -236,128 +257,3 @@ def train_embedding_head(spark: SparkSession, data_dir: str, seed: int = 42, max
     )
     report = evaluation.classification_report(scored, "truth", "predicted").select(*REPORT_COLUMNS)
     return report
-
-
-def _subword_features(spark: SparkSession, data_dir: str, df: DataFrame, vocab: dict) -> DataFrame:
-    index = F.create_map(*[x for i, lab in enumerate(SENTIMENT_INDEX_ORDER) for x in (F.lit(lab), F.lit(float(i)))])
-    return neural.encode_subwords(df.select("review_id", "text", index[F.col("sentiment")].alias("label")), vocab)
-
-
-def finetune_transformer_classifier(
-    spark: SparkSession,
-    data_dir: str,
-    epochs: int = 3,
-    iterations_per_epoch: int = 25,
-    hidden: int = 64,
-    seed: int = 42,
-) -> DataFrame:
-    """Train the subword classifier epoch by epoch, pick the best epoch on held-out rows, log test metrics.
-
-    The classifier reads WordPiece ids of the train split as a normalised bag
-    of subwords and trains a perceptron with one hidden layer; each epoch
-    continues from the previous weights.  The epoch is chosen on a seeded
-    tenth of the train rows held out for validation, and the test split only
-    scores the chosen epoch.  Training loss per step, validation macro-F1 per
-    epoch and test metrics go to the run metrics; the model is saved and
-    registered.  One row per epoch is returned.
-    """
-    import uuid as _uuid
-
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-
-    from ..operators.sampling import seeded_hash
-
-    vocab = _vocabulary(spark, data_dir)
-    size = max(vocab.values()) + 1
-    split = stored_training_split(spark, data_dir)
-    encoded = _subword_features(spark, data_dir, split, vocab)
-    feats = PipelineModel(stages=neural.subword_feature_stages(size)).transform(
-        encoded.join(split.select("review_id", "split"), "review_id")
-    ).withColumn("_h", seeded_hash("review_id", seed, "validation"))
-    feats = feats.select("review_id", "features", "label", "split", "input_ids", "attention_mask", "_h").persist()
-    train_all = feats.where(F.col("split") == "train")
-    cut = train_all.approxQuantile("_h", [0.1], 0.0)[0]
-    validation = train_all.where(F.col("_h") <= cut)
-    train = train_all.where(F.col("_h") > cut)
-    test = feats.where(F.col("split") == "test")
-    layers = [size, hidden, len(SENTIMENT_INDEX_ORDER)]
-    run_id = _uuid.uuid4().hex
-    weights, best, rows, losses, step = None, None, [], [], 0
-    for epoch in range(1, epochs + 1):
-        mlp = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations_per_epoch, seed=seed, blockSize=128)
-        if weights is not None:
-            mlp.setInitialWeights(weights)
-        model = mlp.fit(train)
-        weights = model.weights
-        history = list(model.summary().objectiveHistory) if hasattr(model, "summary") else []
-        for loss in history:
-            step += 1
-            losses.append((step, float(loss)))
-        val = model.transform(validation).select(F.col("label").cast("string").alias("t"), F.col("prediction").cast("string").alias("p"))
-        f1 = evaluation.overall_scores(val, "t", "p").first()["macro_f1"] or 0.0
-        rows.append([epoch, history[-1] if history else None, f1])
-        if best is None or f1 > best[1]:
-            best = (epoch, f1, model)
-    best_epoch, _, best_model = best
-    scored = best_model.transform(test).select(
-        F.col("label").cast("int").alias("t"), F.col("prediction").cast("int").alias("p")
-    )
-    names = F.array(*[F.lit(x) for x in SENTIMENT_INDEX_ORDER])
-    named = scored.select(F.get(names, F.col("t")).alias("truth"), F.get(names, F.col("p")).alias("predicted"))
-    report = evaluation.classification_report(named, "truth", "predicted").collect()
-    test_f1 = sum(r["f1"] for r in report) / len(report) if report else None
-    metrics = [(run_id, "train_loss", loss, s) for s, loss in losses]
-    metrics += [(run_id, "eval_macro_f1", float(f1), e) for e, _, f1 in rows]
-    if test_f1 is not None:
-        metrics.append((run_id, "test_macro_f1", float(test_f1), best_epoch))
-        metrics += [(run_id, f"test_f1_{r['label']}", float(r["f1"]), best_epoch) for r in report]
-    spark.createDataFrame(metrics, "run_id STRING, key STRING, value DOUBLE, step BIGINT").withColumn(
-        "ts", F.current_timestamp()
-    ).write.mode("append").parquet(_registry_path(spark, data_dir, "run_metrics"))
-    full = PipelineModel(stages=[*neural.subword_feature_stages(size), best_model])
-    for target in (run_id, "current"):
-        full.write().overwrite().save(work_path(spark, data_dir, "models", "subword", target))
-    feats.unpersist()
-    out = [(e, loss, f1, e == best_epoch, test_f1 if e == best_epoch else None) for e, loss, f1 in rows]
-    return spark.createDataFrame(
-        out, "epoch BIGINT, train_loss DOUBLE, eval_macro_f1 DOUBLE, best BOOLEAN, test_macro_f1 DOUBLE"
-    )
-
-
-def saved_subword_model(spark: SparkSession, data_dir: str):
-    """The current subword classifier (its perceptron stage), trained first when none is stored."""
-    from pyspark.ml import PipelineModel
-
-    path = work_path(spark, data_dir, "models", "subword", "current")
-    if not path_exists(spark, path + "/metadata"):
-        finetune_transformer_classifier(spark, data_dir)
-    return PipelineModel.load(path).stages[-1]
-
-
-def score_neural(spark: SparkSession, data_dir: str, batch_size: int = 32) -> DataFrame:
-    """Batched inference of the subword classifier over accepted requests: decoded label and score.
-
-    Requests are encoded to WordPiece ids and scored by ``predict_batch_udf``
-    in fixed-size Arrow batches; the model is loaded once per Python worker.
-    """
-    from pyspark.ml.functions import predict_batch_udf
-    from pyspark.sql import types as T
-
-    from ..functions.scoring import decode_label, top_class
-
-    vocab = _vocabulary(spark, data_dir)
-    size = max(vocab.values()) + 1
-    mlp = saved_subword_model(spark, data_dir)
-    checked = req.validate_requests(read_table(spark, data_dir, "score_requests")).where(F.col("accepted"))
-    encoded = neural.encode_subwords(checked.select("request_id", F.col("review_text").alias("text")), vocab)
-    width = len(encoded.select("input_ids").first()[0]) if encoded.limit(1).count() else 1
-    predict = predict_batch_udf(
-        neural.subword_mlp_predictor(list(mlp.getLayers()), mlp.weights.toArray(), size),
-        return_type=T.ArrayType(T.DoubleType()),
-        batch_size=batch_size,
-        input_tensor_shapes=[[width], [width]],
-    )
-    probs = encoded.select("request_id", predict("input_ids", "attention_mask").alias("p"))
-    idx, best = top_class("p")
-    return probs.select("request_id", decode_label(idx, SENTIMENT_INDEX_ORDER).alias("predicted"), best.alias("score"))

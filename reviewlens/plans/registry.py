@@ -38,6 +38,12 @@ def registry_table(spark: SparkSession, data_dir: str, table: str, keys: list[st
     return landed.unionByName(spark.read.parquet(path).join(landed, keys, "left_anti").select(*landed.columns))
 
 
+def latest_versions_of(spark: SparkSession, data_dir: str, name: str) -> list[int]:
+    """The versions of one model that are the latest of their stage."""
+    versions = registry_table(spark, data_dir, "model_versions", ["name", "version"]).where(F.col("name") == name)
+    return [r.version for r in reg.latest_model_versions(versions).select("version").collect()]
+
+
 def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote each model's best latest-per-stage version to Production and store the registry.
 
@@ -48,9 +54,15 @@ def promote_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Versions that training jobs registered compete with the landed ones and
     stay in the registry.
     """
+    return promote_candidates(spark, data_dir)
+
+
+def promote_candidates(spark: SparkSession, data_dir: str, candidates: DataFrame | None = None) -> DataFrame:
+    """Promote the best of ``candidates`` (see ``promote_best``) per name, store the registry and return it."""
     promoted = reg.promote_best(
         registry_table(spark, data_dir, "model_versions", ["name", "version"]),
         registry_table(spark, data_dir, "run_metrics", ["run_id"]),
+        candidates=candidates,
     )
     log = work_path(spark, data_dir, "registry", "promotions")
     if path_exists(spark, log):

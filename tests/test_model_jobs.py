@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens.plans import ingest, models
+from reviewlens.plans import ingest, models, transformers
 from reviewlens.plans.common import clean_corpus
 
 
@@ -36,16 +36,22 @@ def test_scored_corpus_and_requests_cover_every_row(spark, sf0001, isolated_dir)
     assert requests.count() == accepted.select("request_id").distinct().count()
 
 
-def test_subword_jobs(spark, sf0001, isolated_dir):
+def test_transformer_jobs(spark, sf0001, isolated_dir):
     data = isolated_dir(sf0001)
-    epochs = models.finetune_transformer_classifier(spark, data, epochs=2, iterations_per_epoch=5).collect()
-    assert [r.epoch for r in epochs] == [1, 2]
-    assert sum(r.best for r in epochs) == 1
-    best = [r for r in epochs if r.best][0]
-    assert best.eval_macro_f1 == max(r.eval_macro_f1 for r in epochs) and best.test_macro_f1 is not None
-    scored = models.score_neural(spark, data)
-    assert scored.where(~F.col("predicted").isin("negative", "neutral", "positive")).count() == 0
-    assert scored.where((F.col("score") < 1 / 3 - 1e-9) | (F.col("score") > 1 + 1e-9)).count() == 0
+    report = transformers.finetune_transformer_classifier(spark, data).collect()
+    test = ingest.stored_training_split(spark, data).where("split = 'test'")
+    assert {r.label: r.support for r in report} == {r.sentiment: r["count"] for r in test.groupBy("sentiment").count().collect()}
+    most = max(r.support for r in report)
+    assert sum(r.f1 for r in report) / len(report) >= 2 * most / (most + test.count()) / len(report)
+    scored = transformers.score_neural(spark, data)
+    assert scored.columns == ["request_id", "label", "score"]
+    rows = scored.collect()
+    requests = {r.request_id: r.review_text for r in spark.read.parquet(f"{sf0001}/score_requests.parquet").collect()}
+    assert {r.request_id for r in rows} == {i for i, t in requests.items() if t and t.strip()}
+    assert all(r.label in ("negative", "neutral", "positive") and 1 / 3 - 1e-9 <= r.score <= 1 for r in rows)
+    same = transformers.score_texts(spark, data, spark.createDataFrame([(1, "Good  CABLE"), (2, "good\tcäble"), (3, "qqqq")], "id long, text string")).collect()
+    score = {r.id: r.score for r in same}
+    assert score[1] == pytest.approx(score[2], abs=1e-12) and len(score) == 3
 
 
 def test_embedding_head_report(spark, sf0001):
@@ -122,3 +128,19 @@ def test_scored_requests_join_the_log_once(spark, sf0001, isolated_dir):
     assert models.log_scored_requests(spark, data).count() == log.count()
     # reports read the added rows, with their unrounded confidence
     assert reports.low_confidence_count(spark, data).first()[0] == low + sum(r.confidence < 0.6 for r in added.values())
+
+
+def test_retraining_promotes_at_most_one_new_version(spark, sf0001, isolated_dir):
+    from reviewlens.plans import registry
+
+    data = isolated_dir(sf0001)
+    name = transformers.CONTEST_NAME
+    before = spark.read.parquet(f"{data}/model_versions.parquet").where(F.col("name") == name)
+    rows = {r.flavor: r for r in transformers.retrain_and_promote(spark, data, vocab_size=500).collect()}
+    assert set(rows) == {"linear", "transformer"} and rows["linear"].test_rows == rows["transformer"].test_rows > 0
+    winners = [r for r in rows.values() if r.promoted]
+    assert len(winners) <= 1 and all(w.macro_f1 == max(r.macro_f1 for r in rows.values()) for w in winners)
+    stored = registry.registry_table(spark, data, "model_versions", ["name", "version"]).where(F.col("name") == name)
+    assert stored.count() == stored.select("version").distinct().count() == before.count() + 2
+    scores = registry.reg.score_model_versions(stored, registry.registry_table(spark, data, "run_metrics", ["run_id"])).orderBy(F.desc("version")).limit(2).collect()
+    assert sorted(s.score for s in scores) == pytest.approx(sorted(r.macro_f1 for r in rows.values()))

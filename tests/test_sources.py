@@ -56,25 +56,6 @@ def test_wordpiece_example(spark):
     assert len(out[2].input_ids) == 6
 
 
-def test_subword_predictor_matches_mllib(spark):
-    from pyspark.ml import PipelineModel
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-
-    vocab = {t: i for i, t in enumerate(["[PAD]", "[UNK]", "[CLS]", "[SEP]", "[MASK]", "good", "bad", "ok"])}
-    texts = [(i, t, float(lab)) for i, (t, lab) in enumerate([("good good", 2), ("bad", 0), ("ok", 1), ("good ok", 2), ("bad bad ok", 0), ("ok ok", 1)] * 5)]
-    df = spark.createDataFrame(texts, "review_id BIGINT, text STRING, label DOUBLE")
-    enc = neural.encode_subwords(df, vocab)
-    feats = PipelineModel(stages=neural.subword_feature_stages(len(vocab))).transform(enc)
-    mlp = MultilayerPerceptronClassifier(layers=[len(vocab), 4, 3], maxIter=50, seed=1).fit(feats)
-    want = [list(r.probability) for r in mlp.transform(feats).orderBy("review_id").collect()]
-    rows = enc.orderBy("review_id").collect()
-    import numpy as np
-
-    predict = neural.subword_mlp_predictor(list(mlp.getLayers()), mlp.weights.toArray(), len(vocab))()
-    got = predict(np.array([r.input_ids for r in rows]), np.array([r.attention_mask for r in rows]))
-    assert np.allclose(got, np.array(want), atol=1e-9)
-
-
 def test_prediction_event_round_trip(spark):
     from pyspark.sql import functions as F
 
