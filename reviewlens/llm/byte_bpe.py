@@ -88,7 +88,7 @@ class Vocabulary:
         """Whether the two tokens are the encoding of their joined bytes."""
         known = self.known_pairs.get(left << 32 | right)
         if known is None:
-            if len(self.known_pairs) > 600_000:
+            if len(self.known_pairs) > 400_000:
                 self.known_pairs.clear()
             known = self.known_pairs[left << 32 | right] = self._stay_apart(self.edge(left, -1), self.edge(right, 0))
         return known
@@ -156,7 +156,7 @@ class PrefixTable:
 class Encoder:
     """Encodes texts; pieces seen before are looked up, of which it keeps the last ``keep`` bytes to twice as many."""
 
-    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, keep: int = 48 << 20):
+    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN, keep: int = 24 << 20):
         self.vocabulary, self.split, self.keep, self.held = vocabulary, regex.compile(pattern).findall, keep, 0
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -197,20 +197,31 @@ def read_ranks(path: str, limit: int = 64 << 20) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """doc_id and ids (array of token ids) of every row; null and empty texts have none.  Other columns are not read."""
+def _joined(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    """The bytes that each row's ids stand for."""
+    ends = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens.take(ids.flatten())), b"")
+
+
+def encode_texts(docs: DataFrame, ranks: bytes, doc_id: str = "doc_id", text: str = "text", pattern: str = SPLIT_PATTERN, decode: bool = False) -> DataFrame:
+    """doc_id and ids (array of token ids) of every row; null and empty texts have none.  Other columns are not read.
+
+    With ``decode``, ``decoded`` has the bytes that the ids stand for, as ``decode_ids`` gives them.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches):
         encoder = _encoder(shared.value, pattern)
+        tokens = pa.array(encoder.vocabulary.tokens, pa.binary()) if decode else None
         for b in pieces(batches, "text"):
             packed = [encoder.encode(t or "") for t in b.column("text").to_pylist()]
             offsets = np.cumsum([0] + [len(p) // 4 for p in packed], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), ids], ["doc_id", "ids"])
+            found = {"doc_id": b.column("doc_id"), "ids": ids} | ({"decoded": _joined(ids, tokens)} if decode else {})
+            yield pa.RecordBatch.from_arrays(list(found.values()), list(found))
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>" + ", decoded binary" * decode)
 
 
 def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -220,10 +231,7 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def decode(batches):
         tokens = pa.array(read_tokens(shared.value), pa.binary())
         for b in batches:
-            lists = b.column("ids")
-            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()], dtype=np.int32)
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens.take(lists.flatten())), b"")
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), lists, texts], ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("ids"), _joined(b.column("ids"), tokens)], ["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {kind}, ids array<int>, decoded binary")

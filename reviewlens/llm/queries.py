@@ -76,8 +76,7 @@ def language_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of the text they decode to."""
-    ranks = byte_bpe.default_ranks()
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(read_table(spark, sf_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode_texts(read_table(spark, sf_dir, "documents"), byte_bpe.default_ranks(), decode=True)
     ids = F.transform("ids", lambda x: x.cast("string"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), joined_digest(ids, " ").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
