@@ -37,8 +37,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, n_tokens, ids and the text that the ids decode to."""
-    ranks = byte_bpe.default_ranks()
-    decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    decoded = byte_bpe.encode_texts(docs, byte_bpe.default_ranks(), decode=True)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
