@@ -222,7 +222,7 @@ def wordpiece_encode_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_corpus(spark, data_dir)
     index = F.create_map(*[x for i, lab in enumerate(SENTIMENT_INDEX_ORDER) for x in (F.lit(lab), F.lit(i))])
     encoded = neural.encode_subwords(
-        clean.select("review_id", "text", index[F.col("sentiment")].alias("label")), _vocabulary(spark, data_dir)
+        clean.select("review_id", "text", index[F.col("sentiment")].alias("label")), subword_vocabulary(spark, data_dir)
     )
     return encoded.select("review_id", "input_ids", "attention_mask", "label")
 
