@@ -106,3 +106,8 @@ def prediction_event_json(label: Column, conf: Column, latency_ms: Column) -> Co
             F.round(latency_ms, 1).alias("latency_ms"),
         )
     )
+
+
+def error_event_json(error: Column) -> Column:
+    """The service's event for a request that could not be scored, with the failure's text."""
+    return F.to_json(F.struct(F.lit("predict_error").alias("event"), error.alias("error")))

@@ -15,8 +15,9 @@ from ..operators.classifier import LinearTextModel, fit_linear_classifier, score
 from ..session import ensure_utc, work_path
 from ..sources.files import write_table
 from ..sources.prediction_log import append_new_predictions, prediction_log_rows
+from ..sources.service_log import LINE_PATTERN, event_lines, scoring_events
 from ..sources.tables import read_table
-from .common import added_predictions_path, clean_corpus, path_exists, prediction_log
+from .common import added_predictions_path, clean_corpus, materialize, path_exists, prediction_log
 from .ingest import stored_profile, stored_training_split, training_split
 from .registry import registry_table
 
@@ -28,7 +29,7 @@ def _registry_path(spark, data_dir, table):
     return work_path(spark, data_dir, "registry", table)
 
 
-def _linear_model_path(spark, data_dir, run_id=None):
+def linear_model_path(spark, data_dir, run_id=None):
     return work_path(spark, data_dir, "models", "linear", run_id or "current")
 
 
@@ -57,7 +58,7 @@ def register_versions(spark: SparkSession, data_dir: str, name: str, runs: list[
     return [r[1] for r in rows]
 
 
-def _register(spark: SparkSession, data_dir: str, run_id: str, params: dict, report_rows: list, name: str | None = LINEAR_MODEL_NAME) -> None:
+def register_run(spark: SparkSession, data_dir: str, run_id: str, params: dict, report_rows: list, name: str | None = LINEAR_MODEL_NAME) -> None:
     """Log a linear model's parameters and test metrics, and register it as a new version of ``name``, if any."""
     metrics = [(f"param_{k}", v, 0) for k, v in params.items()]
     for r in report_rows:
@@ -92,10 +93,10 @@ def train_linear(
         raise ValueError(f"test labels unseen in training: {sorted(test_labels - train_labels)}")
     model = fit_linear_classifier(train, vocab_size=vocab_size, C=C, max_iter=max_iter)
     run_id = uuid.uuid4().hex
-    model.save(_linear_model_path(spark, data_dir, run_id))
-    model.save(_linear_model_path(spark, data_dir))
+    model.save(linear_model_path(spark, data_dir, run_id))
+    model.save(linear_model_path(spark, data_dir))
     rows = [r.asDict() for r in _report(score_texts(model, test)).orderBy("label").collect()]
-    _register(
+    register_run(
         spark,
         data_dir,
         run_id,
@@ -116,13 +117,13 @@ def train_linear_classifier(
 
 def saved_linear_run(spark: SparkSession, data_dir: str, run_id: str) -> DataFrame:
     """The stored test rows scored by the linear model of a run."""
-    model = LinearTextModel.load(spark, _linear_model_path(spark, data_dir, run_id))
+    model = LinearTextModel.load(spark, linear_model_path(spark, data_dir, run_id))
     return score_texts(model, stored_training_split(spark, data_dir).where(F.col("split") == "test"))
 
 
 def saved_linear_model(spark: SparkSession, data_dir: str) -> LinearTextModel:
     """The current saved linear model, trained first when none is stored."""
-    path = _linear_model_path(spark, data_dir)
+    path = linear_model_path(spark, data_dir)
     if not path_exists(spark, path + "/labels"):
         train_linear_classifier(spark, data_dir)
     return LinearTextModel.load(spark, path)
@@ -148,7 +149,7 @@ def choose_scorer(spark: SparkSession, data_dir: str):
         versions = registry_table(spark, data_dir, "model_versions", ["name", "version"]).select("name", "version", "run_id")
         promoted = spark.read.parquet(log).where(F.col("name") == LINEAR_MODEL_NAME).join(versions, ["name", "version"])
         champion = promoted.orderBy(F.desc("promoted_at")).first()
-        path = champion and champion["run_id"] and _linear_model_path(spark, data_dir, champion["run_id"])
+        path = champion and champion["run_id"] and linear_model_path(spark, data_dir, champion["run_id"])
         if path and path_exists(spark, path + "/labels"):
             return LinearTextModel.load(spark, path), f"{LINEAR_MODEL_NAME}/{champion['version']}"
     return saved_linear_model(spark, data_dir), "linear"
@@ -185,6 +186,33 @@ def log_scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_log(spark, data_dir)
 
 
+def timed_scores(model: LinearTextModel, accepted: DataFrame) -> DataFrame:
+    """Accepted requests with their scores and ``latency_ms``, the time from taking up a request to having its score.
+
+    Both clock readings of a row are taken by the task that scores it; the second one asks for the score first.
+    """
+    clock = F.expr("CAST(reflect('java.lang.System', 'nanoTime') AS BIGINT)")
+    scored = score_texts(model, accepted.withColumnRenamed("review_text", "text").withColumn("_start", clock))
+    end = F.when(F.col("score").isNotNull(), clock)
+    return scored.withColumn("_end", end).withColumn("latency_ms", (F.col("_end") - F.col("_start")) / 1e6)
+
+
+def log_scoring_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the accepted requests and write an event for each as a line of the service log.
+
+    A request that can't be scored gives an error event, and the others are scored all the same.  The lines replace
+    those of an earlier run; level and message are returned as they were written.
+    """
+    ensure_utc(spark)
+    checked = req.validate_requests(read_table(spark, data_dir, "score_requests"))
+    model, _ = choose_scorer(spark, data_dir)
+    events = scoring_events(timed_scores(model, checked.where(F.col("accepted"))))
+    lines = materialize(spark, event_lines(events, "batch/scoring"), data_dir, "scoring_events")
+    return lines.select(
+        "request_id", *[F.regexp_extract("line", LINE_PATTERN, i).alias(name) for i, name in ((2, "level"), (3, "message"))]
+    )
+
+
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate scoring requests and score every accepted request id once."""
     ensure_utc(spark)

@@ -52,5 +52,6 @@ ORACLES = {
     "corpus_profile": ingest.CORPUS_PROFILE_SQL,
     "late_review_report": products.LATE_REVIEW_REPORT_SQL,
     "product_aspect_trend": products.PRODUCT_ASPECT_TREND_SQL,
+    "product_complaint_terms": products.PRODUCT_COMPLAINT_TERMS_SQL,
     "daily_distribution_drift": products.DAILY_DISTRIBUTION_DRIFT_SQL,
 }

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ..functions.scoring import utc, utc_date
 from ..functions.text import DASHBOARD_ASPECTS, SENTIMENTS
 from ..operators.cleaning import clean_reviews
+from ..operators.features import ngrams_of, word_tokens
 from ..session import ensure_utc
 from ..sources.tables import read_table
 from .common import clean_corpus, cut_lineage, prediction_log, review_documents
-from .ingest import CLEAN_REVIEWS_SQL, PARSE_REVIEW_LINES_SQL, stored_profile
+from .ingest import CLEAN_REVIEWS_SQL, PARSE_REVIEW_LINES_SQL, REVIEW_TERM_COUNTS_SQL, stored_profile
 
 
 def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +77,42 @@ def product_aspect_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return share.withColumn("worse", F.col("negative_share") > F.col("earlier_share"))
 
 
+def complaint_terms(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Per product the ``k`` terms that set its negative reviews apart, by the log-likelihood ratio of term and sentiment.
+
+    ``reviews`` has asin, sentiment and text.  A review counts once per term, and only terms in a larger share of the
+    negative reviews than of the others are ranked, ties by term.  Counts are combined before they are shuffled.  The
+    terms of a product are dealt over all tasks before ranking, so each task passes on at most ``k`` of them, also for
+    a product with a large share of all reviews.
+    """
+    negative = F.col("sentiment") == "negative"
+    totals = reviews.groupBy("asin").agg(F.count_if(negative).alias("_n"), F.count_if(~negative).alias("_m"))
+    tokens = reviews.select("asin", "sentiment", word_tokens("text").alias("_tokens"))
+    counts = (
+        tokens.select("asin", "sentiment", F.explode(F.array_distinct(ngrams_of("_tokens"))).alias("term"))
+        .groupBy("asin", "term")
+        .agg(F.count_if(negative).alias("negative"), F.count_if(~negative).alias("other"))
+    )
+    a, b, n, m = (F.col(c) for c in ("negative", "other", "_n", "_m"))
+
+    def part(observed, row, column):
+        return F.when(observed > 0, observed * F.ln(observed * (n + m) / (row * column))).otherwise(F.lit(0.0))
+
+    ratio = part(a, a + b, n) + part(b, a + b, m) + part(n - a, n + m - a - b, n) + part(m - b, n + m - a - b, m)
+    telling = counts.join(totals.where((n > 0) & (m > 0)), "asin").where(a * m > b * n)
+    scored = telling.select("asin", "term", "negative", "other", F.round(2 * ratio, 6).alias("score")).repartition("asin", "term")
+    best = Window.partitionBy("asin").orderBy(F.desc("score"), "term")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("asin", "rank", "term", "negative", "other", "score")
+
+
+def product_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What customers complain about: per product the ten words or word pairs typical of its negative reviews."""
+    docs = review_documents(spark, data_dir).where((F.col("json_status") == "ok") & F.col("asin").isNotNull())
+    clean = clean_corpus(spark, data_dir).select("review_id", "sentiment", "text")
+    return complaint_terms(clean.join(docs.select(F.col("line_id").alias("review_id"), "asin"), "review_id"))
+
+
 def daily_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kullback-Leibler divergence of each day's predicted sentiments and requested aspects from the corpus profile.
 
@@ -122,6 +159,32 @@ SELECT *, negative_share > earlier_share AS worse FROM shares
 """
 )
 
+PRODUCT_COMPLAINT_TERMS_SQL = (
+    "WITH clean AS ("
+    + CLEAN_REVIEWS_SQL
+    + "), meta AS ("
+    + PARSE_REVIEW_LINES_SQL
+    + "), terms AS ("
+    + REVIEW_TERM_COUNTS_SQL
+    + """),
+r AS (SELECT c.review_id, m.asin, c.sentiment = 'negative' AS neg FROM clean c JOIN meta m ON c.review_id = m.line_id
+      WHERE m.asin IS NOT NULL),
+total AS (SELECT asin, count(*) FILTER (WHERE neg) AS n, count(*) FILTER (WHERE NOT neg) AS m FROM r GROUP BY asin),
+cell AS (
+  SELECT asin, term, n, m, count(*) FILTER (WHERE neg) AS a, count(*) FILTER (WHERE NOT neg) AS b
+  FROM r JOIN terms USING (review_id) JOIN total USING (asin) GROUP BY asin, term, n, m),
+o AS (
+  SELECT asin, term, a, b, unnest([a, b, n - a, m - b]) AS observed,
+         unnest([(a + b) * n, (a + b) * m, (n + m - a - b) * n, (n + m - a - b) * m]) / (n + m) AS expected
+  FROM cell WHERE n > 0 AND m > 0 AND a / n > b / m),
+s AS (SELECT asin, term, a, b, round(2 * sum(observed * ln(observed / expected)) FILTER (WHERE observed > 0), 6) AS score
+      FROM o GROUP BY asin, term, a, b)
+SELECT asin, CAST(row_number() OVER (PARTITION BY asin ORDER BY score DESC, term) AS INTEGER) AS rank, term, a AS negative,
+       b AS other, score
+FROM s QUALIFY rank <= 10
+"""
+)
+
 DAILY_DISTRIBUTION_DRIFT_SQL = (
     "WITH clean AS ("
     + CLEAN_REVIEWS_SQL

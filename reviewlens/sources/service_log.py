@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.scoring import status_class
+from ..functions.scoring import error_event_json, prediction_event_json, status_class, utc
 
 # {"time":"YYYY-MM-DD HH:MM:SS,mmm","level":"LEVEL","msg":"MESSAGE"} with MESSAGE verbatim
 LINE_PATTERN = r'(?s)^\{"time":"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3})","level":"([^"]*)","msg":"(.*)"\}\z'
@@ -77,6 +77,38 @@ def service_log_events(log: DataFrame) -> DataFrame:
     )
 
 
+def scoring_events(scored: DataFrame) -> DataFrame:
+    """Level and message of the event that the service logs for each scored request.
+
+    ``scored`` has request_id, predicted, score and latency_ms.  A scorer that can fail for a single request says why
+    in a column ``error``, null for the others; a missing score or one that is not a number is a failure as well.
+    """
+    reported = F.col("error") if "error" in scored.columns else F.lit(None).cast("string")
+    no_score = F.col("predicted").isNull() | F.col("score").isNull() | F.isnan("score")
+    error = F.coalesce(reported, F.when(no_score, F.lit("the model gave no score")))
+    return scored.select(
+        "request_id",
+        F.when(error.isNull(), F.lit("INFO")).otherwise(F.lit("ERROR")).alias("level"),
+        F.when(error.isNull(), prediction_event_json(F.col("predicted"), F.col("score"), F.col("latency_ms")))
+        .otherwise(error_event_json(error))
+        .alias("message"),
+    )
+
+
+def event_lines(events: DataFrame, log_name: str) -> DataFrame:
+    """Events as raw log lines, numbered within one file per partition; other columns stay."""
+    time = F.date_format(utc(F.current_timestamp()), "yyyy-MM-dd HH:mm:ss,SSS")
+    line = F.concat(F.lit('{"time":"'), time, F.lit('","level":"'), "level", F.lit('","msg":"'), "message", F.lit('"}'))
+    # the generated id holds the partition above its lower 33 bits, which count the partition's rows
+    numbered = events.withColumn("_id", F.monotonically_increasing_id())
+    return numbered.select(
+        *[c for c in events.columns if c not in ("level", "message")],
+        F.format_string(f"{log_name}-%05d.log", F.shiftright("_id", 33)).alias("log_file"),
+        (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("line_no"),
+        line.alias("line"),
+    )
+
+
 def handler_of(path):
     """The path without its query string when it is a known handler, else ``none``."""
     bare = F.substring_index(path, "?", 1)

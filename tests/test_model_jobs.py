@@ -75,7 +75,7 @@ def test_promotion_keeps_registered_versions(spark, sf0001, isolated_dir):
     from reviewlens.session import work_path
 
     data = isolated_dir(sf0001)
-    models._register(spark, data, "made-up-run", {}, [{"label": "positive", "f1": 1.0, "precision": 0.9, "recall": 0.9}])
+    models.register_run(spark, data, "made-up-run", {}, [{"label": "positive", "f1": 1.0, "precision": 0.9, "recall": 0.9}])
     landed = spark.read.parquet(f"{data}/model_versions.parquet").count()
     for _ in range(2):
         assert registry.promote_best_model(spark, data).count() == landed + 1
@@ -93,7 +93,7 @@ def test_scoring_uses_the_promoted_model_while_its_files_exist(spark, sf0001, is
     trained = spark.read.parquet(work_path(spark, data, "registry", "model_versions")).first()
     # made-up scores, the second for a run that saved no files
     for run_id, used in ((trained.run_id, f"{trained.name}/{trained.version + 1}"), ("made-up-run", "linear")):
-        models._register(spark, data, run_id, {}, [{"label": "positive", "f1": 1.0, "precision": 0.9, "recall": 0.9}])
+        models.register_run(spark, data, run_id, {}, [{"label": "positive", "f1": 1.0, "precision": 0.9, "recall": 0.9}])
         registry.promote_best_model(spark, data)
         assert models.choose_scorer(spark, data)[1] == used
 
@@ -105,7 +105,7 @@ def test_earlier_promotions_stay(spark, sf0001, isolated_dir):
     perfect = [{"label": "positive", "f1": 1.0, "precision": 1.0, "recall": 1.0}]
     won = []
     for run in ("made-up-run-1", "made-up-run-2"):
-        models._register(spark, data, run, {}, perfect)
+        models.register_run(spark, data, run, {}, perfect)
         rows = registry.promote_best_model(spark, data).where(F.col("name") == models.LINEAR_MODEL_NAME).collect()
         won += [r.version for r in rows if r.promoted]
         assert [r.run_id for r in rows if r.promoted] == [run]

@@ -61,6 +61,7 @@ QUERIES = {
     "corpus_profile": ingest.corpus_profile,
     "late_review_report": products.late_review_report,
     "product_aspect_trend": products.product_aspect_trend,
+    "product_complaint_terms": products.product_complaint_terms,
     "daily_distribution_drift": products.daily_distribution_drift,
 }
 
