@@ -28,6 +28,7 @@ from .words import as_bytes, find_words, gram_hashes, mix, pieces, word_hashes
 _BANDS, _ROWS = 32, 5
 _MINIMA = _BANDS * _ROWS
 _LONG = 1024
+_PACKED = 1 << 19  # bytes of compressed text that a worker expands at once
 _SEEDS = mix(np.arange(1, 2 * _LONG + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -131,13 +132,11 @@ def _confirm(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) ->
     """The pairs (a, b) whose sets share enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]):
-        for b in batches:
-            for i in range(0, b.num_rows, 500):
-                part = b.slice(i, 500)
-                sides = [shingle_sets([expand(x) for x in part.column(c).to_pylist()], shingle) for c in ("text_a", "text_b")]
-                same = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides, strict=True)]
-                keep = [100 * n >= percent * (len(x) + len(y) - n) for n, x, y in zip(same, *sides, strict=True)]
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        for part in pieces(pieces(batches, "text_a", _PACKED), "text_b", _PACKED):
+            sides = [shingle_sets([expand(x) for x in part.column(c).to_pylist()], shingle) for c in ("text_a", "text_b")]
+            same = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sides, strict=True)]
+            keep = [100 * n >= percent * (len(x) + len(y) - n) for n, x, y in zip(same, *sides, strict=True)]
+            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     side = lambda s: texts.select(F.col("set_id").alias(s), F.col("packed").alias(f"text_{s}"))
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").mapInArrow(confirm, "a binary, b binary")
@@ -166,11 +165,9 @@ def _long_signatures(texts: DataFrame, shingle: int) -> DataFrame:
     """set_id and sketch (n and a signature of many minima) of every packed text."""
 
     def sketch(batches: Iterator[pa.RecordBatch]):
-        for b in batches:
-            for i in range(0, b.num_rows, 500):
-                part = b.slice(i, 500)
-                sets = shingle_sets([expand(x) for x in part.column("packed").to_pylist()], shingle)
-                yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(signatures(minima(sets, _LONG)).tolist(), pa.list_(pa.int64()))], ["set_id", "n", "signature"])
+        for part in pieces(batches, "packed", _PACKED):
+            sets = shingle_sets([expand(x) for x in part.column("packed").to_pylist()], shingle)
+            yield pa.RecordBatch.from_arrays([part.column("set_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(signatures(minima(sets, _LONG)).tolist(), pa.list_(pa.int64()))], ["set_id", "n", "signature"])
 
     return texts.mapInArrow(sketch, "set_id binary, n long, signature array<long>").select("set_id", F.struct("n", "signature").alias("sketch"))
 
