@@ -12,14 +12,10 @@ from ..functions.text import DEFAULT_ASPECT, code_points, is_blank
 def validate_requests(requests: DataFrame, default_aspect: str = DEFAULT_ASPECT) -> DataFrame:
     """One row per request id: default aspect, acceptance and the reason for rejection.
 
-    Retried deliveries repeat the whole row, so any copy stands for the
-    request; the de-duplication is a partially aggregated group-by on the id.
+    Retried deliveries repeat the whole row, so the copies of a request are
+    its equal rows; they are combined by hash before the shuffle.
     """
-    once = requests.groupBy("request_id").agg(
-        F.first("received_at").alias("received_at"),
-        F.first("review_text").alias("review_text"),
-        F.first("aspect").alias("aspect"),
-    )
+    once = requests.select("request_id", "received_at", "review_text", "aspect").distinct()
     reason = F.when(F.col("review_text").isNull(), F.lit("missing_text")).when(
         is_blank("review_text"), F.lit("blank_text")
     )

@@ -51,7 +51,8 @@ def review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every raw line that yields no clean review, with the first rule it fails."""
-    docs = cut_lineage(spark, review_documents(spark, data_dir))
+    needed = ("line_id", "json_status", "text_is_string", "overall_present", "review_text", "overall")
+    docs = cut_lineage(spark, review_documents(spark, data_dir).select(*needed))
     rejects = cleaning.reject_reasons(docs)
     path = work_path(spark, data_dir, "quarantine", "review_lines")
     write_table(rejects, path)
@@ -101,9 +102,13 @@ def approx_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_clean_reviews(spark: SparkSession, data_dir: str, n: int = 50000, seed: int = 42) -> DataFrame:
-    """Exactly min(n, rows) clean reviews, seeded and uniform, the same under any partitioning."""
-    clean = cut_lineage(spark, clean_corpus(spark, data_dir))
-    return sampling.sample_exact(clean, "review_id", n, seed).select(*CLEAN_COLUMNS)
+    """Exactly min(n, rows) clean reviews, seeded and uniform, the same under any partitioning.
+
+    The sample is drawn from identifiers alone; only its own texts are fetched.
+    """
+    clean = clean_corpus(spark, data_dir)
+    sampled = sampling.sample_exact(cut_lineage(spark, clean.select("review_id")), "review_id", n, seed)
+    return clean.join(sampled, "review_id", "left_semi").select(*CLEAN_COLUMNS)
 
 
 def training_split(
@@ -116,15 +121,15 @@ def training_split(
 ) -> DataFrame:
     """The modelling set: eligible clean reviews, an exact seeded sample, a stratified train/test split.
 
-    Writes the split partitioned by ``split`` (replacing earlier sets) and
-    logs the train and test row counts.
+    Sample and split are decided on identifiers and labels; only the texts of
+    the sample are fetched.  Writes the split partitioned by ``split``
+    (replacing earlier sets) and logs the train and test row counts.
     """
     clean = clean_corpus(spark, data_dir)
-    eligible = cut_lineage(
-        spark, clean.where(code_points("text") > min_length).select("review_id", "text", "sentiment")
-    )
+    eligible = cut_lineage(spark, clean.where(code_points("text") > min_length).select("review_id", "sentiment"))
     sampled = sampling.sample_exact(eligible, "review_id", n, seed)
     split = sampling.stratified_split(sampled, "review_id", "sentiment", test_fraction, seed)
+    split = clean.select("review_id", "text").join(split, "review_id")
     stored = materialize(spark, split, data_dir, "training_split", partition_by="split")
     counts = {r[0]: r[1] for r in stored.groupBy("split").count().collect()}
     append_run_log(
@@ -148,21 +153,22 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced weights of the train rows: total / (classes * class count)."""
     from ..operators.features import balanced_class_weights
 
-    train = training_split(spark, data_dir).where(F.col("split") == "train")
+    train = stored_training_split(spark, data_dir).where(F.col("split") == "train")
     return balanced_class_weights(train, "sentiment")
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw lines to the train and test sets."""
-    docs = cut_lineage(spark, review_documents(spark, data_dir))
-    clean = cut_lineage(spark, cleaning.clean_reviews(docs))
+    records = review_documents(spark, data_dir).where(F.col("json_status") == "ok").count()
+    eligible = F.count_if(code_points("text") > 10).alias("eligible")
+    clean = clean_corpus(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"), eligible).first()
     split = training_split(spark, data_dir)
     split_counts = {r[0]: r[1] for r in split.groupBy("split").count().collect()}
     counts = [
         ("raw_lines", read_table(spark, data_dir, "review_lines").count()),
-        ("records", docs.where(F.col("json_status") == "ok").count()),
-        ("clean", clean.count()),
-        ("eligible", clean.where(code_points("text") > 10).count()),
+        ("records", records),
+        ("clean", clean["rows"]),
+        ("eligible", clean["eligible"]),
         ("train", split_counts.get("train", 0)),
         ("test", split_counts.get("test", 0)),
     ]

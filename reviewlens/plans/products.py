@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.scoring import utc, utc_date
 from ..functions.text import DASHBOARD_ASPECTS, SENTIMENTS
-from ..operators.cleaning import clean_reviews
 from ..operators.features import ngrams_of, word_tokens
 from ..session import ensure_utc
 from ..sources.tables import read_table
-from .common import clean_corpus, cut_lineage, prediction_log, review_documents
+from .common import clean_corpus, prediction_log, review_documents
 from .ingest import CLEAN_REVIEWS_SQL, PARSE_REVIEW_LINES_SQL, REVIEW_TERM_COUNTS_SQL, stored_profile
 
 
@@ -22,9 +21,8 @@ def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     join never skews; the per-product aggregate is combined map-side, so a
     product holding a large share of all reviews stays cheap.
     """
-    docs = cut_lineage(spark, review_documents(spark, data_dir))
-    clean = clean_reviews(docs)
-    meta = docs.where(F.col("json_status") == "ok").select(
+    clean = clean_corpus(spark, data_dir)
+    meta = review_documents(spark, data_dir).where(F.col("json_status") == "ok").select(
         F.col("line_id").alias("review_id"), "asin", "verified"
     )
     rows = clean.join(meta, "review_id")
@@ -245,9 +243,8 @@ def late_review_report(spark: SparkSession, data_dir: str, days: int = 365) -> D
     Clean reviews meet their records and raw lines on the unique line id; the
     per-archive aggregate is combined map-side.
     """
-    docs = cut_lineage(spark, review_documents(spark, data_dir))
-    clean = clean_reviews(docs).select("review_id")
-    times = docs.where(F.col("json_status") == "ok").select(F.col("line_id").alias("review_id"), "review_time")
+    clean = clean_corpus(spark, data_dir).select("review_id")
+    times = review_documents(spark, data_dir).where(F.col("json_status") == "ok").select(F.col("line_id").alias("review_id"), "review_time")
     landed = read_table(spark, data_dir, "review_lines").select(
         F.col("line_id").alias("review_id"), "archive", "landed_at"
     )

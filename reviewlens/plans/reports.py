@@ -89,7 +89,8 @@ def write_prediction_log_by_date(spark: SparkSession, data_dir: str) -> DataFram
         dates = [r[0] for r in log.select("log_date").distinct().collect()]
         stored_ids = spark.read.parquet(path).where(F.col("log_date").isin(dates)).select("log_date", "id")
         incoming = log.join(stored_ids, ["log_date", "id"], "left_anti")
-    incoming.write.mode("append").partitionBy("log_date").parquet(path)
+    # few files per date: small dates share a task, and a large one is split
+    incoming.hint("rebalance", F.col("log_date")).write.mode("append").partitionBy("log_date").parquet(path)
     return spark.read.parquet(path).select(*LOG_COLUMNS, "log_date")
 
 

@@ -35,10 +35,9 @@ def prediction_log_rows(scored: DataFrame, text_col: str = "text", max_chars: in
 
 
 def append_predictions(rows: DataFrame, path: str) -> None:
-    """Append log rows to the date-partitioned log at ``path``."""
-    rows.select(*LOG_COLUMNS).withColumn("log_date", utc_date("timestamp")).write.mode("append").partitionBy(
-        "log_date"
-    ).parquet(path)
+    """Append log rows to the date-partitioned log at ``path``, in few files per date."""
+    dated = rows.select(*LOG_COLUMNS).withColumn("log_date", utc_date("timestamp")).hint("rebalance", F.col("log_date"))
+    dated.write.mode("append").partitionBy("log_date").parquet(path)
 
 
 def append_new_predictions(rows: DataFrame, path: str, logged: DataFrame) -> None:
