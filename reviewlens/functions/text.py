@@ -85,6 +85,32 @@ def keyword_aspect(
     return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
 
 
+# A sentence ends after a run of these marks that white space follows.
+SENTENCE_END = rf"(?<=[.!?])(?=[{UNICODE_WHITESPACE}])"
+
+
+def aspect_passages(
+    text: Column | str,
+    lexicon: Sequence[tuple[str, Sequence[str]]] = DEFAULT_ASPECTS,
+    default: str = DEFAULT_ASPECT,
+) -> Column:
+    """What a text says about each aspect, as an array of (aspect, passage) in lexicon order.
+
+    A sentence belongs to every aspect with a keyword inside it.  A text
+    without any keyword is one passage about ``default``.
+    """
+    sentences = F.transform(F.split(col_of(text), SENTENCE_END), strip_text)
+
+    def about(keywords: Sequence[str]) -> Column:
+        return F.filter(sentences, lambda s: F.lower(s).rlike("|".join(keywords)))
+
+    passages = F.array(*[F.struct(F.lit(a).alias("aspect"), F.array_join(about(k), " ").alias("passage")) for a, k in lexicon])
+    # a sentence with a keyword isn't empty
+    found = F.filter(passages, lambda p: p["passage"] != "")
+    whole = F.array(F.struct(F.lit(default).alias("aspect"), col_of(text).alias("passage")))
+    return F.when(F.size(found) > 0, found).otherwise(whole)
+
+
 # A decimal number written as text: optional sign, digits with an optional
 # fraction (or a bare fraction) and an optional exponent, spaces around.
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"

@@ -58,3 +58,39 @@ def test_training_learns_the_order_of_two_words(spark):
     for epoch in range(4):
         w, losses = tr.train_epoch(df, w, adam, "id", 10, seed=epoch)
     assert losses[-1] < 0.2
+
+
+def test_passages_by_aspect(spark):
+    from pyspark.sql import functions as F
+
+    from reviewlens.functions.text import aspect_passages
+
+    # made-up reviews
+    texts = {
+        "Great price! Shipping was slow.": [("price", "Great price!"), ("delivery", "Shipping was slow.")],
+        "It broke?!\u00a0 Costs 1.5 a day... Poor VALUE": [("price", "Costs 1.5 a day... Poor VALUE"), ("quality", "It broke?! Poor VALUE")],
+        "Nothing to say. Really.": [("general", "Nothing to say. Really.")],
+        "": [("general", "")],
+    }
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", aspect_passages("text").alias("found"))
+    assert {r.text: [tuple(p) for p in r.found] for r in rows.collect()} == texts
+
+
+def test_aspect_sentiment_of_the_corpus(spark, sf0001, isolated_dir):
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.evaluation import overall_scores
+    from reviewlens.plans import transformers
+    from reviewlens.plans.common import clean_corpus, cut_lineage
+
+    data = isolated_dir(sf0001)
+    found = cut_lineage(spark, transformers.classify_aspect_sentiment(spark, data))
+    clean = clean_corpus(spark, data).select("review_id", "sentiment", F.col("aspect").alias("main"))
+    order = F.array_position(F.array(*map(F.lit, ("price", "quality", "delivery", "service", "general"))), F.col("aspect"))
+    first = found.groupBy("review_id").agg(F.min_by("aspect", order).alias("first"))
+    assert first.count() == clean.count() and first.join(clean, "review_id").where("first != main").isEmpty()
+    assert found.groupBy("passage").agg(F.count_distinct("predicted", "confidence").alias("n")).where("n != 1").isEmpty()
+    rows = found.join(clean, "review_id")
+    shares = [r["count"] for r in rows.groupBy("sentiment").count().collect()]
+    most = max(shares) / sum(shares)
+    assert overall_scores(rows, "sentiment", "predicted").first()["macro_f1"] >= 2 * most / (1 + most) / len(shares)
