@@ -82,3 +82,26 @@ def test_classifier_objective_is_stationary_and_reload_is_identical(spark, scrat
     onehot = np.eye(3)[y]
     grad = (p - onehot).T @ x + coef  # balanced weights are 1 here
     assert np.abs(grad).max() < 1e-3
+
+
+def test_minimum_of_a_badly_scaled_function_takes_few_passes():
+    from reviewlens.operators.logistic import minimise
+
+    scale = np.logspace(0, 3, 50)
+    passes = []
+
+    def f(x):
+        passes.append(1)
+        return float(scale @ (x - 1) ** 2 / 2), scale * (x - 1)
+
+    x, values = minimise(f, np.zeros(50), 1e-6, 500)
+    assert np.allclose(x, 1, atol=1e-4) and len(passes) < 300
+    assert all(a > b for a, b in zip(values, values[1:]))
+
+
+def test_one_sum_reaches_the_driver_from_many_tasks(spark):
+    from reviewlens.operators.sums import sum_over_tasks
+
+    rows = spark.range(1000).repartition(20)
+    total = sum_over_tasks(rows, lambda batches: np.array([sum(sum(b.column("id").to_pylist()) for b in batches), 1.0]))
+    assert total.tolist() == [499500.0, 20.0]
