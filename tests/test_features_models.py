@@ -105,3 +105,12 @@ def test_one_sum_reaches_the_driver_from_many_tasks(spark):
     rows = spark.range(1000).repartition(20)
     total = sum_over_tasks(rows, lambda batches: np.array([sum(sum(b.column("id").to_pylist()) for b in batches), 1.0]))
     assert total.tolist() == [499500.0, 20.0]
+
+
+def test_terms_are_counted_within_their_review(spark):
+    rows = [(1, "good cable good"), (1, "good"), (2, "!"), (3, None), (None, "ok")]
+    counts = features.term_counts(spark.createDataFrame(rows, "review_id BIGINT, text STRING"))
+    want = {(1, "good", 3), (1, "cable", 1), (1, "good cable", 1), (1, "cable good", 1), (None, "ok", 1)}
+    assert {tuple(r) for r in counts.collect()} == want
+    plan = counts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and plan.index("Generate") < plan.index("Aggregate")  # terms come after the grouping
