@@ -178,3 +178,13 @@ def test_stored_clean_table_is_reused_only_while_fresh(spark, sf0001, tmp_path):
     os.utime(data / "review_lines.parquet", (later, later))
     files = clean_corpus(spark, str(data)).inputFiles()
     assert files and all("review_lines" in f for f in files)
+
+
+def test_texts_of_wanted_reviews_equal_those_of_the_clean_corpus(spark, sf0001, isolated_dir):
+    from reviewlens.plans.common import clean_corpus, texts_of
+
+    data = isolated_dir(sf0001)
+    clean = clean_corpus(spark, data).select("review_id", "text")
+    wanted = clean.where("review_id % 7 = 0")
+    got = texts_of(spark, data, wanted.select("review_id"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, wanted.collect())) != []
