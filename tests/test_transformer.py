@@ -60,6 +60,22 @@ def test_training_learns_the_order_of_two_words(spark):
     assert losses[-1] < 0.2
 
 
+def test_a_training_step_has_one_task_per_core(spark, weights):
+    context = spark.sparkContext
+    df = spark.createDataFrame([(i, IDS[i % 3].tolist(), i % 3) for i in range(90)], "id long, input_ids array<int>, label int").repartition(30).persist()
+    df.count()
+    context.setJobGroup("one training step", "")
+    g, loss = tr.gradient(df, weights)
+    tracker = context.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup("one training step") for s in tracker.getJobInfo(j).stageIds}
+    context.setLocalProperty("spark.jobGroup.id", None)
+    ran = [info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s))]
+    assert 0 < max(ran) <= context.defaultParallelism
+    whole = {k: np.zeros_like(x) for k, x in weights.items()}
+    assert loss == pytest.approx(tr.class_gradient(weights, *tr.pad(IDS), np.arange(3), whole) / 3)
+    assert all(np.allclose(g[k], whole[k] / 3) for k in whole)
+
+
 def test_passages_by_aspect(spark):
     from pyspark.sql import functions as F
 
