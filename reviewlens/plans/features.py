@@ -11,7 +11,7 @@ from .common import clean_corpus, cut_lineage
 
 def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unigram and bigram counts per clean review."""
-    return feat.term_counts(clean_corpus(spark, data_dir))
+    return feat.row_term_counts(clean_corpus(spark, data_dir))
 
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str, size: int = 50000) -> DataFrame:

@@ -16,6 +16,15 @@ def test_ngrams_example(spark):
     assert got == {("it", 1), ("good", 1), ("tv", 1), ("it good", 1), ("good tv", 1)}
 
 
+def test_terms_of_single_row_reviews_need_no_shuffle(spark):
+    rows = [(1, "good tv, good TV"), (2, "bad"), (3, ""), (4, None), (5, "a b c")]
+    df = spark.createDataFrame(rows, "review_id BIGINT, text STRING")
+    got = features.row_term_counts(df)
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in got.collect()} == {(1, "good", 2), (1, "tv", 2), (1, "good tv", 2), (1, "tv good", 1), (2, "bad", 1)}
+    assert sorted(got.collect()) == sorted(features.term_counts(df).collect())
+
+
 def test_unicode_tokens(spark):
     df = spark.createDataFrame([(1, "Ünïcödé ÉTÉ x_y 42 a 中文 ab-cd")], "review_id BIGINT, text STRING")
     tokens = df.select(features.word_tokens("text")).first()[0]
