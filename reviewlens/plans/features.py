@@ -16,7 +16,7 @@ def review_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str, size: int = 50000) -> DataFrame:
     """The ``size`` most frequent terms with their index and document frequency."""
-    return feat.fit_vocabulary(feat.term_counts(clean_corpus(spark, data_dir)), size)
+    return feat.fit_vocabulary(feat.row_term_counts(clean_corpus(spark, data_dir)), size)
 
 
 def review_tfidf(spark: SparkSession, data_dir: str, size: int = 50000) -> DataFrame:

@@ -25,6 +25,21 @@ def test_terms_of_single_row_reviews_need_no_shuffle(spark):
     assert sorted(got.collect()) == sorted(features.term_counts(df).collect())
 
 
+def test_fitted_vocabulary_does_not_read_the_reviews_again(spark):
+    reviews = spark.createDataFrame([(1, "good tv"), (2, "bad tv")], "review_id BIGINT, text STRING")
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    vocab = features.fit_vocabulary(features.row_term_counts(reviews.mapInArrow(seen, reviews.schema)), 3)
+    before = read.value
+    assert [r.term for r in vocab.orderBy("term_index").collect()] == ["bad", "bad tv", "tv"]
+    assert read.value == before > 0
+
+
 def test_unicode_tokens(spark):
     df = spark.createDataFrame([(1, "Ünïcödé ÉTÉ x_y 42 a 中文 ab-cd")], "review_id BIGINT, text STRING")
     tokens = df.select(features.word_tokens("text")).first()[0]
