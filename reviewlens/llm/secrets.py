@@ -30,7 +30,7 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _OPERATOR = re.compile(r"(?::=|=>|[:=])(?![:=])[ \t]*")
 _QUOTED = re.compile(r""""[^"\n]*"|'[^'\n]*'""")
 _UNQUOTED = re.compile(r"""[^\s"',;#(){}\[\]<>]+""")
-_LONGEST = 2000  # characters of an unquoted literal; longer runs are data
+_LONG = 2000  # characters; longer ends of an unquoted run are scored together
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.-]*", re.A)
 _NAME_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_.-")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -49,6 +49,7 @@ _COMMON_PAIRS = frozenset(
 )
 _NUMBER = re.compile(r"[0-9]{6,}")
 _HEX_ONLY = re.compile(r"[0-9a-f]+|[0-9A-F]+")
+_OPEN_PLACEHOLDER = re.compile(r"(?i)example|your|[$%]")  # placeholders that may go on with anything
 _PLACEHOLDER = re.compile(r"(?i)^(?:change.?me|example.*|placeholder|none|null|true|false|undefined|your.*|x+|\*+|\.+|\$\{?.*|%.*%?)$")
 
 
@@ -75,14 +76,16 @@ class Assignment(NamedTuple):
     start: int
     end: int
     quoted: bool
+    looks: tuple[float, float] | None = None  # randomness and strangeness of the value, where known
 
 
 def assignments(text: str) -> Iterator[Assignment]:
     """Each name with the literal or name assigned to it, and where that stands.
 
-    An unquoted literal may hold further assignments, as in a query string; its end is looked for once.
+    An unquoted literal may hold further assignments, as in a query string; its end is looked for once.  Long literals
+    of that kind come with their looks and without their value, so the text of a run isn't copied for each of its parts.
     """
-    run_end = 0
+    run_end, looks = 0, {}
     for operator in _OPERATOR.finditer(text):
         end = operator.start()
         while end and text[end - 1] in " \t":
@@ -95,11 +98,12 @@ def assignments(text: str) -> Iterator[Assignment]:
         at = operator.end()
         if at >= run_end and (run := _UNQUOTED.match(text, at)):
             run_end = run.end()
+            looks = _looks_of_ends(text, at, run_end) if run_end - at > _LONG else {}
         if start == end or not _NAME.fullmatch(text, start, end):
             continue
         if at < run_end:
-            if run_end - at <= _LONGEST:
-                yield Assignment(text[start:end], text[at:run_end], at, run_end, False)
+            value = "" if at in looks and _OPERATOR.search(text, at, run_end) else text[at:run_end]
+            yield Assignment(text[start:end], value, at, run_end, False, looks.get(at))
         elif value := _QUOTED.match(text, at):
             yield Assignment(text[start:end], value[0][1:-1], at + 1, value.end() - 1, True)
 
@@ -138,26 +142,62 @@ def strangeness(value: str) -> float:
         return 0.0
     hexadecimal = not value.isdigit() and _HEX_ONLY.fullmatch(value)  # has long runs of digits by chance
     plain = value if hexadecimal else _NUMBER.sub(lambda m: "." * len(m[0]), value)
-    pairs = [a + b for a, b in zip(plain, plain[1:]) if a.isalnum() and b.isalnum() or a in "+/" or b in "+/"]
-    # words in camel case change from lower to upper case between them, so case is not looked at
-    rare = sum(p.lower() not in _COMMON_PAIRS for p in pairs) / (len(value) - 1)
+    rare = _rare_pairs(plain) / (len(value) - 1)
     return min(1.0, rare * _bits(value) / min(math.log2(len(value)), 4 if hexadecimal else 5))
 
 
+def _rare_pairs(text: str) -> int:
+    """Neighbouring characters that are rare in words."""
+    pairs = [a + b for a, b in zip(text, text[1:]) if a.isalnum() and b.isalnum() or a in "+/" or b in "+/"]
+    # words in camel case change from lower to upper case between them, so case is not looked at
+    return sum(p.lower() not in _COMMON_PAIRS for p in pairs)
+
+
+def _looks_of_ends(text: str, start: int, end: int) -> dict[int, tuple[float, float]]:
+    """``randomness`` and ``strangeness`` of a run and of what follows each operator in it, for all longer than ``_LONG``.
+
+    Going from right to left, each part of the run is counted once.  A part begins after an operator, so no number goes
+    across its edge, and whatever holds an operator is neither hexadecimal nor a finished placeholder.
+    """
+    starts = [start, *(m.end() for m in _OPERATOR.finditer(text, start, end) if end - m.end() > _LONG)]
+    value = text[starts[-1] : end]
+    looks = {starts[-1]: (randomness(value), strangeness(value))}
+    counts, total, rare, after = Counter(), 0.0, 0, end  # total: the sum of n * log2(n) over the characters' counts
+    for at in reversed(starts):
+        part = text[at:after]
+        if not part.isascii():
+            return looks | {s: (0.0, 0.0) for s in starts if s <= at}
+        for c, n in Counter(part).items():
+            before = counts[c]
+            counts[c] = before + n
+            total += counts[c] * math.log2(counts[c]) - (before * math.log2(before) if before else 0.0)
+        rare += _rare_pairs(_NUMBER.sub(lambda m: "." * len(m[0]), part) + text[after : min(after + 1, end)])
+        after = at
+        if at not in looks:
+            size = end - at
+            bits = math.log2(size) - total / size
+            classes = sum(any(f(c) for c in counts) for f in (str.islower, str.isupper, str.isdigit))
+            known = not _OPEN_PLACEHOLDER.match(text, at)
+            looks[at] = (min(1.0, bits / 5) if known and classes > 1 else 0.0, min(1.0, rare / (size - 1) * bits / 5) if known else 0.0)
+    return looks
+
+
 def is_phrase(value: str) -> bool:
     """Whether a value has several words and none that names a secret, as messages about passwords do."""
     words = [w.strip(".,:;!?").lower() for w in value.split()]
     return len(value) >= 8 and len(words) > 1 and not _PLACEHOLDER.match(value) and not any(w in SENSITIVE for w in words)
 
 
-def literal_score(name: str, value: str) -> float:
-    """How likely a literal with a target of this name is a secret, from 0 to 1."""
+def literal_score(name: str, value: str, looks: tuple[float, float] | None = None) -> float:
+    """How likely a literal with a target of this name is a secret, from 0 to 1; ``looks`` as in ``Assignment``."""
     weight = name_weight(name)
     if not weight:
         return 0.0
-    if not PHRASES.isdisjoint(_name_parts(name)) and is_phrase(value):
-        return weight
-    return max(weight * randomness(value), strangeness(value))
+    if looks is None:
+        if not PHRASES.isdisjoint(_name_parts(name)) and is_phrase(value):
+            return weight
+        looks = randomness(value), strangeness(value)
+    return max(weight * looks[0], looks[1])
 
 
 def literal_spans(text: str, threshold: float = 0.5) -> list[Span]:
@@ -167,7 +207,7 @@ def literal_spans(text: str, threshold: float = 0.5) -> list[Span]:
     for a in assignments(text):
         origin = a if a.quoted else known.get(a.value, a)
         known[a.name] = origin
-        if literal_score(a.name, origin.value) >= threshold:
+        if literal_score(a.name, origin.value, origin.looks) >= threshold:
             found.add(Span("literal", origin.start, origin.end))
     return sorted(found, key=lambda s: s.start)
 
