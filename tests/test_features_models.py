@@ -138,3 +138,22 @@ def test_terms_are_counted_within_their_review(spark):
     assert {tuple(r) for r in counts.collect()} == want
     plan = counts._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Aggregate") == 1 and plan.index("Generate") < plan.index("Aggregate")  # terms come after the grouping
+
+
+def test_gradient_leaves_out_the_class_that_follows_from_the_others(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from reviewlens.operators import logistic
+
+    rng = np.random.default_rng(5)
+    rows = [(Vectors.sparse(4, [i % 4], [1.0 + i]), float(i % 3), 0.5 + i % 2) for i in range(12)]
+    blocks = logistic.packed(spark.createDataFrame(rows, ["features", "label", "weight"])).toArrow().to_batches()
+    x = rng.normal(size=(3, 5))
+    found = logistic._log_loss(blocks, x)
+    assert len(found) == 2 * 5 + 1
+    whole = logistic._all_classes(found[:-1], x.shape)
+    for at in np.ndindex(x.shape):
+        step = np.zeros_like(x)
+        step[at] = 1e-6
+        slope = (logistic._log_loss(blocks, x + step)[-1] - logistic._log_loss(blocks, x - step)[-1]) / 2e-6
+        assert whole[at] == pytest.approx(slope, abs=1e-5)
