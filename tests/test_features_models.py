@@ -157,3 +157,23 @@ def test_gradient_leaves_out_the_class_that_follows_from_the_others(spark):
         step[at] = 1e-6
         slope = (logistic._log_loss(blocks, x + step)[-1] - logistic._log_loss(blocks, x - step)[-1]) / 2e-6
         assert whole[at] == pytest.approx(slope, abs=1e-5)
+
+
+def test_fit_takes_few_passes_with_frequent_and_rare_features(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from reviewlens.operators import logistic
+
+    rng = np.random.default_rng(3)
+    share = np.arange(2.0, 42.0) ** -2  # from every fourth row down to a few
+    rows = []
+    for _ in range(3000):
+        at = np.flatnonzero(rng.random(40) < share)
+        rows.append((Vectors.sparse(40, at, np.ones(len(at))), float(rng.integers(3)), 10.0))
+    frame = spark.createDataFrame(rows, ["features", "label", "weight"]).coalesce(1)
+    model, values = logistic.fit_logistic(frame, 40, 3, max_iter=50)
+    assert len(values) <= 40
+    x = np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
+    slope = logistic._all_classes(logistic._log_loss(logistic.packed(frame).toArrow().to_batches(), x)[:-1], x.shape)
+    slope[:, :-1] += x[:, :-1]
+    assert np.linalg.norm(slope) <= 1.01e-4 * np.linalg.norm(x)
