@@ -110,3 +110,24 @@ def test_aspect_sentiment_of_the_corpus(spark, sf0001, isolated_dir):
     shares = [r["count"] for r in rows.groupBy("sentiment").count().collect()]
     most = max(shares) / sum(shares)
     assert overall_scores(rows, "sentiment", "predicted").first()["macro_f1"] >= 2 * most / (1 + most) / len(shares)
+
+
+def test_steps_share_generated_code_and_cover_each_row_once(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    parts = []
+
+    def keep(part, w, *_):
+        parts.append(part)
+        return {k: np.zeros_like(x) for k, x in w.items()}, 0.0
+
+    monkeypatch.setattr(tr, "gradient", keep)
+    rows = spark.range(200).select(F.col("id").alias("review_id"))
+    w = tr.new_weights(8, 3)
+    tr.train_epoch(rows, w, tr.Adam(w, 0.01), "review_id", 5, seed=2)
+    assert sorted(r.review_id for p in parts for r in p.collect()) == list(range(200))
+    code = set()
+    for p in parts:
+        stages = p._jdf.queryExecution().debug().codegenToSeq()
+        code.add(tuple(stages.apply(i)._2() for i in range(stages.size())))
+    assert len(parts) == 5 and len(code) == 1
