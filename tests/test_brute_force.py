@@ -102,7 +102,8 @@ def test_class_weights_law(spark, sf0001):
     assert sum(r["count"] * r["weight"] for r in rows) == pytest.approx(train)
 
 
-def test_log_by_date_round_trip_is_idempotent(spark, sf0001):
+def test_log_by_date_round_trip_is_idempotent(spark, sf0001, isolated_dir):
+    sf0001 = isolated_dir(sf0001)  # scoring jobs may have extended the log of the shared folder
     first = reports.write_prediction_log_by_date(spark, sf0001)
     again = reports.write_prediction_log_by_date(spark, sf0001)
     log = spark.read.parquet(f"{sf0001}/prediction_log.parquet")

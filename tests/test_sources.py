@@ -106,3 +106,21 @@ def test_last_value_of_a_repeated_key_counts(spark):
     lines = [(1, '{"reviewText": "first", "overall": 2, "reviewText": "second"}'), (2, '{"overall": 1} {"overall": 2}')]
     rows = parse_review_lines(spark.createDataFrame(lines, "line_id long, line string")).collect()
     assert [(r.line_id, r.review_text, r.overall) for r in rows] == [(1, "second", 2.0)]
+
+
+def test_parsed_reviews_keep_the_size_of_their_lines_and_are_parsed_once(spark, scratch):
+    """Spark broadcasts what it takes for small, so a corpus must not look like a hundredth of its lines."""
+    from pyspark.sql import functions as F
+
+    from reviewlens.operators.cleaning import clean_reviews
+    from reviewlens.sources.review_json import parse_review_documents
+
+    line = F.concat(F.lit('{"overall": 4, "reviewText": "A made-up review with the number '), "id", F.lit('"}'))
+    spark.range(2000).select(F.col("id").alias("line_id"), line.alias("line")).write.parquet(f"{scratch}/lines")
+    lines = spark.read.parquet(f"{scratch}/lines")
+    clean = clean_reviews(parse_review_documents(lines)).select("review_id", "text")
+    size = lambda df: int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    assert size(lines) / 3 < size(clean) < size(lines) * 3
+    parses = clean._jdf.queryExecution().optimizedPlan().toString().count("parseJson")
+    assert parses == 2  # as an array, and as a member if the line has a "]"
+    assert clean.count() == 2000
